@@ -14,8 +14,9 @@ from tastetrail.operators.ranking import Order, rank_all
 from tastetrail.operators.responses import (
     CALL_FAILED,
     answered_keywords,
-    keyword_mapping,
+    latest_genres,
     open_calls,
+    questions,
 )
 from tastetrail.storage.versioned import VersionedTable
 
@@ -55,7 +56,7 @@ class CallLog:
 
     def mapping(self) -> DataFrame:
         """The ``(keyword, genre)`` that the model gave when it was asked for them."""
-        return keyword_mapping(self.read(), asked_only=True).select("keyword", "genre")
+        return latest_genres(questions(self.read())).select("keyword", "genre")
 
     def adopt(self, calls: DataFrame) -> None:
         """Take over calls that were made and recorded elsewhere."""

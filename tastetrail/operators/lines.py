@@ -41,10 +41,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     kept = require_columns(lines, ["file_name", "raw_line"], "the viewing lines").columns
     # The second parse runs only for the few lines that fail the first, as a line does whose
     # `_source` is not an object.
-    line = F.coalesce(
-        strict_json("raw_line", WRAPPED_LINE),
-        strict_json("raw_line", FLAT_LINE).withField("_source", F.lit(None).cast(FLAT_LINE)),
+    as_flat = F.transform(
+        F.array(strict_json("raw_line", FLAT_LINE)),
+        lambda flat: flat.withField("_source", F.lit(None).cast(FLAT_LINE)),
     )
+    line = F.coalesce(strict_json("raw_line", WRAPPED_LINE), F.get(as_flat, 0))
     # Filters cannot move below a generator, so they never cause the line to be parsed again.
     parsed = lines.select(
         "*", F.inline(F.array(F.struct(line.alias("line"), *named(log_date=_FILE_DATE))))

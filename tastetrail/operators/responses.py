@@ -93,7 +93,7 @@ def first_answers(items: DataFrame) -> DataFrame:
     """What each call said first about each non-empty keyword, even if that was no genre."""
     return (
         items.where("keyword <> ''")
-        .groupBy("batch_id", "keyword", "asked")
+        .groupBy("batch_id", "keyword")
         .agg(*named(genre="min_by(genre, pos)"))
     )
 
@@ -107,10 +107,9 @@ def latest_genres(answers: DataFrame) -> DataFrame:
     )
 
 
-def keyword_mapping(calls: DataFrame, asked_only: bool = False) -> DataFrame:
-    """One genre per keyword from all stored calls. Unknown genres pass."""
-    answers = first_answers(recovered_items(calls))
-    return latest_genres(answers.where("asked") if asked_only else answers)
+def keyword_mapping(calls: DataFrame) -> DataFrame:
+    """One genre per keyword from all stored calls. Unknown genres and unasked keywords pass."""
+    return latest_genres(first_answers(recovered_items(calls)))
 
 
 def validated_items(calls: DataFrame) -> DataFrame:

@@ -7,4 +7,3 @@ SELECT
     count(search_id) AS searches
 FROM (SELECT keyword, search_id FROM search_log UNION ALL SELECT keyword, NULL FROM keyword_labels)
 GROUP BY keyword
-HAVING folded <> ''

@@ -5,5 +5,5 @@ SELECT
     (sum(searches) OVER alike)::BIGINT AS group_searches,
     first(keyword) OVER (alike ORDER BY searches DESC, keyword) AS main_keyword
 FROM folded_keywords
-WHERE searches > 0
+WHERE searches > 0 AND folded <> ''
 WINDOW alike AS (PARTITION BY folded)

@@ -3,7 +3,7 @@
 WITH cuts AS (
     SELECT *, unnest(range(length(folded) + 1)) AS cut
     FROM folded_keywords
-    WHERE length(folded) <= (SELECT max(length(keyword)) + 1 FROM titles)
+    WHERE length(folded) BETWEEN 1 AND (SELECT max(length(keyword)) + 1 FROM titles)
 ),
 gaps AS (
     SELECT *, left(folded, cut) AS head, unnest([folded[cut + 1:], folded[cut + 2:]]) AS tail

@@ -6,10 +6,13 @@ import json
 import re
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tastetrail.functions.columns import literal
+
 
 @dataclass(frozen=True)
 class Location:
@@ -113,7 +116,9 @@ class Location:
 
     def relative_file_path(self) -> Column:
         """For rows of a file scan below this folder: their file's path from here."""
-        depth = self._file_system.makeQualified(self._handle).depth()
-        prefix = f"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
-        encoded = F.regexp_replace("_metadata.file_path", prefix, "")
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        uri = urlsplit(self._file_system.makeQualified(self._handle).toUri().toString())
+        prefix = literal(f"{uri.netloc}{uri.path.rstrip('/')}/")
+        start = f"instr(_metadata.file_path, {prefix}) + length({prefix})"
+        rest = f"substring(_metadata.file_path, {start})"
+        # This runs for every row, so the costly decoding is left to the paths that need it.
+        return F.expr(f"if(contains({rest}, '%'), url_decode(replace({rest}, '+', '%2B')), {rest})")
