@@ -50,9 +50,7 @@ class CallLog:
 
     def next_batch_id(self) -> int:
         """The number that the next new call will get."""
-        if not self.table.exists():
-            return 0
-        return self.read().selectExpr("coalesce(max(batch_id) + 1, 0)").first()[0]
+        return self.table.notes().get("next_batch_id", 0)
 
     def mapping(self) -> DataFrame:
         """The ``(keyword, genre)`` that the model gave when it was asked for them."""
@@ -71,27 +69,27 @@ class CallLog:
             keywords = keywords.join(answered_keywords(self.read()), "keyword", "anti")
         pending, size = rank_all(keywords, order, "keyword_rank")
         first = self.next_batch_id()
-        questions = assign_batches(pending, batch_size, first).selectExpr(
+        batches = assign_batches(pending, batch_size, first).selectExpr(
             "batch_id", "keyword_rank", "keyword", f"batch_id - {first} + 1 AS turn"
         )
-        return self._ask(questions, math.ceil(size / batch_size), model)
+        return self._ask(batches, math.ceil(size / batch_size), model)
 
     def retry_failed(self, model: Model) -> CallCounts:
         """Repeat the calls that are still open and put each outcome in its call's place."""
         require_model(model)
         failed = open_calls(self.read()).select("batch_id", "keywords")
         numbered, size = rank_all(failed, ["batch_id"], "turn")
-        questions = numbered.selectExpr(
+        batches = numbered.selectExpr(
             "batch_id", "posexplode(keywords) AS (keyword_rank, keyword)", "turn"
         )
-        return self._ask(questions, size, model)
+        return self._ask(batches, size, model)
 
-    def _ask(self, questions: DataFrame, calls: int, model: Model) -> CallCounts:
+    def _ask(self, batches: DataFrame, calls: int, model: Model) -> CallCounts:
         """Make the calls whose ``turn`` is 1 to ``calls``, committing them in instalments."""
         made = failed = 0
         step = model.calls_per_commit or max(calls, 1)
         for done in range(0, calls, step):
-            instalment = questions.where(f"turn > {done} AND turn <= {done + step}").drop("turn")
+            instalment = batches.where(f"turn > {done} AND turn <= {done + step}").drop("turn")
             counts = self._store(call_model(instalment, model))
             made, failed = made + counts.made, failed + counts.failed
             logger.info("made %d of %d model calls, %d failed", made, calls, failed)
@@ -99,6 +97,10 @@ class CallLog:
 
     def _store(self, calls: DataFrame) -> CallCounts:
         observation = Observation()
-        measures = named(made="count(*)", failed=f"count_if({CALL_FAILED})")
-        self.table.add(calls.observe(observation, *measures))
-        return CallCounts(**observation.get)
+        measures = named(
+            made="count(*)",
+            failed=f"count_if({CALL_FAILED})",
+            next_batch_id=f"greatest(max(batch_id) + 1, {self.next_batch_id()})",
+        )
+        self.table.add(calls.observe(observation, *measures), notes=observation)
+        return CallCounts(observation.get["made"], observation.get["failed"])

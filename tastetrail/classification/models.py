@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tastetrail.errors import ConfigError
-from tastetrail.functions.columns import named
 from tastetrail.functions.text import folded
 from tastetrail.operators.joins import lookup
-from tastetrail.operators.search import titles, with_genre
+from tastetrail.operators.keywords import genres_by_folded_text
+from tastetrail.operators.search import with_genre
 
 
 @dataclass(frozen=True)
@@ -67,12 +67,7 @@ def label_model(labels: DataFrame, ignore_spelling: bool = False) -> Model:
         return keywords.join(with_genre(labels).toDF("keyword", "hint"), "keyword", "left")
 
     def any_spelling(keywords: DataFrame) -> DataFrame:
-        agreed = (
-            titles(labels)
-            .withColumn("folded", folded("keyword"))
-            .groupBy("folded")
-            .agg(*named(hint="if(min(genre) = max(genre), min(genre), NULL)"))
-        )
+        agreed = genres_by_folded_text(labels).toDF("folded", "hint")
         spelled = keywords.withColumn("folded", folded("keyword"))
         return lookup(spelled, agreed, "folded", "left").drop("folded")
 

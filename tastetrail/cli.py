@@ -21,7 +21,7 @@ from tastetrail.plans.sharing import run_sample_job
 from tastetrail.queries.listing import all_queries
 from tastetrail.session import build_session, settings
 from tastetrail.sources.search_files import read_months
-from tastetrail.storage.parquet import overwrite, read_checked, require_separate
+from tastetrail.storage.parquet import read_checked
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Config, Arguments], DataFrame]
@@ -85,14 +85,10 @@ def _refresh(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
 
 def _sql(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
     """run a SQL statement on the warehouse"""
-    database, current = publish_warehouse(spark, config).database, spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database or current)
-    try:
-        # Without this, a category column in double quotes would silently be read as a text.
-        with settings(spark, {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}):
-            return spark.sql(args.statement)
-    finally:
-        spark.catalog.setCurrentDatabase(current)
+    publish_warehouse(spark, config)
+    # Without this, a category column in double quotes would silently be read as a text.
+    with settings(spark, {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}):
+        return spark.sql(args.statement)
 
 
 def _sample(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
@@ -102,10 +98,11 @@ def _sample(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
 
 def _query(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
     """run a ready-made query on a folder of archive tables"""
-    if args.output:
-        require_separate(spark, args.output, args.data_dir)
     result = all_queries()[args.name](spark, args.data_dir)
-    return overwrite(result, args.output) if args.output else result
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return spark.read.parquet(args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -130,6 +127,6 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="Parquet folder to overwrite with the result")
+    query.add_argument("--output", help="new Parquet folder for the result")
     commands.add_parser("list", help="list the ready-made queries")
     return parser

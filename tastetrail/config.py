@@ -97,7 +97,7 @@ class WarehouseConfig:
     """Where the warehouse keeps its files, and the database that names its tables."""
 
     path: str
-    database: str | None = None
+    database: str = "default"
 
     def __post_init__(self) -> None:
         _check_paths(self, "path")

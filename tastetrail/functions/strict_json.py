@@ -1,29 +1,28 @@
 """Strict JSON parsing that stays inside the JVM."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'error'
+)"""
 _BEGIN = "begin-7f3a9c51"
 _END = "end-7f3a9c51"
 
 
-def strict_json(text: Column | str, data_type: str) -> Column:
-    """The text as a value of ``data_type``, or null unless it is exactly one such JSON value.
+def strict_json(text: str, data_type: str) -> str:
+    """SQL for a text as an array or struct type; null unless it is exactly one such JSON value.
 
     On its own, ``from_json`` ignores whatever follows the first value, wraps a lone object in an
     array and keeps half-parsed values. Here the text becomes the first member of an object whose
     second member is a boundary marker, so the frame parses cleanly, with just these two members,
     only if the text is one complete value.
     """
-    framed = F.concat(F.lit(f'{{"frame":{{"{_BEGIN}":'), text, F.lit(f',"{_END}":null}}}}'))
-    parsed = F.from_json(framed, f"frame map<string, {data_type}>, error string", _OPTIONS)
-    markers = F.expr(f"array('{_BEGIN}', '{_END}')")
-    intact = F.filter(
-        F.array(parsed), lambda p: F.isnull(p["error"]) & (F.map_keys(p["frame"]) == markers)
-    )
-    return F.get(intact, 0)["frame"][_BEGIN]
+    framed = f"""concat('{{"frame":{{"{_BEGIN}":', {text}, ',"{_END}":null}}}}')"""
+    parsed = f"from_json({framed}, 'frame map<string, {data_type}>, error string', {_OPTIONS})"
+    intact = f"p.error IS NULL AND map_keys(p.frame) = array('{_BEGIN}', '{_END}')"
+    # A failing parse costs far more than a good one, so text that is plainly cut is not tried.
+    outline = "[%]" if data_type.startswith("array") else "{%}"
+    return rf"""(
+        CASE WHEN trim(BOTH ' \t\r\n' FROM {text}) LIKE '{outline}'
+        THEN get(filter(array({parsed}), p -> {intact}), 0).frame['{_BEGIN}'] END
+    )"""

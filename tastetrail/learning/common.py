@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.functions.columns import double, named
+from tastetrail.storage.scratch import materialize
 
 
 def held_out(key: str) -> Column:
@@ -24,14 +25,22 @@ def class_probabilities(
     class possible, even where the examples lack it.
     """
 
-    def vector(values: Sequence[str]) -> Column:
-        return array_to_vector(F.expr(f"array({', '.join(f'double({v})' for v in values)})"))
+    def values(expressions: Sequence[str]) -> Column:
+        return F.expr(f"array({', '.join(f'double({e})' for e in expressions)})")
 
     prior = rows.sparkSession.range(classes, numPartitions=1).select(
-        vector(["0"] * len(features)), "id"
+        values(["0"] * len(features)), "id"
     )
-    training = examples.select(vector(features).alias("features"), "label").union(prior)
-    model = LogisticRegression(family="multinomial", regParam=0.002, tol=1e-4).fit(training)
+    # Equal examples become one weighted row, which leaves little data for the many passes.
+    training = (
+        examples.select(values(features).alias("features"), "label")
+        .union(prior)
+        .groupBy("features", "label")
+        .count()
+        .withColumn("features", array_to_vector("features"))
+    )
+    learner = LogisticRegression(family="multinomial", weightCol="count", regParam=0.002, tol=1e-4)
+    model = learner.fit(materialize(training))
 
     # Scoring from the coefficients keeps the fitted model, which refers to its training data and
     # session, out of the tasks.

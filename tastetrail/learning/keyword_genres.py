@@ -26,7 +26,7 @@ def labelled_examples(labels: DataFrame) -> DataFrame:
 
 
 def train_genre_classifier(examples: DataFrame, model_path: str) -> PipelineModel:
-    """Fit naive Bayes to the training split and store it; ``PipelineModel.load`` reads it back."""
+    """Fit naive Bayes to the training split and store it at a new path for later runs to load."""
     training = examples.where("data_split = 'train'").selectExpr(
         "syllables", f"array_position(array({GENRE_LIST}), genre) - 1 AS label"
     )
@@ -34,7 +34,7 @@ def train_genre_classifier(examples: DataFrame, model_path: str) -> PipelineMode
     prior = examples.sparkSession.range(len(GENRES), numPartitions=1).selectExpr("array(' ')", "id")
     counts = CountVectorizer(inputCol="syllables", outputCol="features")
     model = Pipeline(stages=[counts, NaiveBayes()]).fit(training.union(prior))
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     return model
 
 

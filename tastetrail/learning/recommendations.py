@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastetrail.domain import GENRES
 from tastetrail.functions.columns import literal, named
-from tastetrail.functions.search import genre_columns, genre_counts, genre_total
+from tastetrail.functions.search import genre_columns, genre_counts
 from tastetrail.graphs.audiences import similar_titles
 from tastetrail.operators.joins import lookup
 from tastetrail.operators.ranking import rank_all, top_per_group

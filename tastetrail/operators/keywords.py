@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastetrail.domain import SEARCH_MONTHS, MonthPair
 from tastetrail.functions.columns import named
 from tastetrail.functions.search import best_keyword
 from tastetrail.functions.text import folded
 from tastetrail.operators.joins import lookup
 from tastetrail.operators.responses import CALL_FAILED
-from tastetrail.operators.search import titles
+from tastetrail.operators.search import pair_tops, search_fact, titles, two_month_counts
 from tastetrail.storage.scratch import materialize
 
 
@@ -32,6 +33,35 @@ def spelling_groups(log: DataFrame) -> DataFrame:
     )
 
 
+def genres_by_folded_text(labels: DataFrame) -> DataFrame:
+    """``(folded, genre)`` for the titles whose labelled spellings all agree."""
+    return (
+        titles(labels)
+        .withColumn("folded", folded("keyword"))
+        .groupBy("folded")
+        .agg(*named(genre="if(min(genre) = max(genre), min(genre), NULL)"))
+        .where("genre IS NOT NULL")
+    )
+
+
+def search_fact_by_title(
+    searches: DataFrame, labels: DataFrame, months: MonthPair = SEARCH_MONTHS
+) -> DataFrame:
+    """The search fact when all spellings of a keyword count together, under their folded text.
+
+    A user who types one title in several ways then has it as their top keyword, and a spelling
+    that was never labelled takes the genre of those that were.
+    """
+    counts = two_month_counts(searches, months)
+    spellings = counts.select("keyword").distinct().withColumn("folded", folded("keyword"))
+    per_title = (
+        lookup(counts, spellings, "keyword", "left")
+        .groupBy("user_id", *named(keyword="folded"))
+        .agg(*named(searches_before="sum(searches_before)", searches_after="sum(searches_after)"))
+    )
+    return search_fact(pair_tops(per_title), genres_by_folded_text(labels).toDF("keyword", "genre"))
+
+
 def typo_matches(log: DataFrame, labels: DataFrame) -> DataFrame:
     """Match each unlabelled keyword to the nearest title within one edit of its folded text.
 

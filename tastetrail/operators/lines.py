@@ -15,11 +15,25 @@ WRAPPED_LINE = f"struct<{_FIELDS}, _source: {FLAT_LINE}>"
 ZONE_PARTITIONS = ("zone", "log_date", "file_name")
 
 _FILE_DATE = r"""
-    CASE WHEN file_name RLIKE '^[0-9]{8}[.]json\\z' THEN try_cast(
+    CASE WHEN file_name RLIKE '^(?!0000)[0-9]{8}[.]json\\z' THEN try_cast(
         concat_ws('-', left(file_name, 4), substring(file_name, 5, 2), substring(file_name, 7, 2))
         AS date
     ) END
 """
+# The second parse runs only for the few lines that fail the first, as a line does whose `_source`
+# is not an object.
+_LINE = f"""
+    coalesce(
+        {strict_json("raw_line", WRAPPED_LINE)},
+        transform(
+            array({strict_json("raw_line", FLAT_LINE)}),
+            flat -> if(flat IS NULL, NULL, struct(
+                flat.Contract AS Contract, flat.Mac AS Mac, flat.AppName AS AppName,
+                flat.TotalDuration AS TotalDuration, NULL AS _source
+            ))
+        )[0]
+    )
+"""
 _STATUS = r"""
     CASE
         WHEN log_date IS NULL THEN 'stray_file'
@@ -39,16 +53,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     a plain 64-bit integer).
     """
     kept = require_columns(lines, ["file_name", "raw_line"], "the viewing lines").columns
-    # The second parse runs only for the few lines that fail the first, as a line does whose
-    # `_source` is not an object.
-    as_flat = F.transform(
-        F.array(strict_json("raw_line", FLAT_LINE)),
-        lambda flat: flat.withField("_source", F.lit(None).cast(FLAT_LINE)),
-    )
-    line = F.coalesce(strict_json("raw_line", WRAPPED_LINE), F.get(as_flat, 0))
     # Filters cannot move below a generator, so they never cause the line to be parsed again.
-    parsed = lines.select(
-        "*", F.inline(F.array(F.struct(line.alias("line"), *named(log_date=_FILE_DATE))))
+    parsed = lines.selectExpr(
+        "*", f"inline(array(struct({_LINE} AS line, {_FILE_DATE} AS log_date)))"
     )
 
     def field(name: str) -> str:
@@ -77,9 +84,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def with_zone(parsed: DataFrame) -> DataFrame:
     """Assign parsed lines to ``records`` or ``quarantine``; only the latter keeps the raw text."""
-    return parsed.withColumns(
-        {
-            "zone": F.expr("if(status = 'ok', 'records', 'quarantine')"),
-            "raw_line": F.expr("if(status = 'ok', NULL, raw_line)"),
-        }
-    )
+    zone = named(zone="if(status = 'ok', 'records', 'quarantine')")
+    raw_line = F.expr("if(status = 'ok', NULL, raw_line)")
+    return parsed.select("*", *zone).withColumn("raw_line", raw_line)

@@ -1,11 +1,15 @@
 """Audits of the raw feeds, to catch a bad delivery before it distorts a fact."""
 
-from pyspark.sql import DataFrame
+import re
 
-from tastetrail.domain import VIEWING_RANGE, DateRange
-from tastetrail.functions.columns import named
-from tastetrail.functions.viewing import IS_LATE
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastetrail.domain import CATEGORIES, OTHER, VIEWING_RANGE, Categories, Category, DateRange
+from tastetrail.functions.columns import named, quoted
+from tastetrail.functions.viewing import IS_LATE, app_category
 from tastetrail.operators.lines import parse_lines
+from tastetrail.operators.viewing import RECORD_COLUMNS, viewing_fact
 
 SECONDS_PER_DAY = 86_400
 
@@ -32,6 +36,46 @@ def viewing_quality(log: DataFrame) -> DataFrame:
     )
 
 
+def app_rule_gaps(log: DataFrame, categories: Categories = CATEGORIES) -> DataFrame:
+    """The apps that fall to ``Other``, and the category that each one ``resembles``, if any.
+
+    An app resembles a category if it is one of its apps apart from case, padding or a suffix such
+    as ``_HD``. Those are the candidates for a new rule.
+    """
+
+    def look_alike(category: Category) -> Column:
+        pattern = rf"(?i)^\s*({'|'.join(map(re.escape, category.apps))})(?![a-z0-9])"
+        return F.when(F.col("app_name").rlike(pattern), category.label)
+
+    return (
+        log.where(app_category(categories) == OTHER.label)
+        .groupBy("app_name")
+        .agg(
+            *named(
+                records="count(*)",
+                contracts="count(DISTINCT contract)",
+                total_duration="coalesce(sum(total_duration), 0)",
+            )
+        )
+        .withColumn("resembles", F.coalesce(*map(look_alike, categories)))
+    )
+
+
+def repeat_inflation(
+    log: DataFrame, days: DateRange = VIEWING_RANGE, categories: Categories = CATEGORIES
+) -> DataFrame:
+    """The contracts whose fact row would differ if every record were counted ``_once``."""
+    time = " + ".join(quoted(category.column) for category in categories)
+    figures = {"total_duration": time, "totaldevices": "totaldevices", "favourite": "most_watched"}
+    originals = log.select("record_id", *RECORD_COLUMNS).distinct()
+    as_stored = viewing_fact(log, days, categories).select("contract", *named(**figures))
+    once = viewing_fact(originals, days, categories).select(
+        "contract", *named(**{f"{name}_once": sql for name, sql in figures.items()})
+    )
+    differs = " OR ".join(f"{name} <> {name}_once" for name in figures)
+    return as_stored.join(once, "contract").where(differs)
+
+
 def day_file_audit(lines: DataFrame, days: DateRange = VIEWING_RANGE) -> DataFrame:
     """One row per day of the range: whether its file came and what is usable in it."""
     in_range = f"file_name BETWEEN '{days.start:%Y%m%d}.json' AND '{days.end:%Y%m%d}.json'"

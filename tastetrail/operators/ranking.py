@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastetrail.functions.columns import named
-from tastetrail.storage.scratch import materialize_measured
+from tastetrail.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -35,19 +35,13 @@ def rank_all(rows: DataFrame, order: Order, rank: str) -> tuple[DataFrame, int]:
     A distributed sort leaves consecutive ranges in consecutive partitions. A row's rank is its
     place in its partition plus the sizes of the partitions before it.
     """
-    placed = rows.orderBy(*order).select(
-        "*", *named(_part="spark_partition_id()", _place="monotonically_increasing_id()")
-    )
-    placed, measured = materialize_measured(placed, *named(rows="count(*)"))
-    # One row per partition, which bounds both the window and the broadcast.
-    offsets = (
-        placed.groupBy("_part")
-        .agg(*named(size="count(*)", first_place="min(_place)"))
-        .select("_part", *named(_offset="sum(size) OVER (ORDER BY _part) - size - first_place"))
-    )
-    ranked = (
-        placed.join(F.broadcast(offsets), "_part")
-        .withColumn(rank, F.expr("_place + _offset + 1"))
-        .drop("_part", "_place", "_offset")
-    )
-    return ranked, measured["rows"]
+    place = named(_part="spark_partition_id()", _place="monotonically_increasing_id()")
+    placed = materialize(rows.orderBy(*order).select("*", *place))
+    # One row per partition is all that leaves the executors.
+    parts = sorted(placed.groupBy("_part").agg(F.count("*"), F.min("_place")).collect())
+    offsets, total = [0] * (parts[-1][0] + 1 if parts else 1), 0
+    for part, size, first_place in parts:
+        offsets[part] = total + 1 - first_place
+        total += size
+    offset = f"array({', '.join(f'{offset}L' for offset in offsets)})[_part]"
+    return placed.withColumn(rank, F.expr(f"_place + {offset}")).drop("_part", "_place"), total

@@ -1,6 +1,6 @@
 """From stored model calls ``(batch_id, keywords, response, call_error)`` to keyword genres."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.functions.columns import named, share
@@ -22,8 +22,26 @@ _BRACKETED_SPAN = r"""
     )
 """
 _WITHOUT_STRAY_COMMAS = r"regexp_replace(span, '(?U),(?=\\s*[}\\]])', '')"
+_STEP = f"""
+    CASE
+        WHEN {strict_json("text", "array<string>")} IS NOT NULL THEN 1
+        WHEN span <> text AND {strict_json("span", "array<string>")} IS NOT NULL THEN 2
+        WHEN tidied <> span AND {strict_json("tidied", "array<string>")} IS NOT NULL THEN 3
+        ELSE 4
+    END
+"""
+_OBJECT_ARRAY = strict_json("elt(step, text, span, tidied)", f"array<{_ITEM}>")
+_LINES = rf"""
+    transform(split(text, '\n'), raw -> regexp_replace({trimmed("raw")}, '(?<=[}}]),\\z', ''))
+"""
+_OBJECT_LINES = f"""
+    filter(
+        transform({_LINES}, line -> {strict_json("line", _ITEM)}),
+        item -> item.keyword IS NOT NULL AND item.genre IS NOT NULL
+    )
+"""
 _TEXT_MEMBERS = """
-    transform(coalesce(objects, array()), item -> named_struct(
+    transform(if(forall(objects, item -> item IS NOT NULL), objects, array()), item -> named_struct(
         'keyword', if(schema_of_variant(item.keyword) = 'STRING', string(item.keyword), NULL),
         'genre', if(schema_of_variant(item.genre) = 'STRING', string(item.genre), NULL)
     ))
@@ -43,24 +61,13 @@ def with_items(calls: DataFrame) -> DataFrame:
 
     An array with anything but objects in it gives no items.
     """
-    step = F.coalesce(
-        *(
-            F.when(F.isnotnull(strict_json(reading, "array<string>")), number)
-            for number, reading in enumerate(("text", "span", "tidied"), start=1)
-        ),
-        F.lit(4),
-    )
-    objects = F.when(F.expr("step = 4"), _object_lines("text")).otherwise(
-        strict_json(F.expr("elt(step, text, span, tidied)"), f"array<{_ITEM}>")
-    )
-    items = f"if(exists(objects, item -> item IS NULL), array(), {_TEXT_MEMBERS})"
     return (
-        calls.withColumn("text", trimmed("response"))
+        calls.select("*", *named(text=trimmed("response")))
         .select("*", *named(span=_BRACKETED_SPAN))
         .select("*", *named(tidied=_WITHOUT_STRAY_COMMAS))
-        .withColumn("step", step)
-        .withColumn("objects", objects)
-        .select(*calls.columns, "step", *named(items=items))
+        .select("*", *named(step=_STEP))
+        .select("*", *named(objects=f"if(step = 4, {_OBJECT_LINES}, {_OBJECT_ARRAY})"))
+        .select(*calls.columns, "step", *named(items=_TEXT_MEMBERS))
     )
 
 
@@ -112,6 +119,24 @@ def keyword_mapping(calls: DataFrame) -> DataFrame:
     return latest_genres(first_answers(recovered_items(calls)))
 
 
+def answer_conflicts(calls: DataFrame) -> DataFrame:
+    """The keywords that calls gave different genres: the majority's, and the one in force."""
+    votes = (
+        first_answers(recovered_items(calls))
+        .where("genre <> ''")
+        .groupBy("keyword", "genre")
+        .agg(*named(votes="count(*)", last_call="max(batch_id)"))
+    )
+    summary = named(
+        answers="sum(votes)",
+        genres="count(*)",
+        majority_genre="min(struct(-votes, genre)).genre",
+        majority_share="max(votes) / sum(votes)",
+        latest_genre="max_by(genre, last_call)",
+    )
+    return votes.groupBy("keyword").agg(*summary).where("genres > 1")
+
+
 def validated_items(calls: DataFrame) -> DataFrame:
     """Recovered items with the ``reason`` for which the strict rules refuse them, if any."""
     # The window holds the items of a single response.
@@ -231,12 +256,3 @@ def _with_questions(calls: DataFrame) -> DataFrame:
         ))
     """
     return with_items(calls).select("*", *named(questions=answers))
-
-
-def _object_lines(text: str) -> Column:
-    """The lines that are one object with both members, a comma after it allowed."""
-    objects = F.transform(
-        F.split(text, "\n"),
-        lambda line: strict_json(F.regexp_replace(trimmed(line), r"(?<=\}),\z", ""), _ITEM),
-    )
-    return F.filter(objects, lambda item: F.isnotnull(item["keyword"]) & F.isnotnull(item["genre"]))

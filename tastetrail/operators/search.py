@@ -96,9 +96,13 @@ def two_month_counts(searches: DataFrame, months: MonthPair = SEARCH_MONTHS) ->
 
 def period_pairs(searches: DataFrame, months: MonthPair = SEARCH_MONTHS) -> DataFrame:
     """The two top keywords of each user who searched in both months, without a join."""
+    return pair_tops(two_month_counts(searches, months))
+
+
+def pair_tops(counts: DataFrame) -> DataFrame:
+    """:func:`period_pairs`, starting from :func:`two_month_counts`."""
     return (
-        two_month_counts(searches, months)
-        .groupBy("user_id")
+        counts.groupBy("user_id")
         .agg(
             *named(
                 most_search_before=best_keyword("searches_before"),

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tastetrail.functions.columns import named
-from tastetrail.operators.joins import lookup
 
 GAP_MINUTES = 30
 
 
 def session_events(log: DataFrame) -> DataFrame:
-    """The distinct searches that have a user and a time; a resent search counts once."""
+    """The searches that have a user and a time, with the columns that identify a resent one."""
     placed = log.where("user_id IS NOT NULL AND searched_at IS NOT NULL")
-    return placed.select("user_id", "searched_at", "search_id", "keyword").distinct()
+    return placed.select("user_id", "searched_at", "search_id", "keyword")
 
 
 def search_sessions(log: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
@@ -22,7 +21,8 @@ def search_sessions(log: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
     more of those than the calendar allows.
     """
     since_epoch = "timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', searched_at)"
-    events = session_events(log).select("*", *named(slot=f"{since_epoch} DIV {gap_minutes}"))
+    slot = named(slot=f"{since_epoch} DIV {gap_minutes}")
+    events = session_events(log).distinct().select("*", *slot)
     in_order = "OVER (PARTITION BY user_id ORDER BY slot)"
     continues = f"opens <= lag(closes) {in_order} + INTERVAL {gap_minutes} MINUTES"
     slots = (
@@ -35,7 +35,7 @@ def search_sessions(log: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
     )
     position = "struct(searched_at, search_id, keyword IS NULL, keyword)"
     return (
-        lookup(events, slots, ["user_id", "slot"])
+        events.join(slots, ["user_id", "slot"])
         .groupBy("user_id", "session_start")
         .agg(
             *named(

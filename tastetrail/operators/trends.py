@@ -137,6 +137,42 @@ def genre_mix_shift(
     )
 
 
+def tie_sensitivity(
+    searches: DataFrame, mapping: DataFrame, months: MonthPair = SEARCH_MONTHS
+) -> DataFrame:
+    """Paired users by the outcomes that some choice among their tied top keywords would give.
+
+    A user with one possible outcome is a firm finding; for the others, the tie-break decides.
+    """
+    # The windows see one row per genre of a user.
+    per_genre = (
+        search.two_month_counts(searches, months)
+        .join(search.with_genre(mapping), "keyword", "left")
+        .groupBy("user_id", "genre")
+        .agg(*named(before="max(searches_before)", after="max(searches_after)"))
+        .select(
+            "*",
+            *named(
+                top_before="max(before) OVER (PARTITION BY user_id)",
+                top_after="max(after) OVER (PARTITION BY user_id)",
+            ),
+        )
+        .where("top_before > 0 AND top_after > 0")
+    )
+    options = per_genre.groupBy("user_id").agg(
+        *named(
+            old="collect_set(genre) FILTER (WHERE before = top_before)",
+            new="collect_set(genre) FILTER (WHERE after = top_after)",
+            can_drop_out="any(genre IS NULL AND (before = top_before OR after = top_after))",
+        )
+    )
+    outcomes = named(
+        can_stay="arrays_overlap(old, new)",
+        can_change="size(old) > 0 AND size(new) > 0 AND size(array_union(old, new)) > 1",
+    )
+    return options.groupBy(*outcomes, "can_drop_out").agg(*named(users="count(*)"))
+
+
 def trending_keywords(
     searches: DataFrame, mapping: DataFrame, months: MonthPair = SEARCH_MONTHS, per_list: int = 20
 ) -> DataFrame:

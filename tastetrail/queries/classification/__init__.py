@@ -73,3 +73,8 @@ def model_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres the model confuses, and where it should have abstained."""
     calls = inputs.model_calls(spark, data_dir)
     return responses.label_agreement(calls, inputs.labels(spark, data_dir))
+
+
+def model_answer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keywords on which model calls disagree, with the majority's and the latest genre."""
+    return responses.answer_conflicts(inputs.model_calls(spark, data_dir))

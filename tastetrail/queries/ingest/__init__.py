@@ -45,6 +45,16 @@ def content_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.viewing_quality(inputs.content_log(spark, data_dir))
 
 
+def app_rule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The apps that no category rule covers, their volume and the category they resemble."""
+    return quality.app_rule_gaps(inputs.content_log(spark, data_dir))
+
+
+def repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts whose time, device count or favourite is distorted by repeated records."""
+    return quality.repeat_inflation(inputs.content_log(spark, data_dir))
+
+
 def scan_period_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches in the folders of the two compared months, tagged by their path."""
     folder = inputs.search_folders(spark, data_dir)

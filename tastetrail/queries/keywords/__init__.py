@@ -40,3 +40,10 @@ def keyword_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_typo_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled keywords with the genre of a title that is at most one edit away."""
     return keywords.typo_matches(inputs.search_log(spark, data_dir), inputs.labels(spark, data_dir))
+
+
+def search_fact_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search fact with all spellings of a title counted as one, which keeps more users."""
+    searches = inputs.two_months(spark, data_dir)
+    fact = keywords.search_fact_by_title(searches, inputs.labels(spark, data_dir))
+    return search.name_months(fact)

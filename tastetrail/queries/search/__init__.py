@@ -68,6 +68,12 @@ def genre_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_months(trends.genre_mix_shift(searches, inputs.labels(spark, data_dir)))
 
 
+def trend_tie_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how many users the trend label depends on how a tie for top keyword is broken."""
+    searches = inputs.two_months(spark, data_dir)
+    return trends.tie_sensitivity(searches, inputs.labels(spark, data_dir))
+
+
 def search_audience_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, retained, returning and lost searchers in each month."""
     return trends.audience_flow(inputs.all_months(spark, data_dir))

@@ -1,7 +1,7 @@
 """Facts, dimensions, views, marts and reports.
 
-The queries that load or publish do so in the session's current database, under the tables' usual
-names. The others compute a view's rows directly and leave the catalog alone.
+The queries that load or publish use a database of their own, so that they never replace a real
+warehouse's tables. The others compute a view's rows directly and leave the catalog alone.
 """
 
 from functools import partial, reduce
@@ -20,6 +20,8 @@ from tastetrail.storage.scratch import materialize, scratch_folder
 from tastetrail.warehouse import facts, reports, views
 from tastetrail.warehouse.catalog import Warehouse
 
+SCRATCH_DATABASE = "tastetrail_scratch"
+
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from raw files to the three dashboard reports."""
@@ -32,19 +34,19 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     config = Config(
         content_interactions=ContentConfig(day_files, f"{folder}/content_fact"),
         search=SearchConfig(search_folders, f"{folder}/search_fact"),
-        warehouse=WarehouseConfig(f"{folder}/warehouse"),
+        warehouse=WarehouseConfig(f"{folder}/warehouse", SCRATCH_DATABASE),
     )
     return run_full_refresh(spark, config, label_model(inputs.labels(spark, data_dir)))
 
 
 def warehouse_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both facts from their Parquet outputs into tables, and count the loaded rows."""
-    return Warehouse(spark, scratch_folder(spark)).load_facts(*_fact_outputs(spark, data_dir))
+    return _scratch_warehouse(spark).load_facts(*_fact_outputs(spark, data_dir))
 
 
 def warehouse_publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the analytics views and marts, and report the size of each."""
-    warehouse = Warehouse(spark, scratch_folder(spark))
+    warehouse = _scratch_warehouse(spark)
     warehouse.load_facts(*_fact_outputs(spark, data_dir))
     return facts.row_counts(warehouse.publish_views()).withColumnRenamed("table_name", "view_name")
 
@@ -52,13 +54,13 @@ def warehouse_publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five viewing dimensions and list their members."""
     fact = materialize(viewing_fact(inputs.content_log(spark, data_dir)))
-    return _members(Warehouse(spark, scratch_folder(spark)).build_content_dimensions(fact))
+    return _members(_scratch_warehouse(spark).build_content_dimensions(fact))
 
 
 def search_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five search dimensions and list their members."""
     fact = materialize(inputs.labelled_search_fact(spark, data_dir))
-    members = _members(Warehouse(spark, scratch_folder(spark)).build_search_dimensions(fact))
+    members = _members(_scratch_warehouse(spark).build_search_dimensions(fact))
     return members.withColumnsRenamed({"year": "period_year", "month": "period_month"})
 
 
@@ -109,6 +111,10 @@ def engagement_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.engagement_report(mart_contract_engagement(spark, data_dir))
 
 
+def _scratch_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, scratch_folder(spark), SCRATCH_DATABASE)
+
+
 def _fact_outputs(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Store both facts as the jobs would, and return their paths."""
     folder = scratch_folder(spark)

@@ -1,15 +1,21 @@
 """Replaying the archive: its tables laid out again as the deliveries that the jobs consume.
 
-Rows are written unchanged. Every function fills a folder that must not hold a delivery yet.
+Rows are written unchanged, into a new folder. Spark's own writers cannot choose file names, so the
+executors write through Arrow. A task's files are named after its partition, which means that a
+retried task overwrites its earlier attempt and adds nothing.
 """
 
 import posixpath
-from collections.abc import Iterator
-from functools import partial
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,25 +24,23 @@ from tastetrail.storage.location import Location
 REPLAY_BATCHES = 3
 _EMPTY_NAME = "%"
 
+FileWriter = Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], None]
+
 
 def restore_day_files(lines: DataFrame, folder: str) -> str:
     """Write archived viewing lines under their file names, each as a folder of text parts."""
-    return _write_entries(lines.select("file_name", "raw_line"), "file_name", "text", folder)
+    rows = lines.selectExpr("file_name", r"raw_line || '\n' AS text")
+    return _restore(rows, "file_name", folder, _write_text, part_suffix=".txt")
 
 
 def restore_search_folders(searches: DataFrame, folder: str) -> str:
     """Write archived searches into their Parquet delivery folders."""
-    return _write_entries(searches, "folder", "parquet", folder)
+    return _restore(searches, "folder", folder, _write_parquet, part_suffix=".parquet")
 
 
 def restore_exports(exports: DataFrame, folder: str) -> str:
-    """Write each archived CSV export to its relative path, from the executors."""
-    nested = F.regexp_replace(_safe_name("file_path"), "(?<!^|%2F)%2F(?!$)", "/")
-    visible = F.regexp_replace(F.regexp_replace(nested, "(^|/)_", "$1%5F"), "/[.]", "/%2E")
-    write = partial(_write_files, Location(exports.sparkSession, folder).uri())
-    files = exports.select(visible, "csv_text").toDF("path", "text").hint("rebalance")
-    files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
-    return folder
+    """Write each archived CSV export to its relative path."""
+    return _restore(exports.select("file_path", "csv_text"), "file_path", folder, _write_text)
 
 
 def replay_stream(
@@ -57,34 +61,58 @@ def replay_stream(
 
 def original_name(name: str) -> Column:
     """Undo the escaping that restoring gave to a name which no file system would accept."""
-    return F.expr(f"if({name} = '{_EMPTY_NAME}', '', url_decode({name}))")
+    decoded = f"url_decode(regexp_replace({name}, '{_EMPTY_NAME}(?=/|$)', ''))"
+    return F.expr(f"if(contains({name}, '%'), {decoded}, {name})")
+
 
+def _segment(name: str, hidden_by: tuple[str, ...]) -> str:
+    """A name as one visible path segment that cannot leave its folder; plain names stay as is."""
+    escaped = quote(name, safe="") or _EMPTY_NAME
+    return f"%{ord(escaped[0]):X}{escaped[1:]}" if escaped.startswith(hidden_by) else escaped
 
-def _safe_name(name: str) -> Column:
-    """A name as one path segment that cannot leave its folder; ordinary names stay as they are."""
-    encoded = f"regexp_replace(replace(url_encode({name}), '*', '%2A'), '^[.]', '%2E')"
-    unreserved = f"regexp_replace({encoded}, '^_(?=temporary$|SUCCESS$)', '%5F')"
-    return F.expr(f"if({name} = '', '{_EMPTY_NAME}', {unreserved})")
 
+def _restore(
+    rows: DataFrame, name: str, folder: str, write: FileWriter, part_suffix: str | None = None
+) -> str:
+    """One entry per value of ``name``: a file or, with a suffix, a folder that many tasks fill."""
+    root_uri = Location(rows.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
+
+    def relative_path(entry: str) -> str:
+        if part_suffix is None:
+            return "/".join(_segment(segment, (".", "_")) for segment in entry.split("/"))
+        part = f"part-{TaskContext.get().partitionId():05d}{part_suffix}"
+        return f"{_segment(entry, ('.', '_temporary'))}/{part}"
+
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(root_uri)
+        for entry, runs in groupby(_runs(batches, name), key=itemgetter(0)):
+            path = f"{root}/{relative_path(entry)}"
+            file_system.create_dir(posixpath.dirname(path))
+            with file_system.open_output_stream(path, compression=None) as file:
+                write(file, map(itemgetter(1), runs))
+        yield from ()
 
-def _write_entries(rows: DataFrame, name: str, file_format: str, folder: str) -> str:
-    """One entry per value of ``name``; a large one is written by many tasks."""
-    entries = rows.hint("rebalance", name).withColumn(name, _safe_name(name))
-    entries.write.format(file_format).partitionBy(name).save(folder)
-    location = Location(rows.sparkSession, folder)
-    location.rename_entries(
-        {entry: unquote(entry.partition("=")[2]) for entry in location.names(f"{name}=*")}
-    )
+    together = rows.hint("rebalance", name).sortWithinPartitions(name)
+    together.mapInArrow(write_partition, "unused int").write.format("noop").mode("append").save()
     return folder
 
 
-def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A retried task writes the same bytes to the same paths, so losing an executor is safe."""
-    file_system, root = FileSystem.from_uri(root_uri)
+def _runs(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut sorted batches into runs of equal ``name``, without that column."""
     for batch in batches:
-        for file in batch.to_pylist():
-            path = f"{root}/{file['path']}"
-            file_system.create_dir(posixpath.dirname(path))
-            with file_system.open_output_stream(path, compression=None) as stream:
-                stream.write(file["text"].encode())
-        yield batch.select(["path"])
+        runs, content = pc.run_end_encode(batch[name]), batch.drop_columns([name])
+        bounds = pairwise([0, *runs.run_ends.to_pylist()])
+        for entry, (start, end) in zip(runs.values.to_pylist(), bounds, strict=True):
+            yield entry, content[start:end]
+
+
+def _write_text(file: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
+    for batch in batches:
+        file.write("".join(batch[0].to_pylist()).encode())
+
+
+def _write_parquet(file: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
+    first = next(batches)
+    with pq.ParquetWriter(file, first.schema) as writer:
+        for batch in chain([first], batches):
+            writer.write_batch(batch)

@@ -1,6 +1,6 @@
 """Search deliveries: Parquet folders named after their month, and trees that mix in CSV."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tastetrail.domain import Month
 from tastetrail.errors import InputError
 from tastetrail.functions.columns import quoted
+from tastetrail.session import in_parallel
 from tastetrail.sources.csv_files import read_csv_by_name
-from tastetrail.storage.parquet import read_checked, read_if_present
 from tastetrail.storage.location import Location
+from tastetrail.storage.parquet import read_checked, read_if_present
 
 REQUIRED_COLUMNS = ("user_id", "keyword")
 
@@ -35,7 +36,7 @@ def read_months(spark: SparkSession, folder: str, *months: Month) -> DataFrame:
         searches = read_checked(spark, paths, REQUIRED_COLUMNS)
         return searches.withColumns({"folder": entry, "period": F.lit(month.code)})
 
-    return reduce(union_by_name, map(read_month, months))
+    return reduce(union_by_name, in_parallel(spark, *(partial(read_month, m) for m in months)))
 
 
 def read_mixed(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,12 +46,16 @@ def read_mixed(spark: SparkSession, folder: str) -> DataFrame:
     of a CSV file.
     """
     root = Location(spark, folder)
-    tables = [_parquet_tree(root), read_csv_by_name(root, _roots(root))] if root.exists() else []
-    found = [
-        table.withColumn("file_format", F.lit(file_format))
-        for file_format, table in zip(("parquet", "csv"), tables, strict=False)
-        if table is not None
-    ]
+    found = []
+    if root.exists():
+        readers = {"parquet": _parquet_tree, "csv": read_csv_by_name}
+        paths = _roots(root)
+        tables = in_parallel(spark, *(partial(read, root, paths) for read in readers.values()))
+        found = [
+            table.withColumn("file_format", F.lit(file_format))
+            for file_format, table in zip(readers, tables, strict=True)
+            if table is not None
+        ]
     if not found:
         raise InputError(f"{folder} holds no Parquet or CSV file")
     return reduce(union_by_name, found)
@@ -71,14 +76,14 @@ def union_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def _roots(root: Location) -> list[str]:
     """The folder, plus deliveries such as ``_tmp_20220615`` that Spark reads only if named."""
-    hidden = [root / name for name in root.names("_*") if name != "_temporary" and "=" not in name]
-    return [root.pattern, *(entry.pattern for entry in hidden if entry.is_folder())]
+    hidden = [name for name in root.names("_*") if name != "_temporary" and "=" not in name]
+    return [root.pattern, *((root / name).pattern for name in hidden)]
 
 
-def _parquet_tree(root: Location) -> DataFrame | None:
+def _parquet_tree(root: Location, paths: list[str]) -> DataFrame | None:
     rows = read_if_present(
         root.spark,
-        _roots(root),
+        paths,
         recursiveFileLookup=True,
         pathGlobFilter="*.parquet",
         mergeSchema=True,

@@ -32,17 +32,17 @@ class Location:
         """The path for a Spark reader, which would otherwise expand wildcards in it."""
         return re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
 
-    def _java_class(self, name: str):
-        return getattr(self.spark._jvm, name)
-
     @cached_property
     def _handle(self):
-        return self._java_class("org.apache.hadoop.fs.Path")(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def _entry(self, name: str):
+        return self._handle.suffix(f"/{name}")
+
     def qualified(self) -> str:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._handle).toString()
@@ -54,9 +54,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
-    def is_folder(self) -> bool:
-        return self._file_system.isDirectory(self._handle)
-
     def contains(self, other: Location) -> bool:
         """Whether ``other`` is this location or lies below it."""
         return f"{other.qualified()}/".startswith(f"{self.qualified().rstrip('/')}/")
@@ -67,26 +64,20 @@ class Location:
         entries = self._file_system.globStatus(matcher._handle) or []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def rename_entries(self, new_names: dict[str, str]) -> None:
-        """Rename entries of this folder."""
-        for old, new in new_names.items():
-            source, target = self._handle.suffix(f"/{old}"), self._handle.suffix(f"/{new}")
-            if not self._file_system.rename(source, target):
-                raise OSError(f"could not rename {self / old} to {new}")
-
     def write_note(self, name: str, note: dict) -> None:
         """Add a small JSON file to this folder; readers see it whole or not at all."""
-        draft = f"{name}.draft"
-        stream = self._file_system.create((self / draft)._handle, True)
+        draft = self._entry(f"{name}.draft")
+        stream = self._file_system.create(draft, True)
         try:
             stream.write(json.dumps(note).encode())
         finally:
             stream.close()
-        self.rename_entries({draft: name})
+        if not self._file_system.rename(draft, self._entry(name)):
+            raise OSError(f"could not write {self / name}")
 
     def read_note(self, name: str) -> dict | None:
         """The note of that name in this folder, if there is one."""
-        handle = (self / name)._handle
+        handle = self._entry(name)
         if not self._file_system.exists(handle):
             return None
         stream = self._file_system.open(handle)
@@ -96,16 +87,16 @@ class Location:
             stream.close()
 
     def signature(self, names: list[str]) -> list[tuple[str, int, int]]:
-        """The size and modification time of some entries, to notice when a delivery changes."""
-        handles = {name: self._handle.suffix(f"/{name}") for name in names}
-        return [
-            (
-                name,
-                self._file_system.getContentSummary(handle).getLength(),
-                self._file_system.getFileStatus(handle).getModificationTime(),
-            )
-            for name, handle in handles.items()
-        ]
+        """Path, size and modification time of every file in some entries, to notice changes."""
+        found, pending = [], [self._entry(name) for name in names]
+        while pending:
+            for entry in self._file_system.listStatus(pending.pop()):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    pending.append(path)
+                else:
+                    found.append((path.toString(), entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
 
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and remove it when the application ends."""

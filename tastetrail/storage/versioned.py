@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,9 @@ from tastetrail.storage.location import Location
 
 _COMMIT = "_COMMIT"
 
+# What is recorded with a version: fixed values, or measurements taken while it is written.
+Notes = dict | Observation | None
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -64,9 +67,7 @@ class VersionedTable:
         rows = self._scan(self._live(version + 1)[:1])
         return self._visible(rows.where(f"_version = {version}"))
 
-    def replace(
-        self, rows: DataFrame, version: int | None = None, notes: dict | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, notes: Notes = None) -> None:
         """Make ``rows`` the whole table."""
         number = self._next_number() if version is None else version
         self._commit(_stamped(rows, number), number, True, notes)
@@ -75,7 +76,7 @@ class VersionedTable:
         self,
         rows: DataFrame,
         version: int | None = None,
-        notes: dict | None = None,
+        notes: Notes = None,
         removed: str = "false",
     ) -> None:
         """Append rows or, with a key, upsert them.
@@ -132,9 +133,10 @@ class VersionedTable:
     def _visible(rows: DataFrame) -> DataFrame:
         return rows.where("NOT _removed").drop("_version", "_removed")
 
-    def _commit(self, rows: DataFrame, number: int, whole: bool, notes: dict | None) -> None:
+    def _commit(self, rows: DataFrame, number: int, whole: bool, notes: Notes) -> None:
         target = self._location(number)
         rows.write.mode("overwrite").parquet(target.path)
+        notes = notes.get if isinstance(notes, Observation) else notes
         marker = {"whole": whole, "schema": rows.schema.jsonValue(), "notes": notes or {}}
         target.write_note(_COMMIT, marker)
 

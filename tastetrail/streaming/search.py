@@ -12,8 +12,12 @@ from tastetrail.operators.joins import lookup, stream_lookup
 from tastetrail.operators.ranking import top_per_group
 from tastetrail.operators.responses import CALL_FAILED, questions
 from tastetrail.operators.trends import UNCLASSIFIED, monthly_trends
+from tastetrail.storage.scratch import materialize
 from tastetrail.streaming.job import UpsertJob
 
+_USER_DAY = ["user_id", "day"]
+_SPAN = ("session_start", "session_end")
+
 
 class SearchTrendStream(UpsertJob):
     """Each user's top keyword per month, its genre and its trend against the month before.
@@ -80,7 +84,8 @@ class SessionStream(UpsertJob):
     """Search sessions, open ones included, that a late search can extend or unite.
 
     Spark's session windows need a watermark and would drop late searches. Here the searches are
-    kept, and each batch rebuilds the sessions that its own searches reach.
+    kept, and each batch rebuilds the sessions of the user-days that its own searches can reach.
+    Working by day also spreads a very busy user over many tasks.
     """
 
     def __init__(
@@ -92,32 +97,48 @@ class SessionStream(UpsertJob):
         self.sessions = self.table("sessions", "user_id", "session_start")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream
+        return sessions.session_events(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.add(sessions.session_events(batch), batch_id)
+        self.events.add(batch, batch_id)
         arrived = self.events.written_at(batch_id)
         if not self.sessions.exists(before=batch_id):
             self.sessions.add(sessions.search_sessions(arrived, self.gap_minutes), batch_id)
             return
-        reach = _spans(arrived.selectExpr("user_id", "searched_at", "searched_at"))
-        gap = f"INTERVAL {self.gap_minutes} MINUTES"
-        outdated = (
-            self.sessions.read(before=batch_id)
-            .join(reach, "user_id")
-            .where(f"session_end >= since - {gap} AND session_start <= until + {gap}")
-            .select("user_id", "session_start", "session_end")
-        )
-        affected = lookup(self.events.read(), _spans(outdated.union(reach)), "user_id").where(
-            "searched_at BETWEEN since AND until"
-        )
-        rebuilt = sessions.search_sessions(affected, self.gap_minutes)
+        touched = self._days_within_reach(arrived)
+        stored = self.sessions.read(before=batch_id).select("user_id", *_SPAN)
+        overlapping = _by_day(stored).join(touched, _USER_DAY, "semi")
+        outdated = materialize(overlapping.drop("day").distinct())
+        rebuilt = sessions.search_sessions(self._events_of(touched, outdated), self.gap_minutes)
         replacements = rebuilt.unionByName(outdated, allowMissingColumns=True)
         self.sessions.add(replacements, batch_id, removed="searches IS NULL")
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def _days_within_reach(self, events: DataFrame) -> DataFrame:
+        gap = f"INTERVAL {self.gap_minutes} MINUTES"
+        reach = events.selectExpr("user_id", f"searched_at - {gap}", f"searched_at + {gap}")
+        return _by_day(reach.toDF("user_id", *_SPAN)).select(*_USER_DAY).distinct()
+
+    def _events_of(self, whole_days: DataFrame, spans: DataFrame) -> DataFrame:
+        """The stored searches of some user-days, and of sessions that reach beyond those days."""
+        wanted = (
+            whole_days.unionByName(_by_day(spans), allowMissingColumns=True)
+            .groupBy(*_USER_DAY)
+            .agg(
+                *named(
+                    whole_day="any(session_start IS NULL)",
+                    since="min(session_start)",
+                    until="max(session_end)",
+                )
+            )
+        )
+        events = self.events.read().withColumn("day", F.to_date("searched_at"))
+        return lookup(events, wanted, _USER_DAY).where(
+            "whole_day OR searched_at BETWEEN since AND until"
+        )
+
 
 class KeywordClassificationStream(UpsertJob):
     """Classifies each keyword once, as soon as enough distinct users have searched for it.
@@ -164,10 +185,7 @@ class KeywordClassificationStream(UpsertJob):
         return self.mapping.read()
 
 
-def _spans(intervals: DataFrame) -> DataFrame:
-    """Per user, the one stretch of time that covers all given ``(user, start, end)``."""
-    return (
-        intervals.toDF("user_id", "since", "until")
-        .groupBy("user_id")
-        .agg(*named(since="min(since)", until="max(until)"))
-    )
+def _by_day(spans: DataFrame) -> DataFrame:
+    """One row for each day that a span overlaps."""
+    days = "explode(sequence(to_date(session_start), to_date(session_end))) AS day"
+    return spans.selectExpr("*", days)

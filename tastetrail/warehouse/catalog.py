@@ -19,7 +19,9 @@ from tastetrail.warehouse.facts import CONTENT_FACT, SEARCH_FACT
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Parquet tables below ``folder``, named in ``database`` or else the session's current one.
+    """Parquet tables below ``folder``, named in the catalog's ``database``.
+
+    The publishing session can also use the bare names, whichever database is its current one.
 
     With a ``stamp``, a table that was already written under the same stamp is only registered
     again. That lets a refresh resume, also in a session whose catalog has been lost.
@@ -27,7 +29,7 @@ class Warehouse:
 
     spark: SparkSession
     folder: str
-    database: str | None = None
+    database: str = "default"
     categories: Categories = CATEGORIES
     months: MonthPair = SEARCH_MONTHS
     stamp: str | None = None
@@ -40,10 +42,9 @@ class Warehouse:
 
     def save(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Create or replace tables, all at the same time, and return them as published."""
-        if self.database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}")
         in_parallel(self.spark, *(partial(self._save, *table) for table in tables.items()))
-        return {name: self.spark.table(self._sql_name(name)) for name in tables}
+        return {name: self._expose(name) for name in tables}
 
     def load_facts(self, content_path: str, search_path: str) -> DataFrame:
         """Copy both facts in from the jobs' outputs; return ``(table_name, row_count)``.
@@ -81,7 +82,7 @@ class Warehouse:
         for name, view in definitions.items():
             query = view.sql(self._sql_name(view.source))
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._sql_name(name)} AS {query}")
-        return {name: self.spark.table(self._sql_name(name)) for name in definitions}
+        return {name: self._expose(name) for name in definitions}
 
     def reports(self) -> DataFrame:
         """The three dashboard reports, read from the published marts."""
@@ -89,7 +90,11 @@ class Warehouse:
         return reports.all_reports(*map(self.table, marts))
 
     def _sql_name(self, name: str) -> str:
-        return f"{quoted(self.database)}.{name}" if self.database else name
+        return f"{quoted(self.database)}.{name}"
+
+    def _expose(self, name: str) -> DataFrame:
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS TABLE {self._sql_name(name)}")
+        return self.spark.table(self._sql_name(name))
 
     def _location(self, name: str) -> Location:
         return Location(self.spark, self.folder) / name

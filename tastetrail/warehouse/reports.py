@@ -9,12 +9,12 @@ from tastetrail.functions.columns import named
 def engagement_report(contract_engagement: DataFrame) -> DataFrame:
     """Contracts per engagement level, in alphabetical order."""
     levels = contract_engagement.groupBy("engagement_level").agg(*named(contracts="count(*)"))
-    return _in_order(levels, "engagement_level")
+    return levels.orderBy("engagement_level")
 
 
 def stability_report(search_stability: DataFrame) -> DataFrame:
     """Users who changed and kept their genre, in alphabetical order."""
-    return _in_order(search_stability, "trending_type")
+    return search_stability.orderBy("trending_type")
 
 
 def transitions_report(interest_changes: DataFrame, limit: int = 10) -> DataFrame:
@@ -39,8 +39,3 @@ def all_reports(
         .union(transitions_report(interest_changes).selectExpr("'transitions'", "*", "NULL"))
         .toDF("report", "label", "members", "percentage")
     )
-
-
-def _in_order(few_rows: DataFrame, column: str) -> DataFrame:
-    """Sort a handful of rows without the sampling job of a distributed sort."""
-    return few_rows.coalesce(1).sortWithinPartitions(column)

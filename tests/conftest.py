@@ -11,16 +11,16 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     options = {
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, for which the quick compiler alone is faster.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Far from UTC and with daylight saving, to expose any dependence on the time zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    session = build_session("tests", "local[*]", options, log_level="OFF")
+    session = build_session("tests", "local[4]", options, log_level="OFF")
     yield session
     session.stop()
 

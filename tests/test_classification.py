@@ -61,7 +61,8 @@ def test_a_failed_batch_gives_no_genres_until_a_restart_repeats_it(spark, tmp_pa
     assert rows(failures.select("batch_id", "call_error")) == bag((1, "TimeoutError: no reply"))
 
     mapping = classify_vocabulary(log, script.model(), str(tmp_path), batch_size=2)
-    assert rows(mapping.dropna().select("keyword", "genre")) == bag(("a", "Action"), ("e", "Horror"))
+    classified = mapping.select("keyword", "genre").dropna()
+    assert rows(classified) == bag(("a", "Action"), ("e", "Horror"))
     assert script.new_calls() == [["a", "b"]]
 
 

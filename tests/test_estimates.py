@@ -32,7 +32,8 @@ def test_rolling_reach_is_within_five_percent(spark, large_dir):
 
 
 def test_reach_counts_empty_strings_but_not_nulls_or_days_outside_the_window(spark):
-    records = [view("", 1, "VOD", mac=None), view(None, 20, "VOD", mac=""), view(None, 21, None, mac=None)]
+    records = [view("", 1, "VOD", mac=None), view(None, 20, "VOD", mac="")]
+    records += [view(None, 21, None, mac=None)]
     reach = sketches.rolling_reach(sketches.reach_sketches(table(spark, "content_log", records)))
     assert rows(reach) == bag(
         (april(1), "Phim Truyện", 1, 0),
@@ -80,7 +81,8 @@ def test_frequent_keywords_stand_out_from_a_tail_far_larger_than_the_sketch(spar
 
 def test_frequent_keywords_keep_their_bounds_on_the_archive(spark, large_dir):
     sql = """
-        SELECT folder[:6] AS period, keyword, count(*), sum(count(*)) OVER (PARTITION BY period)::INT
+        SELECT folder[:6] AS period, keyword, count(*),
+            sum(count(*)) OVER (PARTITION BY period)::INT
         FROM search_log WHERE keyword IS NOT NULL AND folder LIKE '2022%' GROUP BY period, keyword
     """
     found = {row[:2]: row[2] for row in rows(estimates.approx_frequent_keywords(spark, large_dir))}
@@ -96,7 +98,8 @@ def test_sampled_stability_is_close_to_the_true_share(spark, large_dir):
     eligible = f"FROM ({expected_sql('trend_labels_all_pairs')}) WHERE classified"
     sql = f"SELECT count(*), 100 * avg((trending_type = 'Changed')::INT) {eligible}"
     ((users, truth),) = rows(duck(large_dir, sql))
-    sampled, changed, percentage, margin = estimates.approx_search_stability(spark, large_dir).first()
+    estimate = estimates.approx_search_stability(spark, large_dir)
+    sampled, changed, percentage, margin = estimate.first()
     assert abs(sampled - users / 10) <= 1.5 * math.sqrt(users) + 1
     assert percentage == pytest.approx(100 * changed / sampled)
     assert abs(percentage - truth) <= 200 / math.sqrt(sampled)

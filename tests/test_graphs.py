@@ -96,7 +96,8 @@ def assert_is_pagerank(result, weights):
         flow[nodes[target], nodes[source]] = weight
     inflow, outflow = flow.sum(axis=1), flow.sum(axis=0)
     steps = np.where(outflow > 0, flow / np.maximum(outflow, 1), 1 / len(nodes))
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps, np.full(len(nodes), 0.15 / len(nodes)))
+    jumps = np.full(len(nodes), 0.15 / len(nodes))
+    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps, jumps)
 
     found = {node: figures for node, *figures in result.collect()}
     assert found == {
@@ -121,8 +122,8 @@ def test_pagerank_with_a_sharded_hub_a_long_ring_and_dead_ends(spark):
     weights |= {("hub", f"leaf{n}"): n + 1 for n in range(30)} | {("hub", "r0"): 900}
     weights |= {(f"fan{n}", "hub"): 1 for n in range(50)}
     links = [(*link, weight) for link, weight in weights.items()]
-    ranked = pagerank(table(spark, "source string, target string, weight long", links), shard_links=4)
-    assert_is_pagerank(ranked, weights)
+    graph = table(spark, "source string, target string, weight long", links)
+    assert_is_pagerank(pagerank(graph, shard_links=4), weights)
 
 
 @pytest.mark.parametrize(("few_titles", "tile_side"), [(0, 7), (4, 16), (1000, 512)])

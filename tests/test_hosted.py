@@ -1,4 +1,4 @@
-"""The HTTP model client, with the network replaced. The key and replies are made up for the tests."""
+"""The HTTP model client, without a network. The key and replies are made up for the tests."""
 
 import json
 import pickle

@@ -14,11 +14,11 @@ from tests.support import bag, rows, search, table
     ("text", "expected"),
     [
         ("  ĐƯỜNG \t\n Về ", "duong ve"),
-        ("Về", "ve"),
-        ("a b ", "a b "),
-        ("한", "한"),
-        ("a ́ b", "a b"),
-        ("́ ", ""),
+        ("Ve\u0302\u0300", "ve"),
+        ("a\u00a0b\u00a0", "a\u00a0b\u00a0"),
+        ("한", "\u1112\u1161\u11ab"),
+        ("a \u0301 b", "a b"),
+        ("\u0301 ", ""),
     ],
 )
 def test_folding(text, expected):
@@ -51,4 +51,5 @@ def test_long_keywords_are_compared_in_full(spark):
         table(spark, "search_log", [search(None, keyword) for keyword in typed]),
         table(spark, "keyword_labels", [(title, "Horror")]),
     )
-    assert rows(matches.select(F.right("keyword", F.lit(3)), "edits")) == bag(("HAY", 0), ("aý!", 1))
+    endings = matches.select(F.right("keyword", F.lit(3)), "edits")
+    assert rows(endings) == bag(("HAY", 0), ("aý!", 1))

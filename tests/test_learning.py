@@ -23,7 +23,8 @@ def test_keyword_genres_beat_the_commonest_genre_on_held_out_titles(spark, data_
     truth = dict(rows(duck(data_dir, TITLES)).keys())
     result = learning.learned_keyword_genres(spark, data_dir).toPandas()
     known = "SELECT keyword FROM search_log UNION SELECT keyword FROM keyword_labels"
-    assert sorted(result.keyword) == sorted(duck(data_dir, known)["keyword"].drop_null().to_pylist())
+    keywords = duck(data_dir, known)["keyword"].drop_null().to_pylist()
+    assert sorted(result.keyword) == sorted(keywords)
     assert result.confidence.between(0.25, 1).all()
     assert result.genre.equals(result.best_genre.where(result.confidence >= 0.7, None))
 
@@ -35,7 +36,8 @@ def test_keyword_genres_beat_the_commonest_genre_on_held_out_titles(spark, data_
 
 
 def test_a_stored_classifier_ignores_spelling_and_abstains_on_the_unknown(spark, tmp_path):
-    labels = [(f"ma {n}", "Horror") for n in range(20)] + [(f"đua {n}", "Action") for n in range(20)]
+    labels = [(f"ma {n}", "Horror") for n in range(20)]
+    labels += [(f"đua {n}", "Action") for n in range(20)]
     examples = keyword_genres.labelled_examples(table(spark, "keyword_labels", labels))
     keyword_genres.train_genre_classifier(examples, str(tmp_path / "model"))
 
@@ -83,7 +85,8 @@ def area_under_curve(scores, outcomes):
 def test_inactivity_risk_is_informative_and_blind_to_the_future(spark, data_dir):
     result = learning.learned_inactivity_risk(spark, data_dir)
     sql = """
-        SELECT contract, DATE '2022-05-04' - max(log_date) FILTER (log_date <= '2022-05-04') AS days,
+        SELECT contract,
+            DATE '2022-05-04' - max(log_date) FILTER (log_date <= '2022-05-04') AS days,
             NOT bool_or(log_date BETWEEN '2022-05-05' AND '2022-05-14')
         FROM content_log WHERE contract IS NOT NULL GROUP BY contract HAVING days IS NOT NULL
     """
@@ -139,7 +142,8 @@ def test_suggestions_are_new_to_the_user_and_beat_popularity(spark, data_root):
         assert ranks == tuple(range(1, 11)) and list(scores) == sorted(scores, reverse=True)
         assert len({title for title in titles if title in audience} - seen) == 10
         hits += not later[user].isdisjoint(titles)
-        baseline_hits += not later[user].isdisjoint(islice((t for t in popular if t not in seen), 10))
+        most_popular = islice((title for title in popular if title not in seen), 10)
+        baseline_hits += not later[user].isdisjoint(most_popular)
     assert hits > baseline_hits
 
 

@@ -15,6 +15,7 @@ from tests.support import bag, rows, table
 QUERIES = all_queries()
 # Nothing is small enough to broadcast, and a few kilobytes count as a skewed partition.
 AS_IF_HUGE = {
+    "spark.sql.shuffle.partitions": "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
@@ -106,7 +107,7 @@ def test_a_stream_lookup_broadcasts_only_what_it_measured_as_small(
 def test_global_ranks_run_on_across_partitions(spark, skewed):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked, size = rank_all(skewed, [F.desc("keyword"), "user_id"], "place")
-        assert ranked.rdd.getNumPartitions() == 8
+        assert ranked.rdd.getNumPartitions() == 4
     in_order = sorted(sorted(rows(skewed)), key=lambda row: row[1], reverse=True)
     assert size == 30_000
     assert rows(ranked) == bag(*((*row, n) for n, row in enumerate(in_order, start=1)))

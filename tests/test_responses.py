@@ -12,7 +12,7 @@ Y = '{"keyword":"y","genre":"Horror"}'
 
 # A text, the step that salvages it, the salvaged keywords, and the extracted elements.
 CASES = [
-    (f" [{X},{Y}]\n", 1, ["x", "y"], [X, Y]),
+    (f"\u00a0[{X},{Y}]\n", 1, ["x", "y"], [X, Y]),
     (f"note\n[{X}]\nend", 2, ["x"], [X]),
     (f'{{"items":[{X}]}}', 2, ["x"], [X]),
     (f'[{X},{{"keyword":"y', 2, ["x"], []),
@@ -71,7 +71,7 @@ def test_extraction_repairs_nothing(spark):
 
 def test_extracted_elements_keep_their_kind_and_exact_value(spark):
     elements = [
-        ("object", "đ�", '{"keyword": "\\u0111\\ud83c"}'),
+        ("object", "đ\ufffd", '{"keyword": "\\u0111\\ud83c"}'),
         ("object", None, '{"keyword": ["a"]}'),
         ("array", None, "[ ]"),
         ("string", None, '"a], \\"b"'),

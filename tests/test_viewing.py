@@ -88,7 +88,8 @@ def test_a_level_holds_when_one_day_leaves_the_window_as_another_enters(spark):
 @pytest.fixture
 def config(tmp_path):
     # The cut line and the quoted duration are made up for the tests.
-    first = [line("A", "VOD", 5), line("A", "VOD", 5), '{"_sou', "", line(None), line("A", "VOD", "1")]
+    first = [line("A", "VOD", 5), line("A", "VOD", 5), '{"_sou', ""]
+    first += [line(None), line("A", "VOD", "1")]
     folder = tmp_path / "day [files] 100%"
     write_text(folder / "20220401.json", "\r\n".join(first))
     write_text(folder / "20220403.json" / "part-0", '{"Contract":"A","AppName":"SPORT"}\n')
@@ -104,7 +105,8 @@ def test_job_reports_what_it_skipped_and_stores_the_published_names(spark, confi
     assert (run.contracts, run.skipped_lines, run.missing_days) == (1, 4, [april(2)])
     stored = spark.read.parquet(config.output_path)
     labels = [category.label for category in CATEGORIES]
-    assert stored.columns == ["Contract", *labels, "TotalDevices", "ActiveDays", "Most_Watched", "Taste"]
+    summary = ["TotalDevices", "ActiveDays", "Most_Watched", "Taste"]
+    assert stored.columns == ["Contract", *labels, *summary]
     assert rows(stored) == bag(("A", 0, 10, 0, 0, 0, 2, 2, "Phim Truyện", "Phim Truyện"))
 
 
