@@ -45,8 +45,11 @@ def recommend_titles(history: DataFrame, labels: DataFrame, per_user: int = 10)
         .union(lookup(links, neighbours, "title").select("user_id", "related", "score"))
         .union(links.selectExpr("user_id", "title", "double('-inf')"))
     )
+    # One shuffle serves both the sum and the ranking. Even the busiest user brings no more than a
+    # dozen rows per title of the catalogue.
     unseen = (
-        evidence.groupBy("user_id", "title")
+        evidence.repartition("user_id")
+        .groupBy("user_id", "title")
         .agg(*named(score="round(sum(score), 12)"))
         .where("score >= 0")
     )

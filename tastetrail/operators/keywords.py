@@ -59,7 +59,8 @@ def search_fact_by_title(
         .groupBy("user_id", *named(keyword="folded"))
         .agg(*named(searches_before="sum(searches_before)", searches_after="sum(searches_after)"))
     )
-    return search_fact(pair_tops(per_title), genres_by_folded_text(labels).toDF("keyword", "genre"))
+    genres = materialize(genres_by_folded_text(labels).toDF("keyword", "genre"))
+    return search_fact(pair_tops(per_title), genres)
 
 
 def typo_matches(log: DataFrame, labels: DataFrame) -> DataFrame:
@@ -71,13 +72,11 @@ def typo_matches(log: DataFrame, labels: DataFrame) -> DataFrame:
     verified, and a key meets one title however many are alike.
     """
     targets = _with_folded(titles(labels))
-    near_lengths = targets.selectExpr(
-        "explode(sequence(length(folded) - 1, length(folded) + 1)) AS size"
-    ).distinct()
+    title_sizes = targets.selectExpr("collect_set(length(folded))").scalar()
     candidates = (
         _with_folded(vocabulary(log).join(labels, "keyword", "anti"))
         .selectExpr("*", "length(folded) AS size")
-        .join(near_lengths, "size", "semi")
+        .where(F.arrays_overlap(title_sizes, F.expr("array(size - 1, size, size + 1)")))
     )
     probes = candidates.selectExpr("*", "explode(sequence(0, size)) AS gap").selectExpr(
         "keyword", "searches", "gap", "if(gap = 0, folded, overlay(folded, '', gap, 1)) AS rest"

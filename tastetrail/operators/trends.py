@@ -16,6 +16,7 @@ from tastetrail.functions.search import (
     trend_type,
 )
 from tastetrail.operators import search
+from tastetrail.operators.joins import lookup
 from tastetrail.operators.ranking import top_per_group
 
 UNCLASSIFIED = "Unclassified"
@@ -218,7 +219,7 @@ def budget_coverage(
     users = pairs
     for side in ("before", "after"):
         keyword = f"most_search_{side}"
-        users = users.join(labelled.toDF(keyword, f"rank_{side}", side), keyword, "left")
+        users = lookup(users, labelled.toDF(keyword, f"rank_{side}", side), keyword, "left")
     needs = users.select(
         *named(
             is_user="true",

@@ -13,7 +13,10 @@ from tastetrail.sources.search_files import read_mixed, read_months
 from tastetrail.sources.tables import read_table
 
 _FIELDS = ("contract", "mac", "app_name", "total_duration")
-_EXPORT_COLUMNS = ("user_id", "keyword", "platform", "network", "app_version")
+_SEARCH_COLUMNS = {
+    "search_id": "bigint",
+    **dict.fromkeys(("user_id", "keyword", "platform", "network", "app_version"), "string"),
+}
 
 
 def content_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +73,10 @@ def search_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_mixed_format_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parquet and CSV search files with differing columns, read as one table."""
     searches = read_mixed(spark, inputs.search_tree(spark, data_dir))
-    texts = [
-        name if name in searches.columns else f"string(NULL) AS {name}" for name in _EXPORT_COLUMNS
+    columns = [
+        name if name in searches.columns else f"CAST(NULL AS {data_type}) AS {name}"
+        for name, data_type in _SEARCH_COLUMNS.items()
     ]
     return searches.withColumn("origin", original_name("origin")).selectExpr(
-        "file_format", "origin", "search_id", *texts
+        "file_format", "origin", *columns
     )

@@ -60,7 +60,10 @@ def config_file(spark, tmp_path):
 def test_a_second_run_changes_nothing_until_a_new_file_arrives(spark, config_file, tmp_path):
     config, script = load_config(config_file), ScriptedModel(tmp_path, GENRES)
     assert rows(run_full_refresh(spark, config, script.model())) == REPORTS
-    assert len(spark.catalog.listTables(tmp_path.name)) == 2 + 10 + 2 + 3
+    listed = spark.catalog.listTables(tmp_path.name)
+    published = {entry.name for entry in listed if not entry.isTemporary}
+    assert len(published) == 2 + 10 + 2 + 3
+    assert published == {entry.name for entry in listed if entry.isTemporary}
     written = files_below(tmp_path / "out")
 
     spark.sql(f"DROP DATABASE {tmp_path.name} CASCADE")
