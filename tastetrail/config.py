@@ -152,14 +152,17 @@ def load_config(path: str) -> Config:
     file = Path(path)
     if not file.is_file():
         raise ConfigError(f"there is no configuration file at {path}")
-    text = file.read_text(encoding="utf-8")
-    if file.suffix not in (".yaml", ".yml"):
-        return parse_config(tomllib.loads(text))
+    parse, syntax_error = tomllib.loads, tomllib.TOMLDecodeError
+    if file.suffix in (".yaml", ".yml"):
+        try:
+            import yaml
+        except ImportError as error:
+            raise ConfigError("reading YAML needs PyYAML; install it or use TOML") from error
+        parse, syntax_error = yaml.safe_load, yaml.YAMLError
     try:
-        import yaml
-    except ImportError as error:
-        raise ConfigError("reading YAML needs PyYAML; install it or use a TOML file") from error
-    return parse_config(yaml.safe_load(text) or {})
+        return parse_config(parse(file.read_text(encoding="utf-8")) or {})
+    except syntax_error as error:
+        raise ConfigError(f"{path} cannot be read: {error}") from error
 
 
 def parse_config(document: Mapping[str, Mapping[str, Any]]) -> Config:

@@ -15,6 +15,8 @@ from tastetrail.storage.scratch import materialize
 _NEIGHBOURS = 10
 # A title's neighbours are trusted as if this many of its users had searched for nothing else.
 _SHRINKAGE = 20
+# Adding whole billionths gives the same sum in any order, so that ties always fall alike.
+_EXACT_SUM = "sum(bigint(score * 1e9)) / 1e9"
 
 
 def recommend_titles(history: DataFrame, labels: DataFrame, per_user: int = 10) -> DataFrame:
@@ -40,18 +42,19 @@ def recommend_titles(history: DataFrame, labels: DataFrame, per_user: int = 10)
         .join(catalogue, "title")
         .selectExpr("title", "related", f"common_users / (audience + {_SHRINKAGE}) AS score")
     )
+    # A null score marks a title that the user already knows.
     evidence = (
         _popular_by_taste(links, catalogue, per_user)
         .union(lookup(links, neighbours, "title").select("user_id", "related", "score"))
-        .union(links.selectExpr("user_id", "title", "double('-inf')"))
+        .union(links.selectExpr("user_id", "title", "NULL"))
     )
     # One shuffle serves both the sum and the ranking. Even the busiest user brings no more than a
     # dozen rows per title of the catalogue.
     unseen = (
         evidence.repartition("user_id")
         .groupBy("user_id", "title")
-        .agg(*named(score="round(sum(score), 12)"))
-        .where("score >= 0")
+        .agg(*named(score=_EXACT_SUM, seen="any(score IS NULL)"))
+        .where("NOT seen")
     )
     best = top_per_group(
         unseen, ["user_id"], [F.desc("score"), "title"], per_user, "suggestion_rank"
@@ -76,10 +79,7 @@ def _popular_by_taste(links: DataFrame, catalogue: DataFrame, per_user: int) ->
     tastes = (
         links.groupBy("user_id")
         .agg(*genre_counts("seen"))
-        .selectExpr(
-            "user_id",
-            f"stack({len(GENRES)}, {by_genre}) AS (genre, seen)",
-        )
+        .selectExpr("user_id", f"stack({len(GENRES)}, {by_genre}) AS (genre, seen)")
     )
     candidates = tastes.join(F.broadcast(genres), "genre").selectExpr(
         "user_id",

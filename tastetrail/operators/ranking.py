@@ -10,9 +10,18 @@ from tastetrail.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# The longest top list that is put in order by a single task.
+SHORT_LIST = 100_000
+
 
 def top_rows(rows: DataFrame, order: Order, limit: int, rank: str) -> DataFrame:
-    """The first ``limit`` rows, numbered from 1. Each task passes on only its own best rows."""
+    """The first ``limit`` rows, numbered from 1.
+
+    For a short list each task passes on only its own best rows; a long one takes a full sort.
+    """
+    if limit > SHORT_LIST:
+        ranked, _ = rank_all(rows, order, rank)
+        return ranked.where(f"{rank} <= {limit}").withColumn(rank, F.col(rank).cast("int"))
     best = rows.orderBy(*order).limit(limit)
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 

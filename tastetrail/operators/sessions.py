@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tastetrail.functions.columns import named
+from tastetrail.storage.scratch import materialize
 
 GAP_MINUTES = 30
 
@@ -22,7 +23,7 @@ def search_sessions(log: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
     """
     since_epoch = "timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', searched_at)"
     slot = named(slot=f"{since_epoch} DIV {gap_minutes}")
-    events = session_events(log).distinct().select("*", *slot)
+    events = materialize(session_events(log).distinct().select("*", *slot))
     in_order = "OVER (PARTITION BY user_id ORDER BY slot)"
     continues = f"opens <= lag(closes) {in_order} + INTERVAL {gap_minutes} MINUTES"
     slots = (

@@ -19,19 +19,23 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise ConfigError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tastetrail-")
+        folder = _new_folder(spark, tempfile.gettempdir())
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new shared folder that lasts until the application ends."""
-    folder = Location(spark, _shared_folder(spark)) / f"tastetrail-{uuid.uuid4().hex}"
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = Location(spark, parent) / f"tastetrail-{uuid.uuid4().hex}"
     folder.create_temporary()
     return folder.path
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new shared folder that lasts until the application ends."""
+    return _new_folder(spark, _shared_folder(spark))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for results that several later steps read."""
     _shared_folder(rows.sparkSession)

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, to expose any dependence on the time zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    session = build_session("tests", "local[4]", options, log_level="OFF")
+    # Four cores, and a second attempt for a failed task as on a cluster.
+    session = build_session("tests", "local[4,2]", options, log_level="OFF")
     yield session
     session.stop()
 

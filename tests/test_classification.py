@@ -1,9 +1,11 @@
 """Calling the genre model: batching, limits, failures and restarts."""
 
 import json
+import os
 import time
 
 import pytest
+from pyspark import TaskContext
 
 from tastetrail.classification.call_log import CallCounts, CallLog
 from tastetrail.classification.models import Model
@@ -93,6 +95,19 @@ def test_a_stop_loses_only_the_uncommitted_instalment(spark, tmp_path, monkeypat
     assert restarted.read().count() == restarted.next_batch_id() == 5
 
 
+def test_a_lost_task_leaves_each_call_stored_once(spark, tmp_path):
+    def die_on_the_first_attempt(request):
+        attempt = TaskContext.get().attemptNumber()
+        if request.keywords == ["c"] and attempt == 0:
+            os._exit(1)
+        return str(attempt)
+
+    call_log = CallLog(spark, str(tmp_path))
+    model = Model(die_on_the_first_attempt, max_concurrent_calls=1)
+    assert call_log.classify(keyword_table(spark, "abcd"), ["keyword"], model, 1) == CallCounts(4)
+    assert rows(call_log.read()) == bag(*((n, [k], "1", None) for n, k in enumerate("abcd")))
+
+
 def test_simultaneous_calls_stay_within_the_limit(spark, tmp_path):
     def slow_answer(request):
         start = time.time()

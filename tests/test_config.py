@@ -58,6 +58,9 @@ def test_mistakes_are_named(section, settings, complaint):
         parse_config({section: settings})
 
 
-def test_a_missing_file_is_a_configuration_error(tmp_path):
+def test_a_missing_or_unreadable_file_is_a_configuration_error(tmp_path):
     with pytest.raises(ConfigError, match="no configuration file"):
-        load_config(str(tmp_path / "absent.toml"))
+        load_config(str(tmp_path / "config.toml"))
+    write_text(tmp_path / "config.toml", "[search")
+    with pytest.raises(ConfigError, match="cannot be read"):
+        load_config(str(tmp_path / "config.toml"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastetrail.operators import search
 from tastetrail.operators.joins import lookup, stream_lookup
-from tastetrail.operators.ranking import rank_all
+from tastetrail.operators.ranking import SHORT_LIST, rank_all, top_rows
 from tastetrail.queries.listing import all_queries
 from tastetrail.session import settings
 from tests.support import bag, rows, table
@@ -111,3 +111,10 @@ def test_global_ranks_run_on_across_partitions(spark, skewed):
     in_order = sorted(sorted(rows(skewed)), key=lambda row: row[1], reverse=True)
     assert size == 30_000
     assert rows(ranked) == bag(*((*row, n) for n, row in enumerate(in_order, start=1)))
+
+
+@pytest.mark.parametrize("limit", [3, SHORT_LIST + 1])
+def test_top_lists_of_any_length_are_numbered_alike(spark, limit):
+    best = top_rows(spark.range(1, 2 * SHORT_LIST), ["id"], limit, "place")
+    assert best.dtypes == [("id", "bigint"), ("place", "int")]
+    assert rows(best.selectExpr("count(*)", "every(id = place)")) == bag((limit, True))

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from tastetrail.config import SampleConfig
-from tastetrail.errors import InputError
+from tastetrail.errors import ConfigError, InputError
 from tastetrail.operators.sampling import pseudonymize
 from tastetrail.plans.sharing import run_sample_job
 from tests.support import bag, rows, table, write_parquet, write_text
@@ -37,6 +37,11 @@ def test_a_sample_holds_whole_users_and_no_raw_id(spark, tmp_path):
     assert len(rows_per_user(replace(config, users=1000))) == 40
 
 
+def test_a_sample_may_not_lie_inside_its_input(spark, tmp_path):
+    with pytest.raises(ConfigError, match="read as input"):
+        run_sample_job(spark, SampleConfig(str(tmp_path), str(tmp_path / "sample")))
+
+
 def test_input_without_user_ids_is_refused(spark, tmp_path):
     write_text(tmp_path / "in" / "b.csv", "keyword\na\n")
     with pytest.raises(InputError, match="user_id"):
