@@ -20,8 +20,10 @@ from tastetrail.plans.search import run_search_job
 from tastetrail.plans.sharing import run_sample_job
 from tastetrail.queries.listing import all_queries
 from tastetrail.session import build_session, settings
+from tastetrail.sources.day_files import watch_day_files
 from tastetrail.sources.search_files import read_months
 from tastetrail.storage.parquet import read_checked
+from tastetrail.streaming.viewing import DayFileIngest
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Config, Arguments], DataFrame]
@@ -60,6 +62,14 @@ def _content(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
     return run_content_job(spark, config.content_interactions).fact
 
 
+def _watch(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
+    """store the records of day files that are not stored yet, once or continuously"""
+    job = DayFileIngest(spark, args.folder)
+    lines = watch_day_files(spark, config.content_interactions.base_path, args.files_per_batch)
+    job.start(lines, args.interval).awaitTermination()
+    return job.result().orderBy("log_date", ascending=False)
+
+
 def _search(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
     """build the search fact from two months of folders"""
     run = run_search_job(spark, config.search, configured_model(spark, config.model))
@@ -124,6 +134,10 @@ def _parser() -> argparse.ArgumentParser:
     add("sql", _sql, *REFRESH_SECTIONS).add_argument("statement")
     classify = add("classify", _classify, "search", "model")
     classify.add_argument("folder", help="where the calls and the mapping are kept")
+    watch = add("watch", _watch, "content_interactions")
+    watch.add_argument("folder", help="where the records, the quarantine and the progress are kept")
+    watch.add_argument("--interval", help="keep running and look this often, e.g. '5 minutes'")
+    watch.add_argument("--files-per-batch", type=int, default=1000)
     query = add("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data_dir")

@@ -38,7 +38,7 @@ def taste_segments(
     mean_mix = F.expr(f"array({', '.join(f'avg(mix[{n}])' for n in range(size))}) AS mean")
 
     def summarise(centres: np.ndarray, earlier: np.ndarray) -> list:
-        placed = mixes.withColumns({"segment": _nearest(centres), "earlier": _nearest(earlier)})
+        placed = _assign(_assign(mixes, centres, "segment"), earlier, "earlier")
         tallies = named(contracts="count(*)", stayed="count_if(segment = earlier)")
         return placed.groupBy("segment").agg(mean_mix, *tallies).collect()
 
@@ -53,7 +53,7 @@ def taste_segments(
             break
         centres = means.copy()
 
-    members = mixes.withColumn("segment", _nearest(centres))
+    members = _assign(mixes, centres, "segment")
     distance = F.sqrt(F.get(_squared_distances(means), "segment")).alias("distance")
     segments = members.groupBy("segment").agg(*named(contracts="count(*)"), mean_mix)
     shares = named(**{category.column: f"mean[{n}]" for n, category in enumerate(categories)})
@@ -84,6 +84,7 @@ def _squared_distances(centres: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(map(to, centres))})")
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _assign(mixes: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
+    """Add the number of the nearest centre, the lowest on ties."""
+    nearest = F.expr(f"int(array_position({name}, array_min({name}))) - 1")
+    return mixes.withColumn(name, _squared_distances(centres)).withColumn(name, nearest)

@@ -6,9 +6,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tastetrail.errors import ConfigError, InputError, require_columns
+from tastetrail.session import settings
 from tastetrail.storage.location import Location
 
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+# Creating a file takes time however little it holds, so one task should not get all small ones.
+_SPREAD_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
 
 def read_if_present(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame | None:
@@ -52,11 +55,7 @@ def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> Data
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
-    (
-        rows.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    with settings(rows.sparkSession, _SPREAD_SMALL_PARTITIONS):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

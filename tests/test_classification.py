@@ -8,7 +8,9 @@ import pytest
 from pyspark import TaskContext
 
 from tastetrail.classification.call_log import CallCounts, CallLog
-from tastetrail.classification.models import Model
+from tastetrail.classification.calls import assign_batches, build_requests
+from tastetrail.classification.models import Model, label_model
+from tastetrail.classification.prompt import INSTRUCTION
 from tastetrail.domain import GENRES
 from tastetrail.errors import ConfigError
 from tastetrail.plans.mapping import classify_vocabulary
@@ -37,6 +39,19 @@ def test_each_prompt_holds_its_keywords_as_the_only_json_array(spark, data_dir,
         assert all(genre in instruction for genre in GENRES)
 
 
+def test_odd_keywords_survive_prompt_and_answer(spark, tmp_path):
+    keywords = sorted(["", " ", 'say "hi"', "a\\", "[x,]", "{y,}", "two\nlines", "ữ", "🎬", "null"])
+    ranked = table(spark, "keyword_rank int, keyword string", enumerate(keywords, start=1))
+    requests = build_requests(assign_batches(ranked, batch_size=4)).orderBy("batch_id").collect()
+    in_prompts = [json.loads(request.prompt.removeprefix(INSTRUCTION)) for request in requests]
+    assert in_prompts == [keywords[:4], keywords[4:8], keywords[8:]]
+
+    labels = table(spark, "keyword_labels", [(keyword, f"is {keyword}") for keyword in keywords])
+    call_log = CallLog(spark, str(tmp_path))
+    call_log.classify(ranked, ["keyword_rank"], label_model(labels), batch_size=4)
+    assert rows(call_log.mapping()) == rows(labels)
+
+
 def test_the_label_model_answers_with_the_labels(spark, data_dir, expected_batches):
     labels = dict(rows(duck(data_dir, "FROM keyword_labels WHERE genre <> ''")).keys())
     calls = classify_keywords(spark, data_dir).collect()

@@ -11,6 +11,8 @@ from tastetrail.graphs.audiences import similar_titles
 from tastetrail.graphs.components import device_groups
 from tastetrail.graphs.pagerank import pagerank
 from tastetrail.graphs.spreading import spread_genres
+from tastetrail.operators.search import by_month, monthly_tops, user_keyword_counts
+from tastetrail.operators.trends import keyword_flows
 from tastetrail.queries import graphs as queries
 from tastetrail.queries.expected import expected_sql
 from tastetrail.session import settings
@@ -117,6 +119,14 @@ def test_flow_rank_on_the_sample_archive(spark, data_dir):
     assert_is_pagerank(queries.keyword_flow_rank(spark, data_dir), weights)
 
 
+def test_flows_link_only_different_keywords_of_consecutive_months(spark):
+    months = ["202111", "202112", "202201", "202202", "202203", "202205", "202213"]
+    tops = ["a", "", "b", "b", None, "c", "d"]
+    log = [search(user, *top) for user in ("", "u", None) for top in zip(tops, months, strict=True)]
+    counts = user_keyword_counts(by_month(table(spark, "search_log", log)))
+    assert rows(keyword_flows(monthly_tops(counts))) == bag(("a", "", 2), ("", "b", 2))
+
+
 def test_pagerank_with_a_sharded_hub_a_long_ring_and_dead_ends(spark):
     weights = {(f"r{n}", f"r{(n + 1) % 23}"): 1 for n in range(23)}
     weights |= {("hub", f"leaf{n}"): n + 1 for n in range(30)} | {("hub", "r0"): 900}

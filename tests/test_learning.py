@@ -12,9 +12,10 @@ from tastetrail.learning import forecasts, keyword_genres
 from tastetrail.learning.common import held_out
 from tastetrail.learning.recommendations import recommend_titles
 from tastetrail.learning.segments import taste_segments
+from tastetrail.operators.search import by_month
 from tastetrail.queries import inputs, learning
 from tastetrail.queries.expected import expected_sql
-from tests.support import bag, duck, rows, search, table, view
+from tests.support import april, bag, duck, rows, search, table, view
 
 TITLES = f"({expected_sql('titles')})"
 
@@ -101,6 +102,32 @@ def test_inactivity_risk_is_informative_and_blind_to_the_future(spark, data_dir)
     assert rows(blind.select("contract", "risk")) == rows(result.select("contract", "risk"))
 
 
+def test_contracts_that_fell_silent_are_riskier_than_regular_ones(spark):
+    records = [view(f"regular{n}", day) for n in range(1, 5) for day in range(1, 41, n)]
+    records += [view(f"gone{n}", day) for n in range(1, 15) for day in range(1, n + 1)]
+    records += [view("", 2, None, None), view("", 2, None, None), view(None, 30), view("new", 35)]
+    scored = forecasts.inactivity_risk(table(spark, "content_log", records), april(30)).collect()
+    assert len(scored) == 4 + 14 + 1
+    for contract, _, went_inactive, risk in scored:
+        assert went_inactive == (risk > 0.5) == (not contract.startswith("regular"))
+
+
+def test_next_genre_learns_a_habit_and_applies_it_to_held_out_users(spark):
+    moves = {"Action": "Horror", "Horror": "Horror", "K-DRAMA": "Action"}
+    log = [
+        search(f"{before}{n}", keyword, folder)
+        for before, after in moves.items()
+        for n in range(30)
+        for keyword, folder in ((before, "202206"), (after, "202207"), (None, "202206"))
+    ]
+    log += [search("", "Action"), search(None, "Action"), search("x", "Action", "unsorted")]
+    labels = table(spark, "keyword_labels", [(genre, genre) for genre in GENRES])
+    result = forecasts.next_genre(by_month(table(spark, "search_log", log)), labels).collect()
+    assert len(result) == 91 and any(user.held_out for user in result)
+    for user in result:
+        assert GENRES[np.argmax(user[-4:])] == moves[user.main_before]
+
+
 def test_next_genre_beats_the_overall_shares_and_ignores_what_it_must(spark, data_dir):
     result = learning.learned_next_genre(spark, data_dir).toPandas().set_index("user_id")
     chances = result.filter(regex="^p_")
@@ -147,6 +174,14 @@ def test_suggestions_are_new_to_the_user_and_beat_popularity(spark, data_root):
     assert hits > baseline_hits
 
 
+def test_a_sequel_outranks_a_more_popular_title_for_those_who_know_the_first_part(spark):
+    history = [search(f"fan{n}", title) for n in range(20) for title in ("part 1", "part 2")]
+    history += [search(f"other{n}", "hit") for n in range(25)] + [search("", "part 1")] * 2
+    labels = table(spark, "keyword_labels", [(t, "Action") for t in ("part 1", "part 2", "hit")])
+    result = recommend_titles(table(spark, "search_log", history), labels).where("user_id = ''")
+    assert rows(result.select("suggestion_rank", "keyword")) == bag((1, "part 2"), (2, "hit"))
+
+
 def test_users_get_whatever_is_left_when_few_titles_are_unseen(spark):
     labels = [(f"t{n}", GENRES[n % 2]) for n in range(30)] + [("channel", None)]
     history = [search("kiosk", f"t{n}") for n in range(29)] + [search(None, "t29")]

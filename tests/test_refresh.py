@@ -119,6 +119,7 @@ def test_the_stages_run_one_by_one_from_the_command_line(config_file, tmp_path,
     assert "Action → Horror" in output_of("warehouse")
     assert "Action → Horror" in output_of("refresh")
     assert "|42 " in output_of("sql", 'SELECT 41 + "Phim Truyện" FROM analytics_content_behavior')
+    assert "2022-04-01" in output_of("watch", str(tmp_path / "records"))
     assert "anon_user_id" in output_of("sample")
     assert "Horror" in output_of("classify", str(tmp_path / "vocabulary"))
 
