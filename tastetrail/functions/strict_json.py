@@ -21,8 +21,9 @@ def strict_json(text: str, data_type: str) -> str:
     parsed = f"from_json({framed}, 'frame map<string, {data_type}>, error string', {_OPTIONS})"
     intact = f"p.error IS NULL AND map_keys(p.frame) = array('{_BEGIN}', '{_END}')"
     # A failing parse costs far more than a good one, so text that is plainly cut is not tried.
-    outline = "[%]" if data_type.startswith("array") else "{%}"
+    opener, closer = "[]" if data_type.startswith("array") else "{}"
     return rf"""(
-        CASE WHEN trim(BOTH ' \t\r\n' FROM {text}) LIKE '{outline}'
+        CASE WHEN startswith({text}, '{opener}') AND endswith({text}, '{closer}')
+            OR {text} RLIKE r'(?s)^\s*+\{opener}.*\{closer}\s*+$'
         THEN get(filter(array({parsed}), p -> {intact}), 0).frame['{_BEGIN}'] END
     )"""

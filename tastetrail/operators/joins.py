@@ -3,41 +3,62 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastetrail.functions.columns import quoted
 from tastetrail.storage.scratch import materialize_measured
 
+Keys = str | list[str]
+
 BROADCAST_BYTES = 32 * 1024 * 1024
+SALTS = 32
+HOT_SHARE = 0.01
 _ROW_OVERHEAD_BYTES = 32
+_SKEW_SPLITTING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
-def lookup(
-    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
+def lookup(rows: DataFrame, summary: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join rows to a summary that was aggregated by the join key.
 
     Adaptive execution broadcasts the summary if it measures small, and otherwise splits a hot
     key's rows over several tasks. It can split only when both sides come straight out of a
     shuffle, which a summary that is already partitioned by the key does not; rebalancing the
-    summary makes it so.
+    summary makes it so. In a session that cannot split, an extra pass finds the hot keys, and
+    those are salted.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    conf = rows.sparkSession.conf
+    if all(conf.get(setting).lower() == "true" for setting in _SKEW_SPLITTING):
+        return rows.join(summary.hint("rebalance"), on, how)
+    return _salted_join(rows, summary, on, how, _has_hot_key(rows, on))
 
 
 def stream_lookup(
-    stream: DataFrame,
-    table: DataFrame,
-    on: str,
-    max_broadcast_bytes: int = BROADCAST_BYTES,
-    salts: int = 32,
+    stream: DataFrame, table: DataFrame, on: Keys, max_broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Left-join a stream to a snapshot of a table that has one row per key.
 
     Stateful streams run without adaptive execution, so the table is measured here: a small one
-    is broadcast, and a large one is joined with a salt that spreads each key over many tasks.
+    is broadcast and a large one salted.
     """
     size = F.expr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}) AS bytes")
     snapshot, measured = materialize_measured(table, size)
     if (measured["bytes"] or 0) <= max_broadcast_bytes:
         return stream.join(F.broadcast(snapshot), on, "left")
-    salted = stream.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(salts)))
-    copies = snapshot.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts - 1}L))"))
-    return salted.join(copies, [on, "_salt"], "left").drop("_salt")
+    return _salted_join(stream, snapshot, on, "left", is_hot="true")
+
+
+def _key_list(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else on
+
+
+def _has_hot_key(rows: DataFrame, on: Keys) -> str:
+    """SQL that is true for every key with ``HOT_SHARE`` of the rows, and for few others."""
+    key_hash = f"xxhash64({', '.join(f'string({quoted(key)})' for key in _key_list(on))})"
+    (frequent,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()
+    return f"{key_hash} IN ({', '.join(map(str, frequent)) or 'NULL'})"
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: Keys, how: str, is_hot: str) -> DataFrame:
+    """An inner, left, semi or anti join that spreads a hot key's rows over copies of its match."""
+    salts = f"if({is_hot}, {SALTS}L, 1L)"
+    salted = rows.selectExpr("*", f"pmod(xxhash64(*), {salts}) AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
+    return salted.join(copies, [*_key_list(on), "_salt"], how).drop("_salt")

@@ -7,10 +7,10 @@ from tastetrail.errors import require_columns
 from tastetrail.functions.columns import named
 from tastetrail.functions.strict_json import strict_json
 
-# The duration is read as a variant, which keeps 12, "12" and 12.0 apart.
-_FIELDS = "Contract: string, Mac: string, AppName: string, TotalDuration: variant"
-FLAT_LINE = f"struct<{_FIELDS}>"
-WRAPPED_LINE = f"struct<{_FIELDS}, _source: {FLAT_LINE}>"
+_TEXTS = "Contract: string, Mac: string, AppName: string"
+_TYPED = f"{_TEXTS}, TotalDuration: bigint"
+# A variant takes any JSON value, and still tells 12 from "12" and 12.0.
+_UNTYPED = f"{_TEXTS}, TotalDuration: variant"
 
 ZONE_PARTITIONS = ("zone", "log_date", "file_name")
 
@@ -20,25 +20,23 @@ _FILE_DATE = r"""
         AS date
     ) END
 """
-# The second parse runs only for the few lines that fail the first, as a line does whose `_source`
-# is not an object.
-_LINE = f"""
-    coalesce(
-        {strict_json("raw_line", WRAPPED_LINE)},
-        transform(
-            array({strict_json("raw_line", FLAT_LINE)}),
-            flat -> if(flat IS NULL, NULL, struct(
-                flat.Contract AS Contract, flat.Mac AS Mac, flat.AppName AS AppName,
-                flat.TotalDuration AS TotalDuration, NULL AS _source
-            ))
-        )[0]
-    )
+_REGULAR_LINE = strict_json("raw_line", f"struct<{_TYPED}, _source: struct<{_TYPED}>>")
+# Only the few lines that do not fit the regular schema are parsed again: with any duration, and
+# failing that with any `_source`, which the cast turns into null unless it is an object.
+_ANY_DURATION = f"struct<{_UNTYPED}, _source: struct<{_UNTYPED}>>"
+_ANY_SOURCE = f"struct<{_UNTYPED}, _source: variant>"
+_IRREGULAR_LINE = f"""
+    CASE WHEN regular IS NULL THEN coalesce(
+        {strict_json("raw_line", _ANY_DURATION)},
+        try_cast({strict_json("raw_line", _ANY_SOURCE)} AS {_ANY_DURATION})
+    ) END
 """
 _STATUS = r"""
     CASE
         WHEN log_date IS NULL THEN 'stray_file'
-        WHEN line IS NULL THEN if(btrim(raw_line, ' \t') = '', 'blank', 'malformed')
-        WHEN schema_of_variant(duration) NOT IN ('BIGINT', 'VOID') THEN 'bad_duration'
+        WHEN regular IS NOT NULL THEN 'ok'
+        WHEN irregular IS NULL THEN if(btrim(raw_line, ' \t') = '', 'blank', 'malformed')
+        WHEN schema_of_variant(odd_duration) NOT IN ('BIGINT', 'VOID') THEN 'bad_duration'
         ELSE 'ok'
     END
 """
@@ -53,30 +51,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     a plain 64-bit integer).
     """
     kept = require_columns(lines, ["file_name", "raw_line"], "the viewing lines").columns
-    # Filters cannot move below a generator, so they never cause the line to be parsed again.
-    parsed = lines.selectExpr(
-        "*", f"inline(array(struct({_LINE} AS line, {_FILE_DATE} AS log_date)))"
-    )
 
-    def field(name: str) -> str:
-        return f"if(line._source IS NULL, line.{name}, line._source.{name})"
+    def field(line: str, name: str) -> str:
+        return f"if({line}._source IS NULL, {line}.{name}, {line}._source.{name})"
 
-    def if_ok(value: str) -> str:
-        return f"if(status = 'ok', {value}, NULL)"
+    def value(name: str, data_type: str = "string") -> str:
+        irregular = f"CAST({field('irregular', name)} AS {data_type})"
+        return f"CASE WHEN status = 'ok' THEN coalesce({field('regular', name)}, {irregular}) END"
 
+    # Filters cannot move below a generator, so they never cause a line to be parsed again.
     return (
-        parsed.select("*", *named(duration=field("TotalDuration")))
+        lines.select("*", *named(regular=f"explode(array({_REGULAR_LINE}))"))
+        .select("*", *named(irregular=f"explode(array({_IRREGULAR_LINE}))"))
+        .select("*", *named(log_date=_FILE_DATE, odd_duration=field("irregular", "TotalDuration")))
         .select("*", *named(status=_STATUS))
         .select(
             *kept,
             "log_date",
             "status",
             *named(
-                wrapped="line._source IS NOT NULL",
-                contract=if_ok(field("Contract")),
-                mac=if_ok(field("Mac")),
-                app_name=if_ok(field("AppName")),
-                total_duration=if_ok("try_cast(duration AS bigint)"),
+                wrapped="regular._source IS NOT NULL OR irregular._source IS NOT NULL",
+                contract=value("Contract"),
+                mac=value("Mac"),
+                app_name=value("AppName"),
+                total_duration=value("TotalDuration", "bigint"),
             ),
         )
     )

@@ -58,7 +58,8 @@ def test_searches_are_scanned_once_although_pairs_are_used_again(spark, data_dir
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize(("name", "parses"), [("day_file_audit", 2), ("keyword_mapping", 5)])
+# A line has three schemas to try and a model answer five; none may appear in a plan twice.
+@pytest.mark.parametrize(("name", "parses"), [("day_file_audit", 3), ("keyword_mapping", 5)])
 def test_json_stays_in_the_jvm_and_filters_do_not_repeat_the_parsing(
     spark, data_dir, final_plan, name, parses
 ):
@@ -85,6 +86,16 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, sk
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_is_salted_without_adaptive_execution(spark, skewed, how):
+    summary = skewed.groupBy("keyword").count().where("keyword >= '3'")
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(skewed, summary, "keyword", how)
+        per_task = rows(joined.select(F.spark_partition_id())).values()
+        assert max(per_task) < sum(per_task) / 4
+        assert rows(joined) == rows(skewed.join(summary, "keyword", how))
+
+
 def test_a_hot_keyword_is_split_when_the_mapping_is_too_large(spark, skewed, final_plan):
     pairs = skewed.selectExpr("user_id", "keyword most_search_before", "keyword most_search_after")
     mapping = spark.range(5000).selectExpr("string(id) AS keyword", "'Action' AS genre")
