@@ -1 +1,4 @@
-"""Column expressions shared by the batch, streaming and warehouse jobs."""
+"""Expressions shared by the batch, streaming and warehouse jobs.
+
+They are columns, or SQL text where views or larger expressions need to embed them.
+"""

@@ -46,11 +46,11 @@ def similar_titles(
     """
     audiences = links.groupBy("title").agg(*named(audience="count(*)"))
     busy_users = links.groupBy("user_id").count().where(f"count > {few_titles}")
-    entries = lookup(links, audiences, "title").select(
-        "user_id", *named(entry="struct(title, audience)")
+    entries = lookup(lookup(links, audiences, "title"), busy_users, "user_id", "left").select(
+        "user_id", *named(entry="struct(title, audience)", busy="count IS NOT NULL")
     )
-    cells = _cells(lookup(entries, busy_users, "user_id", "anti"))
-    blocks = _blocks(lookup(entries, busy_users, "user_id", "semi"), tile_side)
+    cells = _cells(entries.where("NOT busy"))
+    blocks = _blocks(entries.where("busy"), tile_side)
 
     def best_in_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = _Tile(tile_side)

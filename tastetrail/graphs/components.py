@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastetrail.functions.columns import named
 from tastetrail.operators.joins import lookup
 from tastetrail.operators.viewing import contract_records
-from tastetrail.storage.scratch import materialize_table
+from tastetrail.storage.scratch import materialize, materialize_table
 
 
 def device_groups(log: DataFrame) -> DataFrame:
@@ -40,8 +40,10 @@ def device_groups(log: DataFrame) -> DataFrame:
         .agg(*named(devices="sum(devices)"))
     )
     components = connected_components(borrowed).toDF("contract", "component")
-    members = owned.join(components, "contract", "left").withColumn(
-        "component", F.coalesce("component", "contract")
+    members = materialize(
+        owned.join(components, "contract", "left").withColumn(
+            "component", F.coalesce("component", "contract")
+        )
     )
     groups = members.groupBy("component").agg(
         *named(group_id="min(contract)", group_contracts="count(*)", group_devices="sum(devices)")

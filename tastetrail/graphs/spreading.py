@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastetrail.functions.columns import named
 from tastetrail.functions.search import GENRE_LIST, genre_counts, main_genre
 from tastetrail.operators.joins import lookup
-from tastetrail.storage.scratch import materialize, materialize_measured
+from tastetrail.storage.scratch import materialize, materialize_table
 
 
 def spread_genres(log: DataFrame, labels: DataFrame) -> DataFrame:
@@ -32,13 +32,11 @@ def spread_genres(log: DataFrame, labels: DataFrame) -> DataFrame:
     found = [links.selectExpr("keyword", "genre", "if(genre IS NULL, NULL, 0) AS round_no")]
     for step in count(1):
         open_links = links.where("genre IS NULL").drop("genre")
-        ballots, tally = materialize_measured(
-            lookup(open_links, _vote(links, "user_id"), "user_id", "left"),
-            *named(votes="count(genre)", unreached="count_if(genre IS NULL)"),
-        )
+        ballots = materialize_table(lookup(open_links, _vote(links, "user_id"), "user_id", "left"))
+        votes, unreached = ballots.selectExpr("count(genre)", "count_if(genre IS NULL)").first()
         reached = _vote(ballots, "keyword")
         found.append(reached.withColumn("round_no", F.lit(step)))
-        if not (tally["votes"] and tally["unreached"]):
+        if not (votes and unreached):
             break
         links = lookup(ballots.where("genre IS NULL").drop("genre"), reached, "keyword", "left")
     return (

@@ -35,7 +35,7 @@ def recommend_titles(history: DataFrame, labels: DataFrame, per_user: int = 10)
     )
     catalogue = _catalogue(searched)
     links = materialize(
-        searched.join(catalogue.select("keyword", "title"), "keyword").drop("keyword")
+        lookup(searched, catalogue.select("keyword", "title"), "keyword").drop("keyword")
     )
     neighbours = (
         similar_titles(links.drop("genre"), _NEIGHBOURS, min_common=2)
@@ -59,7 +59,7 @@ def recommend_titles(history: DataFrame, labels: DataFrame, per_user: int = 10)
     best = top_per_group(
         unseen, ["user_id"], [F.desc("score"), "title"], per_user, "suggestion_rank"
     )
-    return best.join(catalogue, "title").select("user_id", "suggestion_rank", "keyword", "score")
+    return lookup(best, catalogue, "title").select("user_id", "suggestion_rank", "keyword", "score")
 
 
 def _catalogue(searched: DataFrame) -> DataFrame:
@@ -86,6 +86,6 @@ def _popular_by_taste(links: DataFrame, catalogue: DataFrame, per_user: int) ->
         "(seen + 0.5D) / genre_audience AS weight",
         f"explode(sequence(first, least(last, first + seen + {per_user} - 1))) AS title",
     )
-    return candidates.join(catalogue, "title").selectExpr(
+    return lookup(candidates, catalogue, "title").selectExpr(
         "user_id", "title", "weight * audience AS score"
     )

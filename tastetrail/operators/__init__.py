@@ -1 +1,4 @@
-"""DataFrame-to-DataFrame transformations. None of them reads input or writes output."""
+"""Transformations from DataFrames to DataFrames.
+
+They take no paths. Most are lazy; those that use a costly result twice checkpoint it when called.
+"""

@@ -15,34 +15,29 @@ _ROW_OVERHEAD_BYTES = 32
 _SKEW_SPLITTING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
-def lookup(rows: DataFrame, summary: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """Join rows to a summary that was aggregated by the join key.
-
-    Adaptive execution broadcasts the summary if it measures small, and otherwise splits a hot
-    key's rows over several tasks. It can split only when both sides come straight out of a
-    shuffle, which a summary that is already partitioned by the key does not; rebalancing the
-    summary makes it so. In a session that cannot split, an extra pass finds the hot keys, and
-    those are salted.
-    """
-    conf = rows.sparkSession.conf
-    if all(conf.get(setting).lower() == "true" for setting in _SKEW_SPLITTING):
-        return rows.join(summary.hint("rebalance"), on, how)
-    return _salted_join(rows, summary, on, how, _has_hot_key(rows, on))
-
-
-def stream_lookup(
-    stream: DataFrame, table: DataFrame, on: Keys, max_broadcast_bytes: int = BROADCAST_BYTES
+def lookup(
+    rows: DataFrame,
+    summary: DataFrame,
+    on: Keys,
+    how: str = "inner",
+    max_broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Left-join a stream to a snapshot of a table that has one row per key.
+    """Join rows, or a stream, to a computed table that has few rows per key.
 
-    Stateful streams run without adaptive execution, so the table is measured here: a small one
-    is broadcast and a large one salted.
+    Spark can only guess the size of a computed table, and may then broadcast the wrong side. So
+    the summary is stored and measured first, and broadcast only if it is small. Otherwise both
+    sides are shuffled and adaptive execution splits the hot keys. Where that cannot run, as in
+    streams, they are salted.
     """
-    size = F.expr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}) AS bytes")
-    snapshot, measured = materialize_measured(table, size)
+    size = F.expr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES}) AS bytes")
+    snapshot, measured = materialize_measured(summary, size)
     if (measured["bytes"] or 0) <= max_broadcast_bytes:
-        return stream.join(F.broadcast(snapshot), on, "left")
-    return _salted_join(stream, snapshot, on, "left", is_hot="true")
+        return rows.join(F.broadcast(snapshot), on, how)
+    if rows.isStreaming:
+        return _salted_join(rows, snapshot, on, how, is_hot="true")
+    if all(rows.sparkSession.conf.get(setting).lower() == "true" for setting in _SKEW_SPLITTING):
+        return rows.join(snapshot.hint("merge"), on, how)
+    return _salted_join(rows, snapshot, on, how, _has_hot_key(rows, on))
 
 
 def _key_list(on: Keys) -> list[str]:
@@ -61,4 +56,4 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Keys, how: str, is_hot:
     salts = f"if({is_hot}, {SALTS}L, 1L)"
     salted = rows.selectExpr("*", f"pmod(xxhash64(*), {salts}) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
-    return salted.join(copies, [*_key_list(on), "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*_key_list(on), "_salt"], how).drop("_salt")

@@ -52,7 +52,7 @@ def search_fact_by_title(
     A user who types one title in several ways then has it as their top keyword, and a spelling
     that was never labelled takes the genre of those that were.
     """
-    counts = two_month_counts(searches, months)
+    counts = materialize(two_month_counts(searches, months))
     spellings = counts.select("keyword").distinct().withColumn("folded", folded("keyword"))
     per_title = (
         lookup(counts, spellings, "keyword", "left")

@@ -236,10 +236,9 @@ def label_agreement(calls: DataFrame, labels: DataFrame) -> DataFrame:
             END
         """
 
+    answered = questions(calls).where("item_count > 0")
     return (
-        questions(calls)
-        .where("item_count > 0")
-        .join(labels.selectExpr("keyword", "genre AS label"), "keyword")
+        lookup(answered, labels.selectExpr("keyword", "genre AS label"), "keyword")
         .groupBy(*named(label_genre=graded("label"), model_genre=graded("genre")))
         .agg(*named(questions="count(*)", keyword_count="count(DISTINCT keyword)"))
         .withColumn("share", share("questions", "label_genre"))

@@ -16,7 +16,6 @@ from tastetrail.functions.search import (
     trend_type,
 )
 from tastetrail.operators import search
-from tastetrail.operators.joins import lookup
 from tastetrail.operators.ranking import top_per_group
 
 UNCLASSIFIED = "Unclassified"
@@ -212,14 +211,14 @@ def budget_coverage(
     Every keyword and every user is reduced to the smallest budget that covers it, so a single
     aggregate answers all budgets.
     """
-    ranked = search.budgeted_keywords(pairs, max(budgets)).join(
-        search.with_genre(mapping), "keyword", "left"
-    )
-    labelled = ranked.where("genre IS NOT NULL").select("keyword", "keyword_rank", "genre")
+    budgeted = search.budgeted_keywords(pairs, max(budgets)).drop("freq")
+    ranked = budgeted.join(search.with_genre(mapping), "keyword", "left")
+    # Behind a shuffle of its own, Spark can measure this side or else split popular keywords.
+    labelled = ranked.where("genre IS NOT NULL").hint("rebalance")
     users = pairs
     for side in ("before", "after"):
         keyword = f"most_search_{side}"
-        users = lookup(users, labelled.toDF(keyword, f"rank_{side}", side), keyword, "left")
+        users = users.join(labelled.toDF(keyword, f"rank_{side}", side), keyword, "left")
     needs = users.select(
         *named(
             is_user="true",

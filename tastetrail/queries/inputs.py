@@ -10,18 +10,22 @@ from tastetrail.storage.scratch import scratch_folder
 
 
 def content_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed viewing records."""
     return read_table(spark, data_dir, "content_log")
 
 
 def search_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All searches, whichever folder they came in."""
     return read_table(spark, data_dir, "search_log")
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-checked keyword genres."""
     return read_table(spark, data_dir, "keyword_labels")
 
 
 def model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded model calls with their raw responses."""
     return read_table(spark, data_dir, "model_responses")
 
 

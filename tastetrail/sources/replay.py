@@ -1,8 +1,8 @@
 """Replaying the archive: its tables laid out again as the deliveries that the jobs consume.
 
 Rows are written unchanged, into a new folder. Spark's own writers cannot choose file names, so the
-executors write through Arrow. A task's files are named after its partition, which means that a
-retried task overwrites its earlier attempt and adds nothing.
+executors write through Arrow, which reaches local, HDFS, S3 and GCS folders. A task's files are
+named after its partition, so a retried task overwrites its earlier attempt and adds nothing.
 """
 
 import posixpath

@@ -8,7 +8,7 @@ from tastetrail.classification.models import Model, require_model
 from tastetrail.domain import BATCH_SIZE
 from tastetrail.functions.columns import named
 from tastetrail.operators import search, sessions
-from tastetrail.operators.joins import lookup, stream_lookup
+from tastetrail.operators.joins import lookup
 from tastetrail.operators.ranking import top_per_group
 from tastetrail.operators.responses import CALL_FAILED, questions
 from tastetrail.operators.trends import UNCLASSIFIED, monthly_trends
@@ -66,7 +66,7 @@ class GenreDemandStream(UpsertJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         searches = stream.select("search_id", "keyword", "searched_at")
         return (
-            stream_lookup(searches, search.with_genre(self.mapping), "keyword")
+            lookup(searches, search.with_genre(self.mapping), "keyword", "left")
             .fillna(UNCLASSIFIED, ["genre"])
             .groupBy(self.window, "genre")
             .agg(*named(searches="count(*)"))

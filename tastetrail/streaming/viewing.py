@@ -32,7 +32,7 @@ class ContentFactStream(UpsertJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.profiles.add(batch, batch_id)
-        touched = self.profiles.written_at(batch_id).select("contract")
+        touched = self.profiles.written_at(batch_id).select("contract").distinct()
         their_days = self.profiles.read().join(touched, "contract", "semi")
         totals = contract_totals(their_days, categories=self.categories).withColumns(
             {"most_watched": most_watched(self.categories), "engagement_level": tier("activedays")}

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastetrail.operators import search
-from tastetrail.operators.joins import lookup, stream_lookup
+from tastetrail.operators.joins import lookup
 from tastetrail.operators.ranking import SHORT_LIST, rank_all, top_rows
 from tastetrail.queries.listing import all_queries
 from tastetrail.session import settings
+from tastetrail.sources.replay import replay_stream
 from tests.support import bag, rows, table
 
 QUERIES = all_queries()
@@ -81,16 +82,24 @@ def skewed(spark):
 
 
 def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, skewed, final_plan):
+    summary = skewed.groupBy("keyword").count()
     with settings(spark, AS_IF_HUGE):
-        plan = final_plan(lookup(skewed, skewed.groupBy("keyword").count(), "keyword"))
+        plan = final_plan(lookup(skewed, summary, "keyword", max_broadcast_bytes=1000))
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+def test_rows_that_only_look_small_are_not_broadcast(spark, final_plan):
+    exploded = spark.range(1).selectExpr("explode(sequence(1L, 5000L + id)) AS key")
+    summary = spark.range(100).toDF("key")
+    assert "BuildRight" in final_plan(lookup(exploded, summary, "key"))
+    assert "Broadcast" not in final_plan(lookup(exploded, summary, "key", max_broadcast_bytes=10))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_lookup_is_salted_without_adaptive_execution(spark, skewed, how):
     summary = skewed.groupBy("keyword").count().where("keyword >= '3'")
     with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false"}):
-        joined = lookup(skewed, summary, "keyword", how)
+        joined = lookup(skewed, summary, "keyword", how, max_broadcast_bytes=1000)
         per_task = rows(joined.select(F.spark_partition_id())).values()
         assert max(per_task) < sum(per_task) / 4
         assert rows(joined) == rows(skewed.join(summary, "keyword", how))
@@ -106,12 +115,16 @@ def test_a_hot_keyword_is_split_when_the_mapping_is_too_large(spark, skewed, fin
 
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "_salt")])
 def test_a_stream_lookup_broadcasts_only_what_it_measured_as_small(
-    spark, skewed, final_plan, limit, join
+    spark, skewed, tmp_path, capsys, limit, join
 ):
     labels = table(spark, "keyword_labels", [("hot", "Action"), ("1", "Horror")])
-    with settings(spark, AS_IF_HUGE):
-        joined = stream_lookup(skewed, labels, "keyword", max_broadcast_bytes=limit)
-        assert join in final_plan(joined)
+    stream = replay_stream(skewed, str(tmp_path / "in"), "user_id", batches=1)
+    writer = lookup(stream, labels, "keyword", "left", limit).writeStream.trigger(availableNow=True)
+    query = writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    query.explain()
+    assert join in capsys.readouterr().out
+    joined = spark.read.parquet(str(tmp_path / "out"))
     assert rows(joined) == rows(skewed.join(labels, "keyword", "left"))
 
 
