@@ -52,7 +52,7 @@ def device_groups(log: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for a table of two text columns; a component is named by any member.
+    """``(node, component)`` for a table of two like columns; a component is named by any member.
 
     Each pass shuffles the edges by node and collapses every bounded batch of them to one root per
     connected piece. A node that falls in several pieces links their roots, and those links are
@@ -78,12 +78,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _find_pieces(edges: DataFrame, seed: int) -> DataFrame:
+    node_type = edges.schema["node"].dataType.simpleString()
     both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
     return (
         both_ways.hint("rebalance", "node")
         .sortWithinPartitions("node")
         .selectExpr("*", f"xxhash64({seed}, node)", f"xxhash64({seed}, neighbour)")
-        .mapInArrow(_roots_per_batch, "node string, root string")
+        .mapInArrow(_roots_per_batch, f"node {node_type}, root {node_type}")
     )
 
 
@@ -97,11 +98,11 @@ def _roots_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         by_hash = np.argsort(hashes)
         nodes = ends.dictionary.take(by_hash)
         left, right = np.split(np.argsort(by_hash)[codes], 2)
-        roots = nodes.take(_lowest_connected(left, right, len(nodes)))
+        roots = nodes.take(lowest_connected(left, right, len(nodes)))
         yield pa.record_batch({"node": nodes, "root": roots})
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes ``0 .. size - 1``, the lowest node that the given edges connect each one to."""
     root = np.arange(size)
     while (root[left] != root[right]).any():

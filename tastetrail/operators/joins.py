@@ -1,6 +1,8 @@
 """Lookups that hold up when a single key has a large part of all rows."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.functions.columns import quoted
@@ -15,9 +17,24 @@ _ROW_OVERHEAD_BYTES = 32
 _SKEW_SPLITTING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
+@dataclass(frozen=True)
+class Summary:
+    """A computed table that has been stored, with its size and other aggregates of that pass."""
+
+    rows: DataFrame
+    size_bytes: int
+    measures: dict
+
+    @classmethod
+    def of(cls, rows: DataFrame, *measures: Column) -> "Summary":
+        size = F.expr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES}) AS bytes")
+        stored, measured = materialize_measured(rows, size, *measures)
+        return cls(stored, measured["bytes"] or 0, measured)
+
+
 def lookup(
     rows: DataFrame,
-    summary: DataFrame,
+    summary: DataFrame | Summary,
     on: Keys,
     how: str = "inner",
     max_broadcast_bytes: int = BROADCAST_BYTES,
@@ -29,9 +46,9 @@ def lookup(
     sides are shuffled and adaptive execution splits the hot keys. Where that cannot run, as in
     streams, they are salted.
     """
-    size = F.expr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES}) AS bytes")
-    snapshot, measured = materialize_measured(summary, size)
-    if (measured["bytes"] or 0) <= max_broadcast_bytes:
+    measured = summary if isinstance(summary, Summary) else Summary.of(summary)
+    snapshot = measured.rows
+    if measured.size_bytes <= max_broadcast_bytes:
         return rows.join(F.broadcast(snapshot), on, how)
     if rows.isStreaming:
         return _salted_join(rows, snapshot, on, how, is_hot="true")

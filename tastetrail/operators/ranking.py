@@ -1,6 +1,7 @@
 """Rankings that never send a large table through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tastetrail.storage.scratch import materialize
 Order = Sequence[Column | str]
 
 # The longest top list that is put in order by a single task.
-SHORT_LIST = 100_000
+SHORT_LIST = 2_000
 
 
 def top_rows(rows: DataFrame, order: Order, limit: int, rank: str) -> DataFrame:
@@ -44,13 +45,38 @@ def rank_all(rows: DataFrame, order: Order, rank: str) -> tuple[DataFrame, int]:
     A distributed sort leaves consecutive ranges in consecutive partitions. A row's rank is its
     place in its partition plus the sizes of the partitions before it.
     """
-    place = named(_part="spark_partition_id()", _place="monotonically_increasing_id()")
-    placed = materialize(rows.orderBy(*order).select("*", *place))
+    placed = _sorted_ranges(rows, order)
     # One row per partition is all that leaves the executors.
     parts = sorted(placed.groupBy("_part").agg(F.count("*"), F.min("_place")).collect())
     offsets, total = [0] * (parts[-1][0] + 1 if parts else 1), 0
     for part, size, first_place in parts:
         offsets[part] = total + 1 - first_place
         total += size
-    offset = f"array({', '.join(f'{offset}L' for offset in offsets)})[_part]"
-    return placed.withColumn(rank, F.expr(f"_place + {offset}")).drop("_part", "_place"), total
+    ranked = placed.withColumn(rank, F.col("_place") + _of_partition(offsets))
+    return ranked.drop("_part", "_place"), total
+
+
+def running_total(rows: DataFrame, order: Order, amount: str, total: str) -> DataFrame:
+    """Add up the integer column ``amount`` over all rows in a total order, each row included.
+
+    Every range of a distributed sort is summed by its own task, starting from the sum of the
+    ranges before it.
+    """
+    placed = _sorted_ranges(rows, order)
+    sums = dict(placed.groupBy("_part").agg(F.sum(amount)).collect())
+    ranges = max(sums, default=0) + 1
+    before = list(accumulate((sums.get(part) or 0 for part in range(ranges)), initial=0))
+    so_far = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    summed = placed.repartitionById(ranges, "_part").withColumn(
+        total, F.sum(amount).over(so_far) + _of_partition(before)
+    )
+    return summed.drop("_part", "_place")
+
+
+def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    place = named(_part="spark_partition_id()", _place="monotonically_increasing_id()")
+    return materialize(rows.orderBy(*order).select("*", *place))
+
+
+def _of_partition(values: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[_part]")

@@ -54,6 +54,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._handle)
+
     def contains(self, other: Location) -> bool:
         """Whether ``other`` is this location or lies below it."""
         return f"{other.qualified()}/".startswith(f"{self.qualified().rstrip('/')}/")

@@ -6,9 +6,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tastetrail.errors import ConfigError
+from tastetrail.session import settings
 from tastetrail.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once rows are stored, the shuffles that led to them only take up the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -54,5 +57,6 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which multiplies at every self-join of a loop.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastetrail.operators import search
 from tastetrail.operators.joins import lookup
-from tastetrail.operators.ranking import SHORT_LIST, rank_all, top_rows
+from tastetrail.operators.ranking import SHORT_LIST, rank_all, running_total, top_rows
 from tastetrail.queries.listing import all_queries
 from tastetrail.session import settings
 from tastetrail.sources.replay import replay_stream
@@ -142,3 +142,11 @@ def test_top_lists_of_any_length_are_numbered_alike(spark, limit):
     best = top_rows(spark.range(1, 2 * SHORT_LIST), ["id"], limit, "place")
     assert best.dtypes == [("id", "bigint"), ("place", "int")]
     assert rows(best.selectExpr("count(*)", "every(id = place)")) == bag((limit, True))
+
+
+def test_running_totals_continue_across_ranges(spark):
+    numbers = spark.range(1, 1001).repartition(5)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        summed = running_total(numbers, ["id"], "id", "total")
+    assert sorted(summed.collect()) == [(n, n * (n + 1) // 2) for n in range(1, 1001)]
+    assert running_total(numbers.limit(0), ["id"], "id", "total").count() == 0
