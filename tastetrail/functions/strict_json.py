@@ -16,6 +16,9 @@ def strict_json(text: str, data_type: str) -> str:
     array and keeps half-parsed values. Here the text becomes the first member of an object whose
     second member is a boundary marker, so the frame parses cleanly, with just these two members,
     only if the text is one complete value.
+
+    Valid JSON also gives null if it exceeds the parser's limits on numbers and nesting, so callers
+    pass what is rejected here on to :mod:`tastetrail.functions.json_text`.
     """
     framed = f"""concat('{{"frame":{{"{_BEGIN}":', {text}, ',"{_END}":null}}}}')"""
     parsed = f"from_json({framed}, 'frame map<string, {data_type}>, error string', {_OPTIONS})"

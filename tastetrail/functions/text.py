@@ -8,13 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ASCII_SPACE = re.compile(r"\s+", re.ASCII)
-# Every Unicode white-space character; none lies beyond the ideographic space.
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\u3000") + 1))))
-
-
-def trimmed(text: str) -> str:
-    """SQL for a text without white space of any kind at either end."""
-    return f"trim(BOTH '{_WHITE_SPACE}' FROM {text})"
 
 
 def fold_text(text: str) -> str:

@@ -1,16 +1,29 @@
 """From raw JSON viewing lines to typed records."""
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tastetrail.errors import require_columns
+from tastetrail.functions import json_text
 from tastetrail.functions.columns import named
 from tastetrail.functions.strict_json import strict_json
 
-_TEXTS = "Contract: string, Mac: string, AppName: string"
-_TYPED = f"{_TEXTS}, TotalDuration: bigint"
-# A variant takes any JSON value, and still tells 12 from "12" and 12.0.
-_UNTYPED = f"{_TEXTS}, TotalDuration: variant"
+_TEXT_MEMBERS = {"contract": "Contract", "mac": "Mac", "app_name": "AppName"}
+_MEMBERS = {**_TEXT_MEMBERS, "total_duration": "TotalDuration"}
+_TYPED = "Contract: string, Mac: string, AppName: string, TotalDuration: bigint"
+_INTEGER = re.compile("-?[0-9]{1,19}")
+_EXACT_LINE = pa.struct(
+    {
+        "status": pa.string(),
+        "wrapped": pa.bool_(),
+        **dict.fromkeys(_TEXT_MEMBERS, pa.string()),
+        "total_duration": pa.int64(),
+    }
+)
 
 ZONE_PARTITIONS = ("zone", "log_date", "file_name")
 
@@ -21,23 +34,11 @@ _FILE_DATE = r"""
     ) END
 """
 _REGULAR_LINE = strict_json("raw_line", f"struct<{_TYPED}, _source: struct<{_TYPED}>>")
-# Only the few lines that do not fit the regular schema are parsed again: with any duration, and
-# failing that with any `_source`, which the cast turns into null unless it is an object.
-_ANY_DURATION = f"struct<{_UNTYPED}, _source: struct<{_UNTYPED}>>"
-_ANY_SOURCE = f"struct<{_UNTYPED}, _source: variant>"
-_IRREGULAR_LINE = f"""
-    CASE WHEN regular IS NULL THEN coalesce(
-        {strict_json("raw_line", _ANY_DURATION)},
-        try_cast({strict_json("raw_line", _ANY_SOURCE)} AS {_ANY_DURATION})
-    ) END
-"""
-_STATUS = r"""
+_STATUS = """
     CASE
         WHEN log_date IS NULL THEN 'stray_file'
         WHEN regular IS NOT NULL THEN 'ok'
-        WHEN irregular IS NULL THEN if(btrim(raw_line, ' \t') = '', 'blank', 'malformed')
-        WHEN schema_of_variant(odd_duration) NOT IN ('BIGINT', 'VOID') THEN 'bad_duration'
-        ELSE 'ok'
+        ELSE coalesce(exact.status, 'malformed')
     END
 """
 
@@ -48,38 +49,66 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Fields come from the ``_source`` envelope if the line has one (``wrapped``), else from its top
     level, and are null unless the status is ``ok``. The other statuses are ``stray_file``,
     ``blank``, ``malformed`` (not exactly one JSON object) and ``bad_duration`` (neither null nor
-    a plain 64-bit integer).
+    a plain 64-bit integer). A regular line takes one parse, inside the JVM.
     """
     kept = require_columns(lines, ["file_name", "raw_line"], "the viewing lines").columns
 
-    def field(line: str, name: str) -> str:
-        return f"if({line}._source IS NULL, {line}.{name}, {line}._source.{name})"
-
-    def value(name: str, data_type: str = "string") -> str:
-        irregular = f"CAST({field('irregular', name)} AS {data_type})"
-        return f"CASE WHEN status = 'ok' THEN coalesce({field('regular', name)}, {irregular}) END"
-
+    regular = {
+        column: f"if(regular._source IS NULL, regular.{member}, regular._source.{member})"
+        for column, member in _MEMBERS.items()
+    }
+    # Spark rounds a fraction that it finds in a text field, and prints it with a dot or in quotes.
+    texts = f"concat_ws('', {', '.join(regular[column] for column in _TEXT_MEMBERS)})"
+    is_odd = f"""regular IS NULL OR contains({texts}, '.') OR contains({texts}, '"')"""
+    exact = F.arrow_udf(_parse_exactly, from_arrow_type(_EXACT_LINE))
+    values = {
+        column: f"if(log_date IS NULL, NULL, if(exact.status IS NULL, {sql}, exact.{column}))"
+        for column, sql in regular.items()
+    }
     # Filters cannot move below a generator, so they never cause a line to be parsed again.
     return (
         lines.select("*", *named(regular=f"explode(array({_REGULAR_LINE}))"))
-        .select("*", *named(irregular=f"explode(array({_IRREGULAR_LINE}))"))
-        .select("*", *named(log_date=_FILE_DATE, odd_duration=field("irregular", "TotalDuration")))
-        .select("*", *named(status=_STATUS))
+        .withColumn("exact", F.explode(F.array(exact(F.expr(f"if({is_odd}, raw_line, NULL)")))))
+        .select("*", *named(log_date=_FILE_DATE))
         .select(
             *kept,
             "log_date",
-            "status",
             *named(
-                wrapped="regular._source IS NOT NULL OR irregular._source IS NOT NULL",
-                contract=value("Contract"),
-                mac=value("Mac"),
-                app_name=value("AppName"),
-                total_duration=value("TotalDuration", "bigint"),
+                status=_STATUS,
+                wrapped="regular._source IS NOT NULL OR exact.wrapped IS TRUE",
+                **values,
             ),
         )
     )
 
 
+def _parse_exactly(odd_lines: pa.Array) -> pa.Array:
+    """Parse the few lines that the regular schema does not fit; all others arrive as null."""
+    parsed = [None if line is None else _exact_line(line) for line in odd_lines.to_pylist()]
+    return pa.array(parsed, _EXACT_LINE)
+
+
+def _exact_line(line: str) -> dict:
+    text = line.strip(" \t\r\n")
+    if not json_text.is_exactly(text, "{"):
+        return {"status": "malformed" if line.strip(" \t") else "blank"}
+    found = json_text.members(text)
+    if wrapped := found.get("_source", "").startswith("{"):
+        found = json_text.members(found["_source"])
+    record = {"status": "ok", "wrapped": wrapped}
+    for column, member in _MEMBERS.items():
+        if (source := found.get(member, "null")) == "null":
+            continue
+        if column in _TEXT_MEMBERS:
+            as_text = json_text.string if source.startswith('"') else json_text.compact
+            record[column] = as_text(source)
+        elif _INTEGER.fullmatch(source) and -(2**63) <= int(source) < 2**63:
+            record[column] = int(source)
+        else:
+            return {"status": "bad_duration", "wrapped": wrapped}
+    return record
+
+
 def with_zone(parsed: DataFrame) -> DataFrame:
     """Assign parsed lines to ``records`` or ``quarantine``; only the latter keeps the raw text."""
     zone = named(zone="if(status = 'ok', 'records', 'quarantine')")

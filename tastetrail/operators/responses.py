@@ -4,42 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.functions.columns import named, share
-from tastetrail.functions.json_arrays import first_array_elements
+from tastetrail.functions.json_arrays import first_array_elements, salvaged_items
 from tastetrail.functions.search import GENRE_LIST
 from tastetrail.functions.strict_json import strict_json
-from tastetrail.functions.text import trimmed
 from tastetrail.operators.joins import lookup
 
 CALL_FAILED = "(call_error IS NOT NULL OR response IS NULL)"
 
-# Variants tell an absent member from a null one, and a string from any other value.
-_ITEM = "struct<keyword: variant, genre: variant>"
-_BRACKETED_SPAN = r"""
-    if(
-        contains(text, ']'),
-        regexp_extract(text, '(?s)^[^\\[]*+(\\[.*\\])'),
-        regexp_extract(text, '(?s)^[^\\[]*+(\\[.*\\})') || ']'
-    )
-"""
-_WITHOUT_STRAY_COMMAS = r"regexp_replace(span, '(?U),(?=\\s*[}\\]])', '')"
-_STEP = f"""
-    CASE
-        WHEN {strict_json("text", "array<string>")} IS NOT NULL THEN 1
-        WHEN span <> text AND {strict_json("span", "array<string>")} IS NOT NULL THEN 2
-        WHEN tidied <> span AND {strict_json("tidied", "array<string>")} IS NOT NULL THEN 3
-        ELSE 4
-    END
-"""
-_OBJECT_ARRAY = strict_json("elt(step, text, span, tidied)", f"array<{_ITEM}>")
-_LINES = rf"""
-    transform(split(text, '\n'), raw -> regexp_replace({trimmed("raw")}, '(?<=[}}]),\\z', ''))
-"""
-_OBJECT_LINES = f"""
-    filter(
-        transform({_LINES}, line -> {strict_json("line", _ITEM)}),
-        item -> item.keyword IS NOT NULL AND item.genre IS NOT NULL
-    )
-"""
+# Variants tell a string from any other value.
+_CLEAN_ANSWER = strict_json("response", "array<struct<keyword: variant, genre: variant>>")
 _TEXT_MEMBERS = """
     transform(if(forall(objects, item -> item IS NOT NULL), objects, array()), item -> named_struct(
         'keyword', if(schema_of_variant(item.keyword) = 'STRING', string(item.keyword), NULL),
@@ -51,23 +24,19 @@ _TEXT_MEMBERS = """
 def with_items(calls: DataFrame) -> DataFrame:
     """Add the ``items`` that can be recovered from each response, and the ``step`` that did it.
 
-    The first of these readings that is a strict JSON array wins:
-
-    1. the whole text;
-    2. the span between the outermost brackets or, if the answer was cut short, up to its last
-       complete object;
-    3. that span without the commas that precede a closing brace or bracket;
-    4. the lines that each hold one object with a keyword and a genre.
-
-    An array with anything but objects in it gives no items.
+    A clean array of objects, which is step 1, takes one parse inside the JVM. All other responses
+    go to :func:`tastetrail.functions.json_arrays.salvaged_items`.
     """
+    salvaged = salvaged_items(F.expr("if(objects IS NULL, response, NULL)"))
+    outcome = named(
+        step="if(objects IS NULL, salvaged.step, 1)",
+        items=f"if(objects IS NULL, salvaged.items, {_TEXT_MEMBERS})",
+    )
+    # Filters cannot move below a generator, so they never cause a response to be parsed again.
     return (
-        calls.select("*", *named(text=trimmed("response")))
-        .select("*", *named(span=_BRACKETED_SPAN))
-        .select("*", *named(tidied=_WITHOUT_STRAY_COMMAS))
-        .select("*", *named(step=_STEP))
-        .select("*", *named(objects=f"if(step = 4, {_OBJECT_LINES}, {_OBJECT_ARRAY})"))
-        .select(*calls.columns, "step", *named(items=_TEXT_MEMBERS))
+        calls.select("*", *named(objects=f"explode(array({_CLEAN_ANSWER}))"))
+        .withColumn("salvaged", F.explode(F.array(salvaged)))
+        .select(*calls.columns, *outcome)
     )
 
 

@@ -34,7 +34,7 @@ def final_plan(capsys):
         capsys.readouterr()
         with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
             result.explain()
-        return capsys.readouterr().out.rpartition("\n+- == Initial Plan ==")[0]
+        return capsys.readouterr().out.rsplit("\n+- == Initial Plan ==", 1)[0]
 
     return run
 
@@ -59,14 +59,12 @@ def test_searches_are_scanned_once_although_pairs_are_used_again(spark, data_dir
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
-# A line has three schemas to try and a model answer five; none may appear in a plan twice.
-@pytest.mark.parametrize(("name", "parses"), [("day_file_audit", 3), ("keyword_mapping", 5)])
-def test_json_stays_in_the_jvm_and_filters_do_not_repeat_the_parsing(
-    spark, data_dir, final_plan, name, parses
-):
+@pytest.mark.parametrize("name", ["day_file_audit", "flatten_source", "keyword_mapping"])
+def test_json_is_parsed_once_and_only_its_rejects_reach_python(spark, data_dir, final_plan, name):
     plan = final_plan(QUERIES[name](spark, data_dir))
-    assert plan.count("from_json") == parses
-    assert not re.search("Python|Arrow", plan)
+    assert plan.count("from_json") == 1
+    (python,) = re.findall(r".*(?:Python|Arrow).*", plan)
+    assert re.search(r"\(if \(+isnull\((regular|objects)#.* else null\)", python)
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, final_plan):

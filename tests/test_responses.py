@@ -9,6 +9,8 @@ from tests.support import answer, bag, rows, table
 
 X = '{"keyword":"x","genre":"Action"}'
 Y = '{"keyword":"y","genre":"Horror"}'
+REPEATED = '{"keyword":"b","genre":{"x":1,"x":2}}'
+HUGE = f'{{"keyword":"h","long":{"9" * 1200},"deep":{"[" * 30_000}{"]" * 30_000}}}'
 
 # A text, the step that salvages it, the salvaged keywords, and the extracted elements.
 CASES = [
@@ -37,6 +39,9 @@ CASES = [
     ('[{"keyword":"a","keyword":"b"}]', 1, ["b"], ['{"keyword":"a","keyword":"b"}']),
     ("[{'keyword':'x','genre':'Action'}]", None, [], []),
     ('[{"keyword":"x","genre":NaN}]', None, [], []),
+    (f"[{X},{REPEATED}]", 1, ["x", "b"], [X, REPEATED]),
+    (f"so [{HUGE},{X}]", 2, ["h", "x"], [HUGE, X]),
+    (REPEATED, 4, ["b"], []),
     ("[" * 50_000, None, [], []),
     (" \n", None, [], []),
     (None, None, [], []),
