@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tastetrail.domain import SEARCH_MONTHS, MonthPair
 from tastetrail.errors import require_columns
-from tastetrail.functions.columns import named
+from tastetrail.functions.columns import named, quoted
 from tastetrail.functions.search import pseudonym
+from tastetrail.operators.joins import lookup
+from tastetrail.operators.ranking import top_rows
 from tastetrail.operators.search import period_pairs, search_fact
 
 SAMPLE_USERS = 200
@@ -28,21 +30,23 @@ def draw_users(
     """Draw ``size`` distinct ``(user_id, anon_user_id)``, or all of them if there are fewer."""
     require_columns(rows, ["user_id"], "the search log")
     users = rows.select("user_id").where("user_id IS NOT NULL").distinct()
-    return (
-        users.withColumn("anon_user_id", pseudonym("user_id", salt))
-        .withColumn("ticket", F.sha2(F.concat(F.lit(str(seed)), "anon_user_id"), 256))
-        .orderBy("ticket")
-        .limit(size)
-        .drop("ticket")
-    )
+    named_users = users.withColumn("anon_user_id", pseudonym("user_id", salt))
+    ticket = F.sha2(F.concat(F.lit(str(seed)), "anon_user_id"), 256)
+    drawn = top_rows(named_users.withColumn("ticket", ticket), ["ticket"], size, "place")
+    return drawn.select("user_id", "anon_user_id")
+
+
+def rows_of_users(rows: DataFrame, drawn: DataFrame, salt: str = "") -> DataFrame:
+    """Every row of the users in ``drawn``, pseudonymised."""
+    theirs = lookup(rows, drawn.select("user_id"), "user_id", "semi")
+    return pseudonymize(theirs.select(*map(quoted, rows.columns)), salt)
 
 
 def sample_whole_users(
     rows: DataFrame, size: int = SAMPLE_USERS, seed: int = SAMPLE_SEED, salt: str = ""
 ) -> DataFrame:
-    """Every row of the drawn users, pseudonymised."""
-    drawn = draw_users(rows, size, seed, salt)
-    return pseudonymize(rows.where(F.col("user_id").isin(drawn.select("user_id"))), salt)
+    """Every row of a draw of users, pseudonymised."""
+    return rows_of_users(rows, draw_users(rows, size, seed, salt), salt)
 
 
 def estimate_stability(

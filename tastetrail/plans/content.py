@@ -69,6 +69,7 @@ def ingest_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Store raw lines as typed records by day, and unusable ones in a quarantine beside them.
 
     A single write fills ``zone=records`` and ``zone=quarantine``. Files ingested earlier stay.
-    A file that is ingested again replaces its rows in each zone for which it still has any.
+    A file that is ingested again replaces all its rows in both zones.
     """
-    return overwrite_partitions(with_zone(parse_lines(lines)), folder, *ZONE_PARTITIONS)
+    zoned = with_zone(parse_lines(lines))
+    return overwrite_partitions(zoned, folder, ZONE_PARTITIONS, offered=lines.select("file_name"))

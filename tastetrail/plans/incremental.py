@@ -99,8 +99,9 @@ class ProfileStore:
 
 
 def store_profiles(log: DataFrame, path: str, categories: Categories = CATEGORIES) -> DataFrame:
-    """Store the daily profiles of the log's days, and return the profiles of all stored days."""
-    return overwrite_partitions(viewing.daily_profiles(log, categories), path, "log_date")
+    """Replace the profiles of the log's days, even by none; return those of all stored days."""
+    profiles = viewing.daily_profiles(log, categories)
+    return overwrite_partitions(profiles, path, ["log_date"], offered=log.select("log_date"))
 
 
 def _days_of(rows: DataFrame) -> set[date]:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastetrail.config import SampleConfig
 from tastetrail.errors import ConfigError
-from tastetrail.operators.sampling import pseudonymize, sample_whole_users
-from tastetrail.sources.search_files import read_mixed
+from tastetrail.operators.sampling import draw_users, pseudonymize, rows_of_users
+from tastetrail.sources.mixed_files import find_mixed_files
 from tastetrail.storage.location import Location
 from tastetrail.storage.parquet import overwrite, require_separate
 
@@ -15,8 +15,9 @@ def run_sample_job(spark: SparkSession, config: SampleConfig) -> DataFrame:
     require_separate(spark, config.output_path, config.base_path)
     if Location(spark, config.base_path).contains(Location(spark, config.output_path)):
         raise ConfigError("a sample below its input folder would be read as input by the next run")
-    searches = read_mixed(spark, config.base_path)
-    sample = sample_whole_users(searches, config.users, config.seed, config.salt)
+    files = find_mixed_files(spark, config.base_path)
+    drawn = draw_users(files.read(only=["user_id"]), config.users, config.seed, config.salt)
+    sample = rows_of_users(files.read(), drawn, config.salt)
     # The sample is a sliver of every input partition; rebalancing avoids as many tiny files.
     return overwrite(sample.hint("rebalance"), config.output_path)
 

@@ -8,8 +8,9 @@ from tastetrail.operators.lines import parse_lines
 from tastetrail.plans.content import ingest_lines
 from tastetrail.queries import inputs
 from tastetrail.sources.day_files import find_day_files
+from tastetrail.sources.mixed_files import find_mixed_files
 from tastetrail.sources.replay import original_name
-from tastetrail.sources.search_files import read_mixed, read_months
+from tastetrail.sources.search_files import read_months
 from tastetrail.sources.tables import read_table
 
 _FIELDS = ("contract", "mac", "app_name", "total_duration")
@@ -72,7 +73,7 @@ def search_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_mixed_format_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parquet and CSV search files with differing columns, read as one table."""
-    searches = read_mixed(spark, inputs.search_tree(spark, data_dir))
+    searches = find_mixed_files(spark, inputs.search_tree(spark, data_dir)).read([*_SEARCH_COLUMNS])
     columns = [
         name if name in searches.columns else f"CAST(NULL AS {data_type}) AS {name}"
         for name, data_type in _SEARCH_COLUMNS.items()

@@ -28,7 +28,7 @@ def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_day_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder of day files, store each one's records once and total them per day."""
     folder = inputs.day_files(spark, data_dir)
-    parts = len(Location(spark, folder).names("*.json/part-*"))
+    parts = Location(spark, folder).count("*.json/part-*")
     lines = watch_day_files(spark, folder, math.ceil(parts / REPLAY_BATCHES) or 1)
     return viewing.DayFileIngest(spark, scratch_folder(spark)).catch_up(lines)
 

@@ -65,23 +65,24 @@ def original_name(name: str) -> Column:
     return F.expr(f"if(contains({name}, '%'), {decoded}, {name})")
 
 
-def _segment(name: str, hidden_by: tuple[str, ...]) -> str:
+def _segment(name: str) -> str:
     """A name as one visible path segment that cannot leave its folder; plain names stay as is."""
     escaped = quote(name, safe="") or _EMPTY_NAME
-    return f"%{ord(escaped[0]):X}{escaped[1:]}" if escaped.startswith(hidden_by) else escaped
+    is_special = escaped.startswith((".", "_temporary"))
+    return f"%{ord(escaped[0]):X}{escaped[1:]}" if is_special else escaped
 
 
 def _restore(
     rows: DataFrame, name: str, folder: str, write: FileWriter, part_suffix: str | None = None
 ) -> str:
     """One entry per value of ``name``: a file or, with a suffix, a folder that many tasks fill."""
-    root_uri = Location(rows.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
+    root_uri = Location(rows.sparkSession, folder).arrow_uri()
 
     def relative_path(entry: str) -> str:
         if part_suffix is None:
-            return "/".join(_segment(segment, (".", "_")) for segment in entry.split("/"))
+            return "/".join(map(_segment, entry.split("/")))
         part = f"part-{TaskContext.get().partitionId():05d}{part_suffix}"
-        return f"{_segment(entry, ('.', '_temporary'))}/{part}"
+        return f"{_segment(entry)}/{part}"
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(root_uri)

@@ -1,17 +1,17 @@
-"""Search deliveries: Parquet folders named after their month, and trees that mix in CSV."""
+"""Search deliveries: Parquet folders named after their month."""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastetrail.domain import Month
 from tastetrail.errors import InputError
 from tastetrail.functions.columns import quoted
 from tastetrail.session import in_parallel
-from tastetrail.sources.csv_files import read_csv_by_name
 from tastetrail.storage.location import Location
-from tastetrail.storage.parquet import read_checked, read_if_present
+from tastetrail.storage.parquet import read_checked
 
 REQUIRED_COLUMNS = ("user_id", "keyword")
 
@@ -25,7 +25,10 @@ def month_folders(spark: SparkSession, folder: str, month: Month) -> list[str]:
 
 
 def read_months(spark: SparkSession, folder: str, *months: Month) -> DataFrame:
-    """Read only the folders of the given months, with ``folder`` and ``period`` from the path."""
+    """Read only the folders of the given months, with ``folder`` and ``period`` from the path.
+
+    A file with rows but without ``user_id`` or ``keyword`` is an error, whichever folder it is in.
+    """
     if not months:
         raise InputError("no months were given")
     root = Location(spark, folder)
@@ -33,32 +36,29 @@ def read_months(spark: SparkSession, folder: str, *months: Month) -> DataFrame:
 
     def read_month(month: Month) -> DataFrame:
         paths = [(root / name).pattern for name in month_folders(spark, folder, month)]
-        searches = read_checked(spark, paths, REQUIRED_COLUMNS)
+        searches = read_checked(spark, paths, REQUIRED_COLUMNS, mergeSchema=True)
+        _require_in_every_file(root, paths, searches.schema)
         return searches.withColumns({"folder": entry, "period": F.lit(month.code)})
 
     return reduce(union_by_name, in_parallel(spark, *(partial(read_month, m) for m in months)))
 
 
-def read_mixed(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every ``.parquet`` and ``.csv`` file below a folder, matching columns by name.
+def _require_in_every_file(root: Location, paths: list[str], schema: StructType) -> None:
+    """Find, in one job, the files whose missing columns Spark would silently read as null.
 
-    ``file_format`` tells the two apart. ``origin`` is the folder of a Parquet file and the path
-    of a CSV file.
+    Each required column is given a default that lies beyond ordinary values. A search for it skips
+    the files that have the column by their footers alone.
     """
-    root = Location(spark, folder)
-    found = []
-    if root.exists():
-        readers = {"parquet": _parquet_tree, "csv": read_csv_by_name}
-        paths = _roots(root)
-        tables = in_parallel(spark, *(partial(read, root, paths) for read in readers.values()))
-        found = [
-            table.withColumn("file_format", F.lit(file_format))
-            for file_format, table in zip(readers, tables, strict=True)
-            if table is not None
-        ]
-    if not found:
-        raise InputError(f"{folder} holds no Parquet or CSV file")
-    return reduce(union_by_name, found)
+    probe, is_default = StructType(), []
+    for name in REQUIRED_COLUMNS:
+        data_type = schema[name].dataType
+        beyond = "'\U0010ffff'" if data_type.typeName() in ("string", "binary") else "-128"
+        default = f"CAST({beyond} AS {data_type.simpleString()})"
+        probe.add(name, data_type, metadata={"EXISTS_DEFAULT": default})
+        is_default.append(f"{name} = {default}")
+    defaulted = root.spark.read.schema(probe).parquet(*paths).where(" OR ".join(is_default))
+    for (path,) in defaulted.select(root.relative_file_path()).distinct().toLocalIterator():
+        read_checked(root.spark, [(root / path).pattern], REQUIRED_COLUMNS)
 
 
 def union_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -72,22 +72,3 @@ def union_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.withColumns(as_text).unionByName(
         second.withColumns(as_text), allowMissingColumns=True
     )
-
-
-def _roots(root: Location) -> list[str]:
-    """The folder, plus deliveries such as ``_tmp_20220615`` that Spark reads only if named."""
-    hidden = [name for name in root.names("_*") if name != "_temporary" and "=" not in name]
-    return [root.pattern, *((root / name).pattern for name in hidden)]
-
-
-def _parquet_tree(root: Location, paths: list[str]) -> DataFrame | None:
-    rows = read_if_present(
-        root.spark,
-        paths,
-        recursiveFileLookup=True,
-        pathGlobFilter="*.parquet",
-        mergeSchema=True,
-    )
-    if rows is None:
-        return None
-    return rows.withColumn("origin", F.regexp_extract(root.relative_file_path(), "(?s)^(.*)/", 1))

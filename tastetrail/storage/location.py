@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import urlsplit
@@ -47,9 +48,10 @@ class Location:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._handle).toString()
 
-    def uri(self) -> str:
-        """The absolute path as a percent-encoded URI."""
-        return self._file_system.makeQualified(self._handle).toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The absolute path as Arrow's file systems take it, for tasks that open files directly."""
+        uri = self._file_system.makeQualified(self._handle).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", uri)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
@@ -63,9 +65,19 @@ class Location:
 
     def names(self, wildcard: str = "*") -> list[str]:
         """The sorted names of the folder's matching entries; none if the folder is missing."""
+        return sorted(self.names_backwards(wildcard))
+
+    def names_backwards(self, wildcard: str) -> Iterator[str]:
+        """:meth:`names` from the last to the first, each fetched only when it is needed."""
+        return (entry.getPath().getName() for entry in reversed(self._matches(wildcard)))
+
+    def count(self, wildcard: str) -> int:
+        """How many entries match."""
+        return len(self._matches(wildcard))
+
+    def _matches(self, wildcard: str) -> Sequence:
         matcher = Location(self.spark, self.pattern) / wildcard
-        entries = self._file_system.globStatus(matcher._handle) or []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return self._file_system.globStatus(matcher._handle) or []
 
     def write_note(self, name: str, note: dict) -> None:
         """Add a small JSON file to this folder; readers see it whole or not at all."""
@@ -89,17 +101,15 @@ class Location:
         finally:
             stream.close()
 
-    def signature(self, names: list[str]) -> list[tuple[str, int, int]]:
-        """Path, size and modification time of every file in some entries, to notice changes."""
-        found, pending = [], [self._entry(name) for name in names]
-        while pending:
-            for entry in self._file_system.listStatus(pending.pop()):
-                path = entry.getPath()
-                if entry.isDirectory():
-                    pending.append(path)
-                else:
-                    found.append((path.toString(), entry.getLen(), entry.getModificationTime()))
-        return sorted(found)
+    def signature(self, names: list[str]) -> tuple[int, int | None]:
+        """Changes with the path, size or modification time of any data file in some entries.
+
+        It is an aggregate over Spark's listing of the files, none of which is opened.
+        """
+        paths = [(self / name).pattern for name in names]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        summary = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+        return tuple(summary.first())
 
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and remove it when the application ends."""

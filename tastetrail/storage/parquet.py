@@ -1,9 +1,12 @@
 """Checked Parquet reads and the two ways in which results are overwritten."""
 
+import posixpath
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastetrail.errors import ConfigError, InputError, require_columns
 from tastetrail.session import settings
@@ -25,13 +28,13 @@ def read_if_present(spark: SparkSession, paths: Sequence[str], **options) -> Dat
 
 
 def read_checked(
-    spark: SparkSession, paths: Sequence[str], required: Iterable[str] = ()
+    spark: SparkSession, paths: Sequence[str], required: Iterable[str] = (), **options
 ) -> DataFrame:
     """Read Parquet paths as one table; no path, no files or a missing column is an error."""
     if not paths:
         raise InputError("no Parquet paths were given")
     description = paths[0] if len(paths) == 1 else f"{paths[0]} (and {len(paths) - 1} more)"
-    rows = read_if_present(spark, paths)
+    rows = read_if_present(spark, paths, **options)
     if rows is None:
         raise InputError(f"no Parquet data at {description}")
     return require_columns(rows, required, description)
@@ -50,12 +53,37 @@ def overwrite(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace only the partitions that ``rows`` fall in, and return the whole stored table.
+def overwrite_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], offered: DataFrame
+) -> DataFrame:
+    """Replace the partitions of some days or files, and return the whole stored table.
+
+    ``offered`` is one of the partition columns, with the values that were processed. Their stored
+    partitions are replaced even where ``rows`` has nothing for them any more.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
+    spark = rows.sparkSession
+    reader = spark.read.schema(rows.schema)
+    earlier_files = []
+    if Location(spark, path).exists():
+        earlier_files = _file_per_partition(reader.parquet(path), partition_by, offered)
     writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    with settings(rows.sparkSession, _SPREAD_SMALL_PARTITIONS):
+    with settings(spark, _SPREAD_SMALL_PARTITIONS):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    for file in earlier_files:
+        if Location(spark, file).exists():
+            nothing = rows.drop(*partition_by).limit(0)
+            nothing.write.mode("overwrite").parquet(posixpath.dirname(file))
+    return reader.parquet(path).select(*rows.columns)
+
+
+def _file_per_partition(
+    stored: DataFrame, partition_by: Sequence[str], offered: DataFrame
+) -> list[str]:
+    """One file of each stored partition that was offered. Partitions store empty text as null."""
+    value = F.coalesce(F.col(*offered.columns).cast("string"), F.lit(""))
+    values = [text for (text,) in offered.select(value).distinct().collect()]
+    files = stored.where(value.isin(values)).select(*partition_by, "_metadata.file_path")
+    firsts = files.groupBy(*partition_by).agg(F.min("file_path").alias("uri")).select("uri")
+    return [unquote(uri) for (uri,) in firsts.collect()]

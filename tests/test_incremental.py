@@ -44,6 +44,12 @@ def test_rerunning_a_day_replaces_that_day_only(spark, tmp_path):
     assert rows(stored.select("contract", "log_date")) == bag(("A", april(1)), ("B", april(2)))
 
 
+def test_a_day_that_is_rerun_without_any_contract_is_emptied(spark, tmp_path):
+    store_profiles(table(spark, "content_log", [view("A", 1), view("A", 2)]), str(tmp_path))
+    stored = store_profiles(table(spark, "content_log", [view(None, 2)]), str(tmp_path))
+    assert rows(stored.select("contract", "log_date")) == bag(("A", april(1)))
+
+
 def test_backfill_restates_only_late_days_and_can_be_repeated(spark, tmp_path):
     on_time = [view("A", day) for day in range(1, 10)] + [view("B", 9)]
     late = [view("A", 9, days_late=12), view("A", 20, days_late=1), view("N", 20, days_late=3)]

@@ -8,8 +8,9 @@ import pytest
 
 from tastetrail.domain import Month
 from tastetrail.errors import InputError
+from tastetrail.sources.mixed_files import find_mixed_files
 from tastetrail.sources.replay import restore_exports
-from tastetrail.sources.search_files import read_mixed, read_months
+from tastetrail.sources.search_files import read_months
 from tastetrail.storage.parquet import read_checked
 from tests.support import bag, rows, table, write_parquet, write_text
 
@@ -41,13 +42,30 @@ def test_missing_months_paths_and_columns_are_errors(spark, tmp_path):
         read_checked(spark, [])
 
 
+@pytest.mark.parametrize("folder", ["20220601", "20220615", "20220630"])
+@pytest.mark.parametrize(("kept", "missing"), [("user_id", "keyword"), ("keyword", "user_id")])
+def test_one_bad_file_among_good_ones_is_named(spark, tmp_path, folder, kept, missing):
+    for good in ("20220602", "20220615"):
+        write_parquet(tmp_path / good / "a.parquet", SEARCHES, [("1", "k")])
+    write_parquet(tmp_path / folder / "b.parquet", f"{kept} string", [("1",)])
+    with pytest.raises(InputError, match=f"{folder}/b.parquet lacks required columns: {missing}$"):
+        read_months(spark, str(tmp_path), JUNE)
+
+
+def test_null_and_extreme_values_are_not_taken_for_missing_columns(spark, tmp_path):
+    schema = "user_id bigint, keyword string"
+    write_parquet(tmp_path / "20220601" / "a.parquet", schema, [(None, None)])
+    write_parquet(tmp_path / "20220602" / "a.parquet", schema, [(-128, "\U0010ffff")])
+    assert read_months(spark, str(tmp_path), JUNE).count() == 2
+
+
 def test_mixed_files_are_matched_by_name_at_any_depth(spark, tmp_path):
     write_parquet(tmp_path / "a" / "b" / "x.parquet", "user_id bigint, keyword string", [(7, "p")])
     write_parquet(tmp_path / "_tmp" / "x.parquet", "user_id bigint, platform string", [(8, "tv")])
     write_text(tmp_path / "a" / "x.csv", "network,user_id\nwifi,007\n")
     write_text(tmp_path / "x.csv.bak", "user_id\n1\n")
 
-    searches = read_mixed(spark, str(tmp_path))
+    searches = find_mixed_files(spark, str(tmp_path)).read()
     columns = "file_format", "origin", "user_id", "keyword", "platform", "network"
     assert rows(searches.select(*columns)) == bag(
         ("parquet", "a/b", "7", "p", None, None),
@@ -56,17 +74,58 @@ def test_mixed_files_are_matched_by_name_at_any_depth(spark, tmp_path):
     )
 
 
+def test_names_that_spark_would_hide_are_read_unless_uncommitted(spark, tmp_path):
+    exports = ["_top.csv", "2022/_c.csv", "2022/_retry/b.csv", ".old/.d.csv"]
+    for path in [*exports, "2022/_temporary/0/e.csv"]:
+        write_text(tmp_path / path, "user_id\n1\n")
+    write_parquet(tmp_path / "2022" / "_tmp_20220615" / "_p.parquet", SEARCHES, [("1", "k")])
+    origins = find_mixed_files(spark, str(tmp_path)).read().select("origin")
+    assert rows(origins) == bag(*((path,) for path in [*exports, "2022/_tmp_20220615"]))
+
+
+def test_parquet_columns_of_differing_types_unite_as_text(spark, tmp_path):
+    write_parquet(tmp_path / "a.parquet", "user_id bigint, n int", [(7, 1)])
+    write_parquet(tmp_path / "b.parquet", "user_id string, n int, Origin int", [("007", 2, 3)])
+    write_parquet(tmp_path / "c.parquet", "user_id array<int>, n void", [([7], None)])
+    write_parquet(tmp_path / "d.parquet", "n int", [(4,)])
+    files = find_mixed_files(spark, str(tmp_path))
+    assert rows(files.read().select("user_id", "n", "Origin_")) == bag(
+        ("7", 1, None), ("007", 2, 3), ("[7]", None, None), (None, 4, None)
+    )
+    assert files.read(only=["user_id"]).count() == 4
+
+
+def test_headers_of_any_width_lose_no_cell(spark, tmp_path):
+    names = [f"c{n}" for n in range(12_000)]
+    write_text(tmp_path / "gap.csv", f"keyword{',' * 16}user_id\nk{',' * 16}1\n")
+    write_text(tmp_path / "wide.csv", ",".join(names) + ",user_id\n" + ",".join(names) + ",2\n")
+    result = find_mixed_files(spark, str(tmp_path)).read()
+    assert sorted(result.select("user_id", "keyword", "other_columns").collect()) == [
+        ("1", "k", {}),
+        ("2", None, {name: name for name in names}),
+    ]
+
+
+def test_only_a_carriage_return_that_ends_a_line_is_dropped(spark, tmp_path):
+    lines = ["user_id,keyword,platform", '2,"a\r",', '"\r",,tv', "", '3,b\rc,"\r"', '""']
+    write_text(tmp_path / "a.csv", "\r\n".join(lines))
+    result = find_mixed_files(spark, str(tmp_path)).read()
+    assert rows(result.select("user_id", "keyword", "platform")) == bag(
+        ("2", "a\r", None), ("\r", None, "tv"), ("3", "b\rc", "\r"), (None, None, None)
+    )
+
+
 @pytest.mark.parametrize("folder", ["", "absent"])
 def test_a_tree_without_search_files_is_an_error(spark, tmp_path, folder):
     write_text(tmp_path / "notes.txt", "user_id\n1\n")
     with pytest.raises(InputError, match="no Parquet or CSV file"):
-        read_mixed(spark, str(tmp_path / folder))
+        find_mixed_files(spark, str(tmp_path / folder))
 
 
 @pytest.mark.parametrize("width", [3, 40])
 def test_csv_values_survive_a_round_trip(spark, tmp_path, width):
     chance = random.Random(width)
-    pieces = ['"', ",", "\n", "a\r\nb", "\\", " ", "#", "0", "ữ", "🎬", "\t", "null"]
+    pieces = ['"', ",", "\n", "\r", "a\r\nb", "\\", " ", "#", "0", "ữ", "🎬", "\t", "null"]
     names = [f"column {n}.x" for n in range(width)]
     expected = []
     for number in range(12):
@@ -84,8 +143,8 @@ def test_csv_values_survive_a_round_trip(spark, tmp_path, width):
             expected.append(tuple(value or None for value in record.values()))
         write_text(tmp_path / f"{number}.csv", text.getvalue())
 
-    result = read_mixed(spark, str(tmp_path)).select(*(f"`{name}`" for name in names))
-    assert rows(result) == bag(*expected)
+    result = find_mixed_files(spark, str(tmp_path), csv_columns=names).read()
+    assert rows(result.select(*(f"`{name}`" for name in names))) == bag(*expected)
 
 
 def test_restored_exports_cannot_leave_their_folder(spark, tmp_path):
