@@ -2,9 +2,11 @@
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tastetrail.classification.calls import CALL_SCHEMA, assign_batches, call_model
 from tastetrail.classification.models import Model, require_model
@@ -18,6 +20,7 @@ from tastetrail.operators.responses import (
     open_calls,
     questions,
 )
+from tastetrail.storage.scratch import scratch_folder
 from tastetrail.storage.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -34,45 +37,57 @@ class CallCounts:
 class CallLog:
     """Every call's keywords with its raw response or error, one row per ``batch_id``.
 
-    Answers are committed before anything reads them. Only the calls of a task that is lost before
-    its commit are made again.
+    Answers are committed, with the identity of their ``model``, before anything reads them. Only
+    the calls of a task that is lost before its commit are made again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.table = VersionedTable(spark, folder, key=["batch_id"])
 
-    def read(self) -> DataFrame:
-        """All stored calls."""
-        if self.table.exists():
-            return self.table.read()
-        return self.spark.createDataFrame([], CALL_SCHEMA)
+    def read(self, model: Model | None = None, first_call: int | None = None) -> DataFrame:
+        """The stored calls: all, or only those that count for a model, from a ``batch_id`` on."""
+        if not self.table.exists():
+            return self.spark.createDataFrame([], CALL_SCHEMA)
+        calls = self.table.read(where="true" if first_call is None else f"batch_id >= {first_call}")
+        if model:
+            calls = calls.where(F.col("model").isNull() | (F.col("model") == model.identity))
+        return calls.drop("model")
 
     def next_batch_id(self) -> int:
         """The number that the next new call will get."""
         return self.table.notes().get("next_batch_id", 0)
 
-    def mapping(self) -> DataFrame:
-        """The ``(keyword, genre)`` that the model gave when it was asked for them."""
-        return latest_genres(questions(self.read())).select("keyword", "genre")
+    def mapping(self, model: Model | None = None) -> DataFrame:
+        """The ``(keyword, genre)`` that a model, or any, gave when it was asked for them."""
+        return latest_genres(questions(self.read(model))).select("keyword", "genre")
 
     def adopt(self, calls: DataFrame) -> None:
-        """Take over calls that were made and recorded elsewhere."""
-        self._store(calls.select("batch_id", "keywords", "response", "call_error"))
+        """Take over calls that were made and recorded elsewhere; they count for every model."""
+        self._store(calls.select("batch_id", "keywords", "response", "call_error"), None)
 
     def classify(
         self, keywords: DataFrame, order: Order, model: Model, batch_size: int = BATCH_SIZE
     ) -> CallCounts:
-        """Ask for those of the distinct ``keywords`` that have no stored answer, in ``order``."""
+        """Ask, in ``order``, for those of the distinct ``keywords`` that the model has not had."""
         require_model(model)
         if self.table.exists():
-            keywords = keywords.join(answered_keywords(self.read()), "keyword", "anti")
-        pending, size = rank_all(keywords, order, "keyword_rank")
-        first = self.next_batch_id()
-        batches = assign_batches(pending, batch_size, first).selectExpr(
-            "batch_id", "keyword_rank", "keyword", f"batch_id - {first} + 1 AS turn"
-        )
-        return self._ask(batches, math.ceil(size / batch_size), model)
+            keywords = keywords.join(answered_keywords(self.read(model)), "keyword", "anti")
+        return self.ask_for(keywords, order, model, batch_size)
+
+    def classify_ranked(
+        self, ranked: DataFrame, model: Model, batch_size: int = BATCH_SIZE
+    ) -> CallCounts:
+        """:meth:`classify` for stored keywords whose ``keyword_rank`` is 1, 2, 3 and so on."""
+        if self.table.exists():
+            return self.classify(ranked, ["keyword_rank"], model, batch_size)
+        return self._ask_in_batches(ranked, ranked.count(), require_model(model), batch_size)
+
+    def ask_for(
+        self, keywords: DataFrame, order: Order, model: Model, batch_size: int = BATCH_SIZE
+    ) -> CallCounts:
+        """Ask for all of the distinct ``keywords``, without a look at the earlier calls."""
+        return self._ask_in_batches(*rank_all(keywords, order, "keyword_rank"), model, batch_size)
 
     def retry_failed(self, model: Model) -> CallCounts:
         """Repeat the calls that are still open and put each outcome in its call's place."""
@@ -84,18 +99,26 @@ class CallLog:
         )
         return self._ask(batches, size, model)
 
+    def _ask_in_batches(
+        self, ranked: DataFrame, size: int, model: Model, batch_size: int
+    ) -> CallCounts:
+        first = self.next_batch_id()
+        batches = assign_batches(ranked, batch_size, first).selectExpr(
+            "batch_id", "keyword_rank", "keyword", f"batch_id - {first} + 1 AS turn"
+        )
+        return self._ask(batches, math.ceil(size / batch_size), model)
+
     def _ask(self, batches: DataFrame, calls: int, model: Model) -> CallCounts:
         """Make the calls whose ``turn`` is 1 to ``calls``, committing them in instalments."""
         made = failed = 0
-        step = model.calls_per_commit or max(calls, 1)
-        for done in range(0, calls, step):
-            instalment = batches.where(f"turn > {done} AND turn <= {done + step}").drop("turn")
-            counts = self._store(call_model(instalment, model))
+        for instalment in _instalments(batches, calls, model.calls_per_commit or calls):
+            counts = self._store(call_model(instalment, model), model.identity)
             made, failed = made + counts.made, failed + counts.failed
             logger.info("made %d of %d model calls, %d failed", made, calls, failed)
         return CallCounts(made, failed)
 
-    def _store(self, calls: DataFrame) -> CallCounts:
+    def _store(self, calls: DataFrame, identity: str | None) -> CallCounts:
+        calls = calls.withColumn("model", F.lit(identity).cast("string"))
         observation = Observation()
         measures = named(
             made="count(*)",
@@ -104,3 +127,16 @@ class CallLog:
         )
         self.table.add(calls.observe(observation, *measures), notes=observation)
         return CallCounts(observation.get["made"], observation.get["failed"])
+
+
+def _instalments(batches: DataFrame, calls: int, step: int) -> Iterator[DataFrame]:
+    """The batches by ``turn``, ``step`` calls at a time. Each reads only its own rows."""
+    if calls > step:
+        spark = batches.sparkSession
+        folder = f"{scratch_folder(spark)}/pending"
+        numbered = batches.withColumn("instalment", F.expr(f"(turn - 1) DIV {step}"))
+        numbered.write.partitionBy("instalment").parquet(folder)
+        for number in range(math.ceil(calls / step)):
+            yield spark.read.schema(batches.schema).parquet(f"{folder}/instalment={number}")
+    elif calls:
+        yield batches

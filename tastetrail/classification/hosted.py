@@ -9,8 +9,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from http import HTTPStatus
 
-from tastetrail.classification.models import Request
+from tastetrail.classification.models import Model, Request
 from tastetrail.errors import ConfigError
+from tastetrail.storage.stamps import stamp_of
 
 
 def _send(request: urllib.request.Request, timeout: float) -> bytes:
@@ -20,7 +21,7 @@ def _send(request: urllib.request.Request, timeout: float) -> bytes:
 
 @dataclass(frozen=True)
 class ChatEndpoint:
-    """Answers requests over HTTP; use it as a :class:`Model`'s ``answer``.
+    """Answers requests over HTTP; see :meth:`as_model`.
 
     The key is read from the environment of the process that makes the call, so it never appears
     in a task, a plan or a log. On a cluster, set the variable for the executors as well.
@@ -38,10 +39,19 @@ class ChatEndpoint:
     def __post_init__(self) -> None:
         self._credentials()
 
+    def as_model(self, max_concurrent_calls: int = 4) -> Model:
+        """A model whose stored answers are tied to this endpoint's address and model name."""
+        return Model(self, max_concurrent_calls, version=f"{self.name}:{stamp_of(self.url)[:16]}")
+
     def __call__(self, request: Request) -> str:
+        # What viewers typed travels apart from the instruction, so that it cannot pass for one.
+        instruction, bracket, keywords = request.prompt.partition("[")
         body = {
             "model": self.name,
-            "messages": [{"role": "user", "content": request.prompt}],
+            "messages": [
+                {"role": "system", "content": instruction},
+                {"role": "user", "content": bracket + keywords},
+            ],
             "temperature": 0,
             "max_tokens": self.max_tokens,
         }

@@ -6,11 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tastetrail.classification.prompt import INSTRUCTION
 from tastetrail.errors import ConfigError
 from tastetrail.functions.text import folded
 from tastetrail.operators.joins import lookup
 from tastetrail.operators.keywords import genres_by_folded_text
 from tastetrail.operators.search import with_genre
+from tastetrail.storage.stamps import stamp_of
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,15 @@ class Model:
             stopped job can lose. ``None`` stores them all at the end.
         add_hints: Optionally adds a text column ``hint`` to a table of keywords. This lets a
             model draw on a catalogue of any size through a join.
+        version: Any text that changes when the model's answers may. Stored answers count only
+            for the version and prompt that they were given under.
     """
 
     answer: Callable[[Request], str]
     max_concurrent_calls: int = 4
     calls_per_commit: int | None = 500
     add_hints: Callable[[DataFrame], DataFrame] | None = None
+    version: str = ""
 
     def __post_init__(self) -> None:
         if self.max_concurrent_calls < 1:
@@ -48,6 +53,11 @@ class Model:
         if self.calls_per_commit is not None and self.calls_per_commit < 1:
             raise ConfigError("calls_per_commit must be at least 1")
 
+    @property
+    def identity(self) -> str:
+        """The version and a fingerprint of the prompt, as recorded with every call."""
+        return f"{self.version} prompt:{stamp_of(INSTRUCTION)[:16]}".lstrip()
+
 
 def require_model(model: Model | None) -> Model:
     """Fail before any data is read if a job that needs a model was given none."""
@@ -71,11 +81,13 @@ def label_model(labels: DataFrame, ignore_spelling: bool = False) -> Model:
         spelled = keywords.withColumn("folded", folded("keyword"))
         return lookup(spelled, agreed, "folded", "left").drop("folded")
 
+    (content,) = labels.selectExpr("sum(CAST(xxhash64(keyword, genre) AS decimal(38)))").first()
     return Model(
         answer=answer_with_hints,
         max_concurrent_calls=labels.sparkSession.sparkContext.defaultParallelism,
         calls_per_commit=None,
         add_hints=any_spelling if ignore_spelling else exact,
+        version=f"labels:{stamp_of(content, ignore_spelling)[:16]}",
     )
 
 

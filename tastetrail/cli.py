@@ -54,7 +54,7 @@ def configured_model(spark: SparkSession, config: ModelConfig) -> Model:
     if config.labels_path:
         return label_model(read_checked(spark, [config.labels_path], ["keyword", "genre"]))
     endpoint = ChatEndpoint(config.url, config.name, config.api_key_variable)
-    return Model(endpoint, config.max_concurrent_calls)
+    return endpoint.as_model(config.max_concurrent_calls)
 
 
 def _content(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:

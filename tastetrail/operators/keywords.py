@@ -7,7 +7,7 @@ from tastetrail.domain import SEARCH_MONTHS, MonthPair
 from tastetrail.functions.columns import named
 from tastetrail.functions.search import best_keyword
 from tastetrail.functions.text import folded
-from tastetrail.operators.joins import lookup
+from tastetrail.operators.joins import Summary, lookup
 from tastetrail.operators.responses import CALL_FAILED
 from tastetrail.operators.search import pair_tops, search_fact, titles, two_month_counts
 from tastetrail.storage.scratch import materialize
@@ -59,7 +59,7 @@ def search_fact_by_title(
         .groupBy("user_id", *named(keyword="folded"))
         .agg(*named(searches_before="sum(searches_before)", searches_after="sum(searches_after)"))
     )
-    genres = materialize(genres_by_folded_text(labels).toDF("keyword", "genre"))
+    genres = Summary.of(genres_by_folded_text(labels).toDF("keyword", "genre"))
     return search_fact(pair_tops(per_title), genres)
 
 

@@ -4,6 +4,8 @@ Two compared months are called ``before`` and ``after`` in working column names;
 :func:`name_months` puts the real month names in their place.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tastetrail.functions.search import (
     trend_path,
     trend_type,
 )
+from tastetrail.operators.joins import Summary, lookup
 from tastetrail.operators.ranking import top_rows
 
 
@@ -131,19 +134,24 @@ def budgeted_keywords(pairs: DataFrame, budget: int = KEYWORD_BUDGET) -> DataFra
     return top_rows(keyword_frequency(pairs), [F.desc("freq"), "keyword"], budget, "keyword_rank")
 
 
-def look_up_genres(pairs: DataFrame, mapping: DataFrame) -> DataFrame:
+def look_up_genres(pairs: DataFrame, mapping: DataFrame | Summary) -> DataFrame:
     """Add the genre of both top keywords, null where the mapping has none.
 
-    Spark broadcasts the mapping if it is small enough and otherwise splits popular keywords.
+    The mapping is broadcast if it is small enough, and otherwise popular keywords are split. Spark
+    knows the size of a stored table; a computed mapping must come measured, as a ``Summary``.
     """
-    genres, users = with_genre(mapping), pairs
+    users = pairs
     for side in ("before", "after"):
-        keyword = f"most_search_{side}"
-        users = users.join(genres.toDF(keyword, f"category_{side}"), keyword, "left")
+        names = f"most_search_{side}", f"category_{side}"
+        if isinstance(mapping, Summary):
+            genres = replace(mapping, rows=with_genre(mapping.rows).toDF(*names))
+            users = lookup(users, genres, names[0], "left")
+        else:
+            users = users.join(with_genre(mapping).toDF(*names), names[0], "left")
     return users.select(*pairs.columns, "category_before", "category_after")
 
 
-def label_trends(pairs: DataFrame, mapping: DataFrame) -> DataFrame:
+def label_trends(pairs: DataFrame, mapping: DataFrame | Summary) -> DataFrame:
     """Every paired user with genres, ``trending_type`` and the move made, ``previous``."""
     genres = "category_before", "category_after"
     return look_up_genres(pairs, mapping).withColumns(
@@ -151,7 +159,7 @@ def label_trends(pairs: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def search_fact(pairs: DataFrame, mapping: DataFrame) -> DataFrame:
+def search_fact(pairs: DataFrame, mapping: DataFrame | Summary) -> DataFrame:
     """The labelled users whose top keywords both have a genre."""
     return label_trends(pairs, mapping).dropna(subset=["category_before", "category_after"])
 

@@ -21,14 +21,14 @@ def classify_vocabulary(
 
     ``folder`` gets the raw ``calls`` and the ``mapping``. In the mapping, ``batch_id`` is the last
     call that asked for a keyword, and ``genre`` is null if that call abstained or failed. Running
-    again asks only for keywords that have no stored answer.
+    again asks only for keywords that have no stored answer from this model.
     """
     require_model(model)
     keywords = materialize(vocabulary(log))
     call_log = CallLog(log.sparkSession, f"{folder}/calls")
     call_log.classify(keywords, [F.desc("searches"), "keyword"], model, batch_size)
     answers = (
-        questions(call_log.read())
+        questions(call_log.read(model))
         .groupBy("keyword")
         .agg(*named(batch_id="max(batch_id)", genre="nullif(max_by(genre, batch_id), '')"))
     )

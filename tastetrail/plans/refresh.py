@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastetrail.classification.models import Model, require_model
 from tastetrail.config import Config, ContentConfig, SearchConfig
-from tastetrail.errors import ConfigError
+from tastetrail.errors import ConfigError, InputError
 from tastetrail.plans.content import run_content_job
 from tastetrail.plans.search import run_search_job, store_search_fact
 from tastetrail.session import in_parallel
 from tastetrail.sources.day_files import find_day_files
 from tastetrail.sources.search_files import month_folders
 from tastetrail.storage.location import Location
+from tastetrail.storage.parquet import read_checked
 from tastetrail.storage.stamps import has_stamp, put_stamp, stamp_of
 from tastetrail.warehouse.catalog import Warehouse
 
@@ -24,9 +25,10 @@ REFRESH_SECTIONS = ("content_interactions", "search", "warehouse")
 def run_full_refresh(spark: SparkSession, config: Config, model: Model) -> DataFrame:
     """Build both facts, publish the warehouse and return its reports.
 
-    A stage is skipped if its output was built from the same settings and the same input files.
+    A stage is skipped if its output was built from the same settings, input files and model.
     So a stopped refresh resumes, an unchanged one writes nothing, and a new delivery rebuilds
-    what depends on it.
+    what depends on it. If no keyword gets a genre, the refresh fails sooner than report an
+    earlier search fact as current.
     """
     config.require(*REFRESH_SECTIONS)
     require_model(model)
@@ -80,7 +82,7 @@ def _refresh_content(spark: SparkSession, config: ContentConfig) -> None:
 def _refresh_search(spark: SparkSession, config: SearchConfig, model: Model) -> None:
     months = config.months.before, config.months.after
     folders = [name for month in months for name in month_folders(spark, config.base_path, month)]
-    stamp = stamp_of(config, Location(spark, config.base_path).signature(folders))
+    stamp = stamp_of(config, model.identity, Location(spark, config.base_path).signature(folders))
     output = Location(spark, config.output_path)
     if has_stamp(output, stamp):
         logger.info("the search fact is up to date")
@@ -88,6 +90,11 @@ def _refresh_search(spark: SparkSession, config: SearchConfig, model: Model) ->
     run = run_search_job(spark, config, model)
     if not output.exists():
         store_search_fact(run.fact, config.output_path, config.months)
+    elif not run.written and not read_checked(spark, [output.pattern]).isEmpty():
+        raise InputError(
+            f"no keyword has a genre ({run.calls.failed} model calls failed), "
+            f"so the search fact at {output} is out of date"
+        )
     # While calls are failing the stage stays open, so that the next refresh repeats just those.
     if run.written and not run.calls.failed:
         put_stamp(output, stamp)

@@ -10,10 +10,11 @@ from tastetrail.classification.models import Model, require_model
 from tastetrail.config import SearchConfig
 from tastetrail.domain import SEARCH_MONTHS, MonthPair
 from tastetrail.functions.columns import named
+from tastetrail.operators.joins import Summary
 from tastetrail.operators.search import budgeted_keywords, period_pairs, search_fact
 from tastetrail.sources.search_files import read_months
 from tastetrail.storage.parquet import overwrite, require_separate
-from tastetrail.storage.scratch import materialize, materialize_measured
+from tastetrail.storage.scratch import materialize
 from tastetrail.warehouse.facts import from_stored, search_columns, to_stored
 
 logger = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ def run_search_job(spark: SparkSession, config: SearchConfig, model: Model) -> S
     """Build the search fact from two months of folders, classifying the budgeted keywords.
 
     The searches are read once. Model answers are recorded even when writing is switched off, so
-    a trial run's calls are not paid for again.
+    a trial run's calls are not paid for again. Another model or prompt is asked afresh.
     """
     require_model(model)
     require_separate(spark, config.output_path, config.base_path, config.call_log_path)
@@ -41,9 +42,9 @@ def run_search_job(spark: SparkSession, config: SearchConfig, model: Model) -> S
     budget = materialize(budgeted_keywords(pairs, config.max_keywords))
 
     call_log = CallLog(spark, config.call_log_path)
-    calls = call_log.classify(budget, ["keyword_rank"], model, config.batch_size)
+    calls = call_log.classify_ranked(budget, model, config.batch_size)
 
-    mapping = call_log.mapping().join(budget, "keyword", "semi")
+    mapping = call_log.mapping(model).join(budget, "keyword", "semi")
     output_path = config.output_path if config.write_output else None
     run = build_search_fact(pairs, mapping, output_path, config.months)
     return SearchRun(run.fact, run.written, calls)
@@ -53,13 +54,13 @@ def build_search_fact(
     pairs: DataFrame, mapping: DataFrame, output_path: str | None, months: MonthPair = SEARCH_MONTHS
 ) -> SearchRun:
     """Label paired users from a mapping and overwrite the fact, unless the mapping is empty."""
-    mapping, measured = materialize_measured(mapping, *named(keywords="count(*)"))
-    fact = search_fact(pairs, mapping)
-    if not measured["keywords"]:
+    measured = Summary.of(mapping, *named(keywords="count(*)"))
+    fact, classified = search_fact(pairs, measured), measured.measures["keywords"]
+    if not classified:
         logger.warning("no keyword has a genre; the stored search fact is left as it is")
-    if not measured["keywords"] or output_path is None:
+    if not classified or output_path is None:
         return SearchRun(fact, written=False)
-    logger.info("writing the search fact from %d classified keywords", measured["keywords"])
+    logger.info("writing the search fact from %d classified keywords", classified)
     return SearchRun(store_search_fact(fact, output_path, months), written=True)
 
 

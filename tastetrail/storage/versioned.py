@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastetrail.errors import InputError
+from tastetrail.functions.columns import named
+from tastetrail.operators.joins import Summary, lookup
 from tastetrail.storage.location import Location
 
 _COMMIT = "_COMMIT"
+# A scan of sorted rows skips every Parquet page whose range of values cannot match its filter.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+# Up to this many keys become the scan's filter; more are joined to it.
+_FILTER_KEYS = 200
 
 # What is recorded with a version: fixed values, or measurements taken while it is written.
 Notes = dict | Observation | None
@@ -20,8 +27,11 @@ Notes = dict | Observation | None
 
 @dataclass(frozen=True)
 class _Version:
+    """A write of ``rows`` rows that stands for all versions from ``since`` to ``number``."""
+
     number: int
-    whole: bool
+    since: int
+    rows: int
     schema: dict
     notes: dict
 
@@ -30,47 +40,63 @@ class VersionedTable:
     """A folder of numbered Parquet writes, each of which counts once it has its commit marker.
 
     A write holds either the whole table or changes to it. Without a ``key`` changes are added
-    rows; with one, a key's newest row wins. A step therefore writes only what changed, and every
-    ``compact_every`` steps the changes are folded into a whole version to keep reads short.
-
-    Streams pass their batch number as ``version``, so a replayed batch lands where it did before.
-    The table has a single writer and removes nothing; see :meth:`superseded`.
+    rows; with one, a key's newest row wins. A step therefore writes only what changed. Once
+    ``compact_every`` small writes have gathered they are folded into one, which takes in an older
+    write only if they rival it in size. A row is thus rewritten a logarithmic number of times.
+
+    Files are sorted by the SQL expressions in ``order``, by default the key, so that reads of a few
+    keys skip most of them. Streams pass their batch number as ``version``, so a replayed batch
+    lands where it did before. The table has a single writer and removes nothing; see
+    :meth:`superseded`.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str] = (), compact_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        compact_every: int = 16,
+        order: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.key = list(key)
         self.compact_every = compact_every
+        self.order = list(order or key)
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything was committed, optionally before a given version."""
-        return bool(self._live(before))
+        return any(self._live(before))
 
     def notes(self, before: int | None = None) -> dict:
         """What the writer recorded together with the newest version."""
-        live = self._live(before)
-        return live[0].notes if live else {}
+        return next((version.notes for version in self._live(before)), {})
+
+    def read(
+        self, before: int | None = None, of: DataFrame | None = None, where: str = "true"
+    ) -> DataFrame:
+        """The table as it is now, or as it was before a given version.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a given version."""
-        live = self._live(before)
+        ``of`` is one column of the key, with the values to read. ``where`` is a SQL condition that
+        a key's newest row meets whenever an older one does. Both apply at the scan, before any
+        versions are compared.
+        """
+        live = list(self._live(before))
         if not live:
             raise InputError(f"nothing is stored at {self.folder}")
-        rows = self._scan(live)
+        rows = self._scan(live).where(where)
+        rows = rows if of is None else _restricted(rows, of)
         return self._visible(self._newest(rows) if len(live) > 1 else rows)
 
     def written_at(self, version: int) -> DataFrame:
         """The rows that one version added or changed."""
-        rows = self._scan(self._live(version + 1)[:1])
+        rows = self._scan([next(self._live(version + 1))])
         return self._visible(rows.where(f"_version = {version}"))
 
     def replace(self, rows: DataFrame, version: int | None = None, notes: Notes = None) -> None:
         """Make ``rows`` the whole table."""
         number = self._next_number() if version is None else version
-        self._commit(_stamped(rows, number), number, True, notes)
+        self._commit(_stamped(rows, number), number, 0, notes)
 
     def add(
         self,
@@ -84,39 +110,42 @@ class VersionedTable:
         A row that meets the SQL condition ``removed`` deletes what was stored under its key.
         """
         number = self._next_number() if version is None else version
-        earlier = self._live(number)
-        changes = _stamped(rows, number, removed)
-        compact = len(earlier) >= self.compact_every
-        if compact:
-            changes = self._newest(self._scan(earlier).unionByName(changes)).where("NOT _removed")
-        self._commit(changes, number, compact or not earlier, notes)
+        changes, since = _stamped(rows, number, removed), number
+        if folded := self._worth_folding(list(self._live(number))):
+            changes, since = self._newest(self._scan(folded).unionByName(changes)), folded[-1].since
+            changes = changes if since else changes.where("NOT _removed")
+        self._commit(changes, number, since, notes)
 
     def superseded(self) -> list[str]:
         """Folders that current reads no longer need, for a retention job to clear."""
-        oldest = min((version.number for version in self._live()), default=0)
-        return [self._location(number).path for number in self._numbers() if number < oldest]
+        live = {version.number for version in self._live()}
+        unneeded = {number for number in self._numbers() if number < max(live, default=0)} - live
+        return [self._location(number).path for number in sorted(unneeded)]
 
     def _location(self, number: int) -> Location:
         return self.folder / f"v{number:010d}"
 
-    def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in self.folder.names("v" + "[0-9]" * 10)]
+    def _numbers(self) -> Iterator[int]:
+        return (int(name[1:]) for name in self.folder.names_backwards("v" + "[0-9]" * 10))
 
-    def _live(self, before: int | None = None) -> list[_Version]:
-        """The committed versions back to the last whole one, newest first."""
-        live = []
-        for number in reversed(self._numbers()):
+    def _live(self, before: int | None = None) -> Iterator[_Version]:
+        """The committed versions that no later one stands for, newest first."""
+        for number in self._numbers():
             if before is not None and number >= before:
                 continue
             if marker := self._location(number).read_note(_COMMIT):
-                live.append(_Version(number, **marker))
-                if marker["whole"]:
-                    break
-        return live
+                yield _Version(number, **marker)
+                if not (before := marker["since"]):
+                    return
+
+    def _worth_folding(self, live: list[_Version]) -> list[_Version]:
+        """The longest run of newest versions whose oldest is no larger than the others together."""
+        totals = accumulate(version.rows for version in live)
+        lengths = [n for n, total in enumerate(totals, start=1) if 2 * live[n - 1].rows <= total]
+        return live[: lengths[-1]] if lengths and lengths[-1] >= self.compact_every else []
 
     def _next_number(self) -> int:
-        live = self._live()
-        return live[0].number + 1 if live else 0
+        return next((version.number + 1 for version in self._live()), 0)
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
         paths = [self._location(version.number).pattern for version in versions]
@@ -133,12 +162,23 @@ class VersionedTable:
     def _visible(rows: DataFrame) -> DataFrame:
         return rows.where("NOT _removed").drop("_version", "_removed")
 
-    def _commit(self, rows: DataFrame, number: int, whole: bool, notes: Notes) -> None:
-        target = self._location(number)
-        rows.write.mode("overwrite").parquet(target.path)
+    def _commit(self, rows: DataFrame, number: int, since: int, notes: Notes) -> None:
+        target, written = self._location(number), Observation()
+        if self.order:
+            rows = rows.sortWithinPartitions(*map(F.expr, self.order))
+        writer = rows.observe(written, *named(rows="count(*)")).write.options(**_SMALL_PAGES)
+        writer.mode("overwrite").parquet(target.path)
         notes = notes.get if isinstance(notes, Observation) else notes
-        marker = {"whole": whole, "schema": rows.schema.jsonValue(), "notes": notes or {}}
-        target.write_note(_COMMIT, marker)
+        marker = {"since": since, "schema": rows.schema.jsonValue(), "notes": notes or {}}
+        target.write_note(_COMMIT, marker | written.get)
+
+
+def _restricted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    (column,) = wanted.columns
+    keys = Summary.of(wanted.distinct(), *named(keys="count(*)"))
+    if keys.measures["keys"] > _FILTER_KEYS:
+        return lookup(rows, keys, column, "semi").select(*rows.columns)
+    return rows.where(F.col(column).isin([key for (key,) in keys.rows.collect()]))
 
 
 def _stamped(rows: DataFrame, number: int, removed: str = "false") -> DataFrame:

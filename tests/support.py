@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -93,6 +95,39 @@ def files_below(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+@contextmanager
+def row_traffic(spark, folder: Path) -> Iterator[Counter]:
+    """After the block, the rows that its tasks have ``read``, ``shuffled`` and ``written``.
+
+    ``most_fetched`` is the largest number that one task got from a shuffle. The figures come from
+    an event log that is kept in a new ``folder``.
+    """
+    folder.mkdir()
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    conf = context.getConf()
+    for switch in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        conf.set(switch, "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    traffic = Counter()
+    try:
+        yield traffic
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        if task := event.get("Task Metrics"):
+            traffic["read"] += task["Input Metrics"]["Records Read"]
+            traffic["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            traffic["written"] += task["Output Metrics"]["Records Written"]
+            traffic |= Counter(most_fetched=task["Shuffle Read Metrics"]["Total Records Read"])
+
+
 class ScriptedModel:
     """A model that answers from a dict, fails on chosen keywords and keeps a diary of its calls."""
 

@@ -16,7 +16,7 @@ from tastetrail.errors import ConfigError
 from tastetrail.plans.mapping import classify_vocabulary
 from tastetrail.queries.classification import classify_keywords, keyword_batches
 from tastetrail.queries.expected import expected_sql
-from tests.support import ScriptedModel, bag, duck, rows, search, table
+from tests.support import ScriptedModel, bag, duck, row_traffic, rows, search, table
 
 
 def keyword_table(spark, keywords):
@@ -110,6 +110,27 @@ def test_a_stop_loses_only_the_uncommitted_instalment(spark, tmp_path, monkeypat
     assert restarted.read().count() == restarted.next_batch_id() == 5
 
 
+def test_many_instalments_cost_a_few_rows_per_call(spark, tmp_path):
+    calls, call_log = 50, CallLog(spark, str(tmp_path / "calls"))
+    model = ScriptedModel(tmp_path, {}).model(calls_per_commit=1, max_concurrent_calls=1)
+    with row_traffic(spark, tmp_path / "events") as traffic:
+        call_log.classify(keyword_table(spark, map(str, range(calls))), ["keyword"], model, 1)
+    assert call_log.read().count() == calls
+    assert max(traffic["read"], traffic["written"]) <= 6 * calls
+
+
+def test_changed_labels_are_a_new_model(spark, tmp_path):
+    def classified(genre):
+        model = label_model(table(spark, "keyword_labels", [("a", genre)]))
+        counts = call_log.classify(keyword_table(spark, "a"), ["keyword"], model)
+        return counts.made, rows(call_log.mapping(model))
+
+    call_log = CallLog(spark, str(tmp_path))
+    assert classified("Action") == (1, bag(("a", "Action")))
+    assert classified(None) == (1, bag())
+    assert classified("Action") == (0, bag(("a", "Action")))
+
+
 def test_a_lost_task_leaves_each_call_stored_once(spark, tmp_path):
     def die_on_the_first_attempt(request):
         attempt = TaskContext.get().attemptNumber()

@@ -8,12 +8,12 @@ import pytest
 
 from tastetrail.classification.call_log import CallLog
 from tastetrail.classification.hosted import ChatEndpoint
-from tastetrail.classification.models import Model, Request
+from tastetrail.classification.models import Request
 from tastetrail.errors import ConfigError
 from tests.support import bag, rows, table
 
 URL = "https://models.example.com/v1/chat/completions"
-REQUEST = Request(0, ["a"], [None], "the prompt")
+REQUEST = Request(0, ["a"], [None], 'Name the genres of ["a"]')
 
 
 def endpoint_that_fails_with(*failures, **options):
@@ -38,7 +38,10 @@ def test_the_request_carries_prompt_model_and_key(monkeypatch):
     assert endpoint(REQUEST) == "[]"
     body = json.loads(posts[0].data)
     assert (body["model"], body["temperature"]) == ("genres-1", 0)
-    assert body["messages"] == [{"role": "user", "content": "the prompt"}]
+    assert body["messages"] == [
+        {"role": "system", "content": "Name the genres of "},
+        {"role": "user", "content": '["a"]'},
+    ]
     assert posts[0].get_header("Authorization") == "Bearer made-up-key"
     assert b"made-up-key" not in pickle.dumps(ChatEndpoint(URL, "genres-1", "GENRE_MODEL_KEY"))
 
@@ -64,12 +67,12 @@ def test_lasting_failures_are_raised(code, attempts):
 
 def test_an_endpoint_serves_as_the_model_on_the_executors(spark, tmp_path):
     def label_the_first_keyword(post, timeout):
-        prompt = json.loads(post.data)["messages"][0]["content"]
-        first = json.loads(prompt[prompt.index("[") :])[0]
+        first = json.loads(json.loads(post.data)["messages"][1]["content"])[0]
         content = "<think>easy</think>" + json.dumps([{"keyword": first, "genre": "Action"}])
         return json.dumps({"choices": [{"message": {"content": content}}]}).encode()
 
-    model = Model(ChatEndpoint(URL, "genres-1", send=label_the_first_keyword))
+    model = ChatEndpoint(URL, "genres-1", send=label_the_first_keyword).as_model()
+    assert model.identity != ChatEndpoint(URL, "genres-2").as_model().identity
     call_log = CallLog(spark, str(tmp_path))
     call_log.classify(table(spark, "keyword string", [("k1",), ("k2",)]), ["keyword"], model)
     assert rows(call_log.mapping()) == bag(("k1", "Action"))

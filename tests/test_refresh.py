@@ -6,7 +6,7 @@ import pytest
 
 from tastetrail.cli import main
 from tastetrail.config import load_config
-from tastetrail.errors import ConfigError
+from tastetrail.errors import ConfigError, InputError
 from tastetrail.plans.refresh import run_full_refresh
 from tastetrail.warehouse.catalog import Warehouse
 from tests.support import ScriptedModel, bag, files_below, line, rows, write_parquet, write_text
@@ -100,6 +100,28 @@ def test_failed_calls_are_repeated_by_the_next_run(spark, config_file, tmp_path,
     assert script.new_calls() == [[keyword] for keyword in failing]
 
 
+def test_only_a_changed_model_is_asked_again(spark, config_file, tmp_path):
+    config, script = load_config(config_file), ScriptedModel(tmp_path, GENRES)
+    run_full_refresh(spark, config, script.model(version="1"))
+    script.new_calls()
+    script.genres = {"a": "Horror"}
+    reports = rows(run_full_refresh(spark, config, script.model(version="2")))
+    assert reports == bag(("engagement", "Low", 1, None), ("stability", "Unchanged", 1, 100.0))
+    assert script.new_calls() == [["a"], ["b"]]
+    assert rows(run_full_refresh(spark, config, script.model(version="1"))) == REPORTS
+    assert script.new_calls() == []
+
+
+def test_a_delivery_without_genres_does_not_pass_off_the_old_fact(spark, config_file, tmp_path):
+    config, model = load_config(config_file), ScriptedModel(tmp_path, GENRES).model()
+    run_full_refresh(spark, config, model)
+    for folder in ("20220602", "20220702"):
+        path = tmp_path / "searches" / folder / "part.parquet"
+        write_parquet(path, "user_id string, keyword string", [("1", "tv"), ("2", "tv")] * 2)
+    with pytest.raises(InputError, match="out of date"):
+        run_full_refresh(spark, config, model)
+
+
 def test_missing_configuration_stops_the_run_before_any_work(spark, config_file, tmp_path):
     config = replace(load_config(config_file), warehouse=None)
     with pytest.raises(ConfigError, match="warehouse"):

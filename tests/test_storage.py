@@ -30,6 +30,20 @@ def test_upserts_and_removals_apply_in_order(spark, tmp_path, compact_every):
     assert len(stored.superseded()) == (2 if compact_every == 2 else 0)
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_base(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), ["key"], compact_every=2)
+    base = [(str(n), 0) for n in range(300)]
+    for step in (base, [("0", None)], [("1", 1)], [("1", 2)]):
+        stored.add(table(spark, SCHEMA, step), removed="value IS NULL")
+
+    assert [path[-1] for path in stored.superseded()] == ["1", "2"]
+    assert spark.read.parquet(str(tmp_path / "v0000000003")).count() == 2
+    assert rows(stored.read()) == bag(("1", 2), *base[2:])
+    for wanted in (base[:3], base[:250]):
+        keys = table(spark, SCHEMA, wanted).select("key")
+        assert rows(stored.read(of=keys)) == bag(("1", 2), *wanted[2:])
+
+
 def test_writing_a_version_again_does_not_repeat_its_rows(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
     for version in (0, 1, 1):
