@@ -1,6 +1,7 @@
 """What all streaming jobs share: one folder for checkpoint and tables, and two ways to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -71,9 +72,9 @@ class UpsertJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.changes(stream).writeStream.outputMode("update").foreachBatch(self.apply)
 
-    def table(self, name: str, *key: str) -> VersionedTable:
+    def table(self, name: str, *key: str, order: Sequence[str] = ()) -> VersionedTable:
         """One of this job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", key)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", key, order=order)
 
     def staged(self, batch: DataFrame) -> DataFrame:
         """A batch as an ordinary table, which can be read twice and is planned adaptively."""

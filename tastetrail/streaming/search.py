@@ -1,5 +1,7 @@
 """Streaming jobs on searches."""
 
+from itertools import chain, pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,15 +10,16 @@ from tastetrail.classification.models import Model, require_model
 from tastetrail.domain import BATCH_SIZE
 from tastetrail.functions.columns import named
 from tastetrail.operators import search, sessions
-from tastetrail.operators.joins import lookup
+from tastetrail.operators.joins import Summary, lookup
 from tastetrail.operators.ranking import top_per_group
-from tastetrail.operators.responses import CALL_FAILED, questions
+from tastetrail.operators.responses import CALL_FAILED, answered_keywords, questions
 from tastetrail.operators.trends import UNCLASSIFIED, monthly_trends
 from tastetrail.storage.scratch import materialize
 from tastetrail.streaming.job import UpsertJob
 
 _USER_DAY = ["user_id", "day"]
 _SPAN = ("session_start", "session_end")
+_DAY_RANGES = 8
 
 
 class SearchTrendStream(UpsertJob):
@@ -38,8 +41,7 @@ class SearchTrendStream(UpsertJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         contenders = self.staged(batch)
         if self.trends.exists(before=batch_id):
-            touched = contenders.select("user_id").distinct()
-            leaders = self.trends.read(before=batch_id).join(touched, "user_id", "semi")
+            leaders = self.trends.read(before=batch_id, of=contenders.select("user_id"))
             contenders = contenders.unionByName(leaders.select(*contenders.columns))
         self.trends.add(monthly_trends(search.monthly_tops(contenders), self.mapping), batch_id)
 
@@ -85,7 +87,8 @@ class SessionStream(UpsertJob):
 
     Spark's session windows need a watermark and would drop late searches. Here the searches are
     kept, and each batch rebuilds the sessions of the user-days that its own searches can reach.
-    Working by day also spreads a very busy user over many tasks.
+    Both tables are sorted by day and user, so other days are not read. Working by day also spreads
+    a very busy user over many tasks.
     """
 
     def __init__(
@@ -93,37 +96,42 @@ class SessionStream(UpsertJob):
     ) -> None:
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
-        self.events = self.table("events")
-        self.sessions = self.table("sessions", "user_id", "session_start")
+        self.events = self.table("events", order=["day", "user_id"])
+        self.sessions = self.table(
+            "sessions", "user_id", "session_start", order=["first_day", "user_id"]
+        )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return sessions.session_events(stream)
+        return sessions.session_events(stream).withColumn("day", F.to_date("searched_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.events.add(batch, batch_id)
         arrived = self.events.written_at(batch_id)
         if not self.sessions.exists(before=batch_id):
-            self.sessions.add(sessions.search_sessions(arrived, self.gap_minutes), batch_id)
+            self.sessions.add(_dated(sessions.search_sessions(arrived, self.gap_minutes)), batch_id)
             return
         touched = self._days_within_reach(arrived)
-        stored = self.sessions.read(before=batch_id).select("user_id", *_SPAN)
-        overlapping = _by_day(stored).join(touched, _USER_DAY, "semi")
+        # A session only ever grows, so it overlaps a day whenever an older version of it does.
+        on_those_days = _overlaps(touched, "first_day", "last_day")
+        stored = self.sessions.read(batch_id, touched.rows.select("user_id"), on_those_days)
+        overlapping = lookup(_by_day(stored.select("user_id", *_SPAN)), touched, _USER_DAY, "semi")
         outdated = materialize(overlapping.drop("day").distinct())
-        rebuilt = sessions.search_sessions(self._events_of(touched, outdated), self.gap_minutes)
-        replacements = rebuilt.unionByName(outdated, allowMissingColumns=True)
+        events = self._events_of(touched.rows, outdated)
+        rebuilt = sessions.search_sessions(events, self.gap_minutes)
+        replacements = _dated(rebuilt.unionByName(outdated, allowMissingColumns=True))
         self.sessions.add(replacements, batch_id, removed="searches IS NULL")
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("first_day", "last_day")
 
-    def _days_within_reach(self, events: DataFrame) -> DataFrame:
+    def _days_within_reach(self, events: DataFrame) -> Summary:
         gap = f"INTERVAL {self.gap_minutes} MINUTES"
         reach = events.selectExpr("user_id", f"searched_at - {gap}", f"searched_at + {gap}")
-        return _by_day(reach.toDF("user_id", *_SPAN)).select(*_USER_DAY).distinct()
+        return _with_days(_by_day(reach.toDF("user_id", *_SPAN)).select(*_USER_DAY).distinct())
 
     def _events_of(self, whole_days: DataFrame, spans: DataFrame) -> DataFrame:
         """The stored searches of some user-days, and of sessions that reach beyond those days."""
-        wanted = (
+        wanted = _with_days(
             whole_days.unionByName(_by_day(spans), allowMissingColumns=True)
             .groupBy(*_USER_DAY)
             .agg(
@@ -134,7 +142,7 @@ class SessionStream(UpsertJob):
                 )
             )
         )
-        events = self.events.read().withColumn("day", F.to_date("searched_at"))
+        events = self.events.read(where=_overlaps(wanted, "day", "day"))
         return lookup(events, wanted, _USER_DAY).where(
             "whole_day OR searched_at BETWEEN since AND until"
         )
@@ -143,8 +151,9 @@ class SessionStream(UpsertJob):
 class KeywordClassificationStream(UpsertJob):
     """Classifies each keyword once, as soon as enough distinct users have searched for it.
 
-    Only the first few users of a keyword are kept as witnesses. A keyword whose call fails stays
-    due and is sent again with the next batch.
+    Only the first few users of a keyword are kept as witnesses, and it falls due in the batch that
+    completes them. If its call fails it waits, and is sent again with the next batch. No batch
+    needs the mapping or the calls of earlier ones.
     """
 
     def __init__(
@@ -159,7 +168,8 @@ class KeywordClassificationStream(UpsertJob):
         self.model = require_model(model)
         self.min_users = min_users
         self.batch_size = batch_size
-        self.witnesses = self.table("witnesses", "keyword", "user_id")
+        self.witnesses = self.table("witnesses", "keyword")
+        self.waiting = self.table("waiting")
         self.mapping = self.table("mapping")
         self.call_log = CallLog(spark, f"{folder}/calls")
 
@@ -167,20 +177,42 @@ class KeywordClassificationStream(UpsertJob):
         return stream.where("user_id IS NOT NULL AND keyword <> ''").select("keyword", "user_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        searchers = batch.distinct()
-        if self.mapping.exists(before=batch_id):
-            searchers = searchers.join(self.mapping.read(before=batch_id), "keyword", "anti")
-        first_users = top_per_group(searchers, ["keyword"], ["user_id"], self.min_users, "place")
-        self.witnesses.add(first_users.drop("place"), batch_id)
-
-        due = self.witnesses.read().groupBy("keyword").count().where(f"count >= {self.min_users}")
-        self.call_log.classify(due.select("keyword"), ["keyword"], self.model, self.batch_size)
+        self.witnesses.add(self._grown_witnesses(batch, batch_id), batch_id)
+        complete = self.witnesses.written_at(batch_id).where(f"size(users) >= {self.min_users}")
+        due = complete.select("keyword")
+        if self.waiting.exists(before=batch_id):
+            due = due.union(self.waiting.read(before=batch_id))
 
         first_call = self.mapping.notes(before=batch_id).get("next_call", 0)
-        answered = self.call_log.read().where(f"batch_id >= {first_call} AND NOT {CALL_FAILED}")
+        # An earlier attempt at this batch may have had some of its answers already.
+        is_retry = self.call_log.next_batch_id() > first_call
+        unasked = self._unanswered(due, first_call) if is_retry else due
+        calls = self.call_log.ask_for(unasked, ["keyword"], self.model, self.batch_size)
+        left_over = self._unanswered(due, first_call) if calls.failed else due.limit(0)
+        self.waiting.replace(left_over, batch_id)
+
+        answered = self.call_log.read(first_call=first_call).where(f"NOT {CALL_FAILED}")
         answers = questions(answered).selectExpr("keyword", "nullif(genre, '') AS genre")
         self.mapping.add(answers, batch_id, notes={"next_call": self.call_log.next_batch_id()})
 
+    def _grown_witnesses(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """``(keyword, users)`` for the batch's keywords that had too few users before it."""
+        first = top_per_group(batch.distinct(), ["keyword"], ["user_id"], self.min_users, "place")
+        arrived = first.groupBy("keyword").agg(*named(users="collect_list(user_id)"))
+        if not self.witnesses.exists(before=batch_id):
+            return arrived
+        arrived = self.staged(arrived)
+        known = self.witnesses.read(before=batch_id, of=arrived.select("keyword"))
+        return (
+            arrived.join(known.toDF("keyword", "earlier"), "keyword", "left")
+            .where(f"earlier IS NULL OR size(earlier) < {self.min_users}")
+            .selectExpr("keyword", "array_union(coalesce(earlier, array()), users) AS users")
+        )
+
+    def _unanswered(self, keywords: DataFrame, first_call: int) -> DataFrame:
+        answered = answered_keywords(self.call_log.read(first_call=first_call))
+        return keywords.join(answered, "keyword", "anti")
+
     def result(self) -> DataFrame:
         return self.mapping.read()
 
@@ -189,3 +221,28 @@ def _by_day(spans: DataFrame) -> DataFrame:
     """One row for each day that a span overlaps."""
     days = "explode(sequence(to_date(session_start), to_date(session_end))) AS day"
     return spans.selectExpr("*", days)
+
+
+def _dated(spans: DataFrame) -> DataFrame:
+    """Add each span's dates, by which Spark can skip Parquet pages; by local times it cannot."""
+    dates = named(first_day="to_date(session_start)", last_day="to_date(session_end)")
+    return spans.select("*", *dates)
+
+
+def _with_days(user_days: DataFrame) -> Summary:
+    return Summary.of(user_days, *named(days="collect_set(unix_date(day))"))
+
+
+def _overlaps(user_days: Summary, start: str, end: str) -> str:
+    """SQL that holds for every span which overlaps one of the days, simple enough to prune scans.
+
+    The days are covered by a few ranges, which are broken at the widest gaps between them.
+    """
+    days = sorted(user_days.measures["days"])
+    gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _DAY_RANGES - 1]
+    borders = sorted([*days[:1], *chain(*gaps), *days[-1:]])
+    within = [
+        f"{end} >= date_from_unix_date({first}) AND {start} <= date_from_unix_date({last})"
+        for first, last in zip(borders[::2], borders[1::2], strict=True)
+    ]
+    return " OR ".join(within) or "false"

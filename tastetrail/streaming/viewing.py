@@ -1,22 +1,27 @@
 """Streaming jobs on viewing records and day files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tastetrail.domain import CATEGORIES, Categories
+from tastetrail.domain import CATEGORIES, OTHER, Categories
+from tastetrail.errors import require_columns
 from tastetrail.functions.columns import named
-from tastetrail.functions.viewing import IS_LATE, app_category, most_watched, tier
+from tastetrail.functions.viewing import IS_LATE, app_category, category_sums, most_watched, tier
+from tastetrail.operators.joins import SALTS
 from tastetrail.operators.lines import ZONE_PARTITIONS, parse_lines, with_zone
-from tastetrail.operators.viewing import contract_totals, daily_profiles
+from tastetrail.operators.viewing import RECORD_COLUMNS, contract_records
 from tastetrail.streaming.job import StreamJob, UpsertJob
 
+# A frequent-items sketch is exact while it has a counter for every value, here for 2,700 years of
+# days. Counters take room only once they are used.
+_COUNTED_DAYS = 1_000_000
+
 
 class ContentFactStream(UpsertJob):
     """Each contract's totals, favourite category and engagement level.
 
-    The state is one profile per contract and day, so a day that is spread over many batches
-    counts once. A batch rewrites only the contracts that it touched.
+    Spark's state store holds a contract's sums and its number of records on each day, so a day that
+    is spread over many batches counts once. A batch reads and writes only the contracts in it.
     """
 
     def __init__(
@@ -24,20 +29,21 @@ class ContentFactStream(UpsertJob):
     ) -> None:
         super().__init__(spark, folder)
         self.categories = categories
-        self.profiles = self.table("profiles", "contract", "log_date")
         self.fact = self.table("fact", "contract")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return daily_profiles(stream, self.categories)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.profiles.add(batch, batch_id)
-        touched = self.profiles.written_at(batch_id).select("contract").distinct()
-        their_days = self.profiles.read().join(touched, "contract", "semi")
-        totals = contract_totals(their_days, categories=self.categories).withColumns(
+        records = contract_records(require_columns(stream, RECORD_COLUMNS, "the viewing log"))
+        days = named(
+            totaldevices=f"approx_top_k(unix_date(log_date), 1, {_COUNTED_DAYS})[0].count",
+            activedays="size(collect_set(log_date))",
+        )
+        totals = records.groupBy("contract").agg(*category_sums(self.categories), *days)
+        return totals.drop(OTHER.column).withColumns(
             {"most_watched": most_watched(self.categories), "engagement_level": tier("activedays")}
         )
-        self.fact.add(totals, batch_id)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.fact.add(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.fact.read()
@@ -56,21 +62,17 @@ class CategoryTotalsStream(UpsertJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         """The records that this batch is the first to see.
 
-        ``dropDuplicates`` would send every copy of a record to the same task, whereas an
-        aggregate merges them before the shuffle. The clock stands still during a batch and its
-        replays, so a record is new exactly when its first and last sighting have the same time.
+        Copies are first dropped within each of several lanes, so a record that is redelivered
+        endlessly does not land in one task.
         """
-        return (
-            stream.withColumn("seen_at", F.current_timestamp())
-            .groupBy(
-                "record_id",
-                "log_date",
-                app_category(self.categories),
-                *named(total_duration="coalesce(total_duration, 0)", late=IS_LATE),
-            )
-            .agg(*named(first="min(seen_at)", last="max(seen_at)"))
-            .where("first = last")
+        records = stream.select(
+            "record_id",
+            "log_date",
+            app_category(self.categories),
+            *named(total_duration="coalesce(total_duration, 0)", late=IS_LATE),
+            *named(lane=f"spark_partition_id() % {SALTS}"),
         )
+        return records.dropDuplicates(["record_id", "lane"]).dropDuplicates(["record_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         added = named(records="1L", total_duration="total_duration", late_records="bigint(late)")

@@ -5,6 +5,8 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tastetrail.classification.models import label_model
+from tastetrail.session import settings
 from tastetrail.sources.day_files import watch_day_files
 from tastetrail.sources.tables import SCHEMAS
 from tastetrail.streaming import search as search_jobs
@@ -14,6 +16,7 @@ from tests.support import (
     april,
     bag,
     line,
+    row_traffic,
     rows,
     search,
     table,
@@ -155,3 +158,50 @@ def test_a_keyword_is_classified_once_and_stays_due_while_calls_fail(spark, tmp_
     mapping = feed.deliver(search("4", "a"), search("4", "c"), crash=True)
     assert rows(mapping) == bag(("a", "Action"), ("b", "Horror"), ("c", None))
     assert script.new_calls() == [["b"]]
+
+
+def test_the_busiest_of_many_days_is_counted_exactly(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "content_log", viewing_jobs.ContentFactStream)
+    feed.deliver(*(view("A", day) for day in range(20_000)), view("A", 7))
+    fact = feed.deliver(view("A", 7), view("A", 8))
+    assert rows(fact.select("totaldevices", "activedays")) == bag((3, 20_000))
+
+
+@pytest.mark.parametrize("job", ["fact", "trends", "sessions", "keywords"])
+def test_a_small_batch_reads_little_of_a_large_history(spark, tmp_path, labels, job):
+    size = 100_000
+    history = [
+        view(f"c{n // 3}", n % 3)
+        if job == "fact"
+        else search(f"u{n % 50_000}", f"k{n // 3}", at=minute(n), search_id=n)
+        for n in range(size)
+    ]
+    setup = {
+        "fact": ("content_log", viewing_jobs.ContentFactStream),
+        "trends": ("search_log", search_jobs.SearchTrendStream, labels),
+        "sessions": ("search_log", search_jobs.SessionStream),
+        "keywords": ("search_log", search_jobs.KeywordClassificationStream, label_model(labels)),
+    }
+    feed = Feed(spark, tmp_path, *setup[job])
+    assert feed.deliver(*history).count() >= size // 3
+    with row_traffic(spark, tmp_path / "events") as traffic:
+        feed.deliver(history[size // 2])
+    assert 0 < traffic["read"] < size / 10
+    assert traffic["shuffled"] < 100
+    assert traffic["written"] < 10
+
+
+def test_a_hot_keyword_is_cut_before_it_meets_any_other_table(spark, tmp_path, labels):
+    job_class = search_jobs.KeywordClassificationStream
+    feed = Feed(spark, tmp_path, "search_log", job_class, label_model(labels))
+    feed.deliver(*(search(user, "a") for user in "123"))
+    no_help = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    batch = [search(str(n), "h" if n % 2 else f"k{n % 100}") for n in range(40_000)]
+    with settings(spark, no_help), row_traffic(spark, tmp_path / "events") as traffic:
+        mapping = feed.deliver(*batch)
+    assert mapping.count() == 2 + 50
+    assert traffic["most_fetched"] < 0.3 * len(batch)
