@@ -32,8 +32,10 @@ def train_genre_classifier(examples: DataFrame, model_path: str) -> PipelineMode
     )
     # A prior of one example per genre keeps all four possible. No keyword has its syllable.
     prior = examples.sparkSession.range(len(GENRES), numPartitions=1).selectExpr("array(' ')", "id")
-    counts = CountVectorizer(inputCol="syllables", outputCol="features")
-    model = Pipeline(stages=[counts, NaiveBayes()]).fit(training.union(prior))
+    training = training.union(prior)
+    every_syllable = training.select(F.explode("syllables")).distinct().count()
+    counts = CountVectorizer(inputCol="syllables", outputCol="features", vocabSize=every_syllable)
+    model = Pipeline(stages=[counts, NaiveBayes()]).fit(training)
     model.save(model_path)
     return model
 

@@ -1,31 +1,35 @@
 """Title suggestions from what similar users search for."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.domain import GENRES
 from tastetrail.functions.columns import literal, named
-from tastetrail.functions.search import genre_columns, genre_counts
-from tastetrail.graphs.audiences import similar_titles
-from tastetrail.operators.joins import lookup
+from tastetrail.learning.factors import as_matrix, co_search_factors, vector_sum
+from tastetrail.operators.joins import Summary, lookup
 from tastetrail.operators.ranking import rank_all, top_per_group
 from tastetrail.operators.search import titles
-from tastetrail.storage.scratch import materialize
+from tastetrail.storage.scratch import materialize, materialize_measured
 
-_NEIGHBOURS = 10
-# A title's neighbours are trusted as if this many of its users had searched for nothing else.
+# A title's audience is trusted as if this many more users had searched for nothing else.
 _SHRINKAGE = 20
-# Adding whole billionths gives the same sum in any order, so that ties always fall alike.
-_EXACT_SUM = "sum(bigint(score * 1e9)) / 1e9"
+_TILE_SIDE = 8192
+# Sums differ in their last digits with the order of adding, which must not decide a tie.
+_SCORE_DIGITS = 7
 
 
-def recommend_titles(history: DataFrame, labels: DataFrame, per_user: int = 10) -> DataFrame:
+def recommend_titles(
+    history: DataFrame, labels: DataFrame, per_user: int = 10, rank: int = 32
+) -> DataFrame:
     """The best ``per_user`` titles of the history that each of its users has not searched for.
 
-    A title scores for the share of its neighbours' audiences that also searched for it, over the
-    user's own titles, and for its popularity within its genre, weighted by the user's taste for
-    that genre. Candidates are those neighbours and the most popular unseen titles of each genre,
-    so the work grows with the history and not with users times titles.
+    A title scores for the share of the audiences of the user's own titles that also searched for
+    it, as estimated by ``rank`` factors, and for its popularity within its genre, weighted by the
+    user's taste for that genre. Both parts are inner products, so every title is considered.
     """
     searched = materialize(
         history.where("user_id IS NOT NULL")
@@ -33,59 +37,71 @@ def recommend_titles(history: DataFrame, labels: DataFrame, per_user: int = 10)
         .select("user_id", "keyword", "genre")
         .distinct()
     )
-    catalogue = _catalogue(searched)
-    links = materialize(
-        lookup(searched, catalogue.select("keyword", "title"), "keyword").drop("keyword")
-    )
-    neighbours = (
-        similar_titles(links.drop("genre"), _NEIGHBOURS, min_common=2)
-        .join(catalogue, "title")
-        .selectExpr("title", "related", f"common_users / (audience + {_SHRINKAGE}) AS score")
-    )
-    # A null score marks a title that the user already knows.
-    evidence = (
-        _popular_by_taste(links, catalogue, per_user)
-        .union(lookup(links, neighbours, "title").select("user_id", "related", "score"))
-        .union(links.selectExpr("user_id", "title", "NULL"))
-    )
-    # One shuffle serves both the sum and the ranking. Even the busiest user brings no more than a
-    # dozen rows per title of the catalogue.
-    unseen = (
-        evidence.repartition("user_id")
-        .groupBy("user_id", "title")
-        .agg(*named(score=_EXACT_SUM, seen="any(score IS NULL)"))
-        .where("NOT seen")
+    audiences = searched.groupBy("keyword", "genre").agg(*named(audience="count(*)"))
+    numbered, n_titles = rank_all(audiences, ["keyword"], "title")
+    in_genre = [f"int(genre = {literal(genre)})" for genre in GENRES]
+    genre_audiences = ", ".join(f"greatest(sum({flag} * audience), 1)" for flag in in_genre)
+    catalogue = Summary.of(numbered, *named(genre_audiences=f"array({genre_audiences})"))
+    links = materialize(lookup(searched.drop("genre"), catalogue, "keyword").drop("keyword"))
+    sources, targets = co_search_factors(links.select("user_id", "title"), rank)
+
+    taste = ", ".join(f"sum({flag}) + 0.5D" for flag in in_genre)
+    users = (
+        lookup(links, sources, "title")
+        .groupBy("user_id")
+        .agg(vector_sum(rank, f"1 / (audience + {_SHRINKAGE})"), *named(taste=f"array({taste})"))
+        .selectExpr("user_id", "vector || taste AS vector")
     )
-    best = top_per_group(
-        unseen, ["user_id"], [F.desc("score"), "title"], per_user, "suggestion_rank"
+    totals = zip(in_genre, catalogue.measures["genre_audiences"], strict=True)
+    popularity = ", ".join(f"{flag} * audience / {total}" for flag, total in totals)
+    offers = lookup(targets, catalogue, "title").selectExpr(
+        "title", f"vector || array({popularity}) AS vector"
     )
+    scored = _best_unseen_per_tile(users, offers, links, n_titles, per_user, rank + len(GENRES))
+    order = [F.desc("score"), "title"]
+    best = top_per_group(scored, ["user_id"], order, per_user, "suggestion_rank")
     return lookup(best, catalogue, "title").select("user_id", "suggestion_rank", "keyword", "score")
 
 
-def _catalogue(searched: DataFrame) -> DataFrame:
-    """The titles, numbered genre by genre from the most popular one down."""
-    audiences = searched.groupBy("keyword", "genre").agg(*named(audience="count(*)"))
-    numbered, _ = rank_all(audiences, ["genre", F.desc("audience"), "keyword"], "title")
-    return materialize(numbered)
+def _best_unseen_per_tile(
+    users: DataFrame, offers: DataFrame, links: DataFrame, n_titles: int, per_user: int, width: int
+) -> DataFrame:
+    """Score blocks of users against blocks of titles, giving out only each user's best few."""
 
+    def best_in_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by("title")
+        numbers, vectors = offered["title"].to_numpy(), as_matrix(offered["vector"], width)
+        owners, chosen, values = [], [], []
+        wishes = zip(as_matrix(asking["vector"], width), asking["seen"].to_pylist(), strict=True)
+        for owner, (wish, seen) in enumerate(wishes):
+            unseen = np.delete(np.arange(len(numbers)), np.searchsorted(numbers, seen or []))
+            scores = (vectors @ wish).round(_SCORE_DIGITS)[unseen]
+            too_many = len(scores) > per_user
+            least = np.partition(scores, -per_user)[-per_user] if too_many else -np.inf
+            contenders = np.flatnonzero(scores >= least)
+            best = contenders[np.argsort(-scores[contenders], kind="stable")[:per_user]]
+            owners += [owner] * len(best)
+            chosen += numbers[unseen[best]].tolist()
+            values += scores[best].tolist()
+        return pa.table(
+            {
+                "user_id": asking["user_id"].take(pa.array(owners, pa.int64())),
+                "title": pa.array(chosen, pa.int64()),
+                "score": pa.array(values, pa.float64()),
+            }
+        )
 
-def _popular_by_taste(links: DataFrame, catalogue: DataFrame, per_user: int) -> DataFrame:
-    """Per user, enough of each genre's top titles that ``per_user`` of them are unseen."""
-    # One row per genre.
-    genres = catalogue.groupBy("genre").agg(
-        *named(first="min(title)", last="max(title)", genre_audience="sum(audience)")
-    )
-    by_genre = ", ".join(f"{literal(g)}, {name}" for g, name in genre_columns("seen").items())
-    tastes = (
-        links.groupBy("user_id")
-        .agg(*genre_counts("seen"))
-        .selectExpr("user_id", f"stack({len(GENRES)}, {by_genre}) AS (genre, seen)")
-    )
-    candidates = tastes.join(F.broadcast(genres), "genre").selectExpr(
-        "user_id",
-        "(seen + 0.5D) / genre_audience AS weight",
-        f"explode(sequence(first, least(last, first + seen + {per_user} - 1))) AS title",
-    )
-    return lookup(candidates, catalogue, "title").selectExpr(
-        "user_id", "title", "weight * audience AS score"
+    users, measured = materialize_measured(users, *named(users="count(*)"))
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    rows = max(cores, math.ceil(measured["users"] / _TILE_SIDE))
+    column = f"title DIV {_TILE_SIDE}"
+    seen = links.groupBy("user_id", *named(col=column)).agg(*named(seen="collect_list(title)"))
+    every_column = f"explode(sequence(0L, {n_titles // _TILE_SIDE}L))"
+    asking = users.select("*", *named(row=f"pmod(xxhash64(user_id), {rows})", col=every_column))
+    offered = offers.select("*", *named(row=f"explode(sequence(0L, {rows - 1}L))", col=column))
+    return (
+        asking.join(seen.hint("merge"), ["user_id", "col"], "left")
+        .groupBy("row", "col")
+        .cogroup(offered.groupBy("row", "col"))
+        .applyInArrow(best_in_tile, "user_id string, title long, score double")
     )
