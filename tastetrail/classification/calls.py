@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tastetrail.classification.models import Model, Request
-from tastetrail.classification.prompt import prompt
+from tastetrail.classification.prompt import INSTRUCTION, prompt
 from tastetrail.domain import BATCH_SIZE
 from tastetrail.functions.columns import named
 
@@ -19,14 +19,14 @@ def assign_batches(ranked: DataFrame, batch_size: int = BATCH_SIZE, first: int =
     return ranked.select("*", *named(batch_id=f"{first} + (keyword_rank - 1) DIV {batch_size}"))
 
 
-def build_requests(questions: DataFrame) -> DataFrame:
+def build_requests(questions: DataFrame, instruction: str = INSTRUCTION) -> DataFrame:
     """One row per ``batch_id`` with its keywords in rank order, their hints and the prompt."""
     hint = "hint" if "hint" in questions.columns else "string(NULL) AS hint"
     return (
         questions.groupBy("batch_id")
         .agg(*named(entries=f"sort_array(collect_list(struct(keyword_rank, keyword, {hint})))"))
         .select("batch_id", *named(keywords="entries.keyword", hints="entries.hint"))
-        .withColumn("prompt", prompt("keywords"))
+        .withColumn("prompt", prompt("keywords", instruction))
     )
 
 
@@ -38,15 +38,17 @@ def call_model(questions: DataFrame, model: Model) -> DataFrame:
     """
     if model.add_hints:
         questions = model.add_hints(questions)
-    requests = build_requests(questions.repartition(model.max_concurrent_calls, "batch_id"))
-    return requests.mapInArrow(partial(_answer_all, model.answer), CALL_SCHEMA)
+    per_task = questions.repartition(model.max_concurrent_calls, "batch_id")
+    requests = build_requests(per_task, model.instruction)
+    return requests.mapInArrow(partial(_answer_all, model.answer, model.instruction), CALL_SCHEMA)
 
 
 def _answer_all(
-    answer: Callable[[Request], str], batches: Iterator[pa.RecordBatch]
+    answer: Callable[[Request], str], instruction: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        outcomes = [_attempt(answer, Request(**row)) for row in batch.to_pylist()]
+        requests = (Request(**row, instruction=instruction) for row in batch.to_pylist())
+        outcomes = [_attempt(answer, request) for request in requests]
         yield pa.record_batch(
             {
                 "batch_id": batch["batch_id"],

@@ -39,19 +39,14 @@ class ChatEndpoint:
     def __post_init__(self) -> None:
         self._credentials()
 
-    def as_model(self, max_concurrent_calls: int = 4) -> Model:
-        """A model whose stored answers are tied to this endpoint's address and model name."""
-        return Model(self, max_concurrent_calls, version=f"{self.name}:{stamp_of(self.url)[:16]}")
+    def as_model(self, **options) -> Model:
+        """A :class:`Model` whose stored answers are tied to this endpoint's address and name."""
+        return Model(self, version=f"{self.name}:{stamp_of(self.url)[:16]}", **options)
 
     def __call__(self, request: Request) -> str:
-        # What viewers typed travels apart from the instruction, so that it cannot pass for one.
-        instruction, bracket, keywords = request.prompt.partition("[")
         body = {
             "model": self.name,
-            "messages": [
-                {"role": "system", "content": instruction},
-                {"role": "user", "content": bracket + keywords},
-            ],
+            "messages": request.messages,
             "temperature": 0,
             "max_tokens": self.max_tokens,
         }

@@ -23,6 +23,15 @@ class Request:
     keywords: list[str]
     hints: list[str | None]
     prompt: str
+    instruction: str = ""
+
+    @property
+    def messages(self) -> list[dict[str, str]]:
+        """The prompt for a chat model. What viewers typed stays apart from the instruction."""
+        return [
+            {"role": "system", "content": self.instruction},
+            {"role": "user", "content": self.prompt.removeprefix(self.instruction)},
+        ]
 
 
 @dataclass(frozen=True)
@@ -38,7 +47,8 @@ class Model:
         add_hints: Optionally adds a text column ``hint`` to a table of keywords. This lets a
             model draw on a catalogue of any size through a join.
         version: Any text that changes when the model's answers may. Stored answers count only
-            for the version and prompt that they were given under.
+            for the version and instruction that they were given under.
+        instruction: What the model is told before each list of keywords.
     """
 
     answer: Callable[[Request], str]
@@ -46,6 +56,7 @@ class Model:
     calls_per_commit: int | None = 500
     add_hints: Callable[[DataFrame], DataFrame] | None = None
     version: str = ""
+    instruction: str = INSTRUCTION
 
     def __post_init__(self) -> None:
         if self.max_concurrent_calls < 1:
@@ -55,8 +66,8 @@ class Model:
 
     @property
     def identity(self) -> str:
-        """The version and a fingerprint of the prompt, as recorded with every call."""
-        return f"{self.version} prompt:{stamp_of(INSTRUCTION)[:16]}".lstrip()
+        """The version and a fingerprint of the instruction, as recorded with every call."""
+        return f"{self.version} instruction:{stamp_of(self.instruction)[:16]}".lstrip()
 
 
 def require_model(model: Model | None) -> Model:

@@ -25,6 +25,6 @@ Answer with one JSON array and nothing else. Each element is an object with the
 Keywords: """
 
 
-def prompt(keywords: Column | str = "keywords") -> Column:
+def prompt(keywords: Column | str = "keywords", instruction: str = INSTRUCTION) -> Column:
     """The instruction followed by the keywords as a JSON array, non-ASCII text left readable."""
-    return F.concat(F.lit(INSTRUCTION), F.to_json(keywords))
+    return F.concat(F.lit(instruction), F.to_json(keywords))

@@ -5,18 +5,22 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastetrail.classification.hosted import ChatEndpoint
 from tastetrail.classification.models import Model, label_model
 from tastetrail.config import Config, ModelConfig, load_config
+from tastetrail.domain import SEARCH_MONTHS
 from tastetrail.errors import ConfigError, InputError
 from tastetrail.operators.search import name_months
+from tastetrail.plans.archive import run_archive_job
 from tastetrail.plans.content import run_content_job
+from tastetrail.plans.erasure import SearchStore
 from tastetrail.plans.mapping import classify_vocabulary
 from tastetrail.plans.refresh import REFRESH_SECTIONS, publish_warehouse, run_full_refresh
-from tastetrail.plans.search import run_search_job
+from tastetrail.plans.search import reclassify, run_search_job
 from tastetrail.plans.sharing import run_sample_job
 from tastetrail.queries.listing import all_queries
 from tastetrail.session import build_session, settings
@@ -52,9 +56,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 def configured_model(spark: SparkSession, config: ModelConfig) -> Model:
     """The model that a configuration's ``model`` section describes."""
     if config.labels_path:
-        return label_model(read_checked(spark, [config.labels_path], ["keyword", "genre"]))
-    endpoint = ChatEndpoint(config.url, config.name, config.api_key_variable)
-    return endpoint.as_model(config.max_concurrent_calls)
+        model = label_model(read_checked(spark, [config.labels_path], ["keyword", "genre"]))
+    else:
+        endpoint = ChatEndpoint(config.url, config.name, config.api_key_variable)
+        model = endpoint.as_model(max_concurrent_calls=config.max_concurrent_calls)
+    return replace(model, instruction=config.instruction or model.instruction)
 
 
 def _content(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
@@ -76,6 +82,12 @@ def _search(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
     return name_months(run.fact, config.search.months)
 
 
+def _reclassify(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
+    """rebuild the search fact with a changed model, and count what that did to its users"""
+    changes = reclassify(spark, config.search, configured_model(spark, config.model))
+    return changes.groupBy("outcome").count().orderBy("outcome")
+
+
 def _classify(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
     """classify every keyword of the two months, with no budget"""
     model, search = configured_model(spark, config.model), config.search
@@ -106,6 +118,19 @@ def _sample(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
     return run_sample_job(spark, config.sample)
 
 
+def _archive(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
+    """store each search of a tree of Parquet deliveries once, by month"""
+    archive = run_archive_job(spark, args.deliveries, args.output)
+    return archive.groupBy("period").count().orderBy("period")
+
+
+def _erase(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
+    """erase users from the search logs, the search fact and its dimensions in a folder"""
+    salt = config.sample.salt if config.sample else ""
+    months = config.search.months if config.search else SEARCH_MONTHS
+    return SearchStore(spark, args.folder, salt, months).erase(read_checked(spark, [args.requests]))
+
+
 def _query(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
     """run a ready-made query on a folder of archive tables"""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -128,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("content", _content, "content_interactions")
     add("search", _search, "search", "model")
+    add("reclassify", _reclassify, "search", "model")
     add("warehouse", _warehouse, *REFRESH_SECTIONS)
     add("refresh", _refresh, *REFRESH_SECTIONS, "model")
     add("sample", _sample, "sample")
@@ -138,6 +164,12 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("folder", help="where the records, the quarantine and the progress are kept")
     watch.add_argument("--interval", help="keep running and look this often, e.g. '5 minutes'")
     watch.add_argument("--files-per-batch", type=int, default=1000)
+    archive = add("archive", _archive)
+    archive.add_argument("deliveries", help="the folder to read, at any depth")
+    archive.add_argument("output", help="the archive to replace")
+    erase = add("erase", _erase)
+    erase.add_argument("folder", help="where the tables lie under their names")
+    erase.add_argument("requests", help="a Parquet table with the column user_id")
     query = add("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data_dir")

@@ -112,6 +112,7 @@ class ModelConfig:
     api_key_variable: str | None = None
     max_concurrent_calls: int = 4
     labels_path: str | None = None
+    instruction: str | None = None
 
     def __post_init__(self) -> None:
         _check_counts(self, "max_concurrent_calls")

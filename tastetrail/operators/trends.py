@@ -104,6 +104,36 @@ def keywords_behind_transitions(fact: DataFrame, per_transition: int = 5) -> Dat
     )
 
 
+def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every user of two search facts, with their genres and trend in each and the ``outcome``."""
+    keywords = ("most_search_before", "most_search_after")
+
+    def side(fact: DataFrame, age: str) -> DataFrame:
+        return fact.selectExpr(
+            "user_id",
+            f"struct({', '.join(keywords)}) AS {age}_keywords",
+            f"category_before AS {age}_before",
+            f"category_after AS {age}_after",
+            f"trending_type AS {age}_trend",
+        )
+
+    outcome = """
+        CASE
+            WHEN old_trend IS NULL THEN 'added'
+            WHEN new_trend IS NULL THEN 'dropped'
+            WHEN old_before = new_before AND old_after = new_after THEN 'same'
+            ELSE 'relabelled'
+        END
+    """
+    both = side(old, "old").join(side(new, "new"), "user_id", "full")
+    return both.selectExpr(
+        "user_id",
+        *(f"coalesce(new_keywords, old_keywords).{name} AS {name}" for name in keywords),
+        *(f"{age}_{part}" for age in ("old", "new") for part in ("before", "after", "trend")),
+        f"{outcome} AS outcome",
+    )
+
+
 def genre_mix_shift(
     searches: DataFrame, labels: DataFrame, months: MonthPair = SEARCH_MONTHS
 ) -> DataFrame:

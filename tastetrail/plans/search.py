@@ -12,8 +12,9 @@ from tastetrail.domain import SEARCH_MONTHS, MonthPair
 from tastetrail.functions.columns import named
 from tastetrail.operators.joins import Summary
 from tastetrail.operators.search import budgeted_keywords, period_pairs, search_fact
+from tastetrail.operators.trends import fact_changes
 from tastetrail.sources.search_files import read_months
-from tastetrail.storage.parquet import overwrite, require_separate
+from tastetrail.storage.parquet import overwrite, read_if_present, require_separate
 from tastetrail.storage.scratch import materialize
 from tastetrail.warehouse.facts import from_stored, search_columns, to_stored
 
@@ -50,6 +51,19 @@ def run_search_job(spark: SparkSession, config: SearchConfig, model: Model) -> S
     return SearchRun(run.fact, run.written, calls)
 
 
+def reclassify(spark: SparkSession, config: SearchConfig, model: Model) -> DataFrame:
+    """Run the search job with a changed model, and compare its fact with the one stored before.
+
+    A missing fact counts as empty, and so does that of a run in which no keyword got a genre.
+    """
+    stored = read_if_present(spark, [config.output_path])
+    # The earlier fact is set aside before the job overwrites it.
+    columns = search_columns(config.months)
+    old = None if stored is None else materialize(from_stored(stored, columns))
+    new = run_search_job(spark, config, model).fact
+    return fact_changes(new.limit(0) if old is None else old, new)
+
+
 def build_search_fact(
     pairs: DataFrame, mapping: DataFrame, output_path: str | None, months: MonthPair = SEARCH_MONTHS
 ) -> SearchRun:

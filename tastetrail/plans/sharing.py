@@ -3,18 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastetrail.config import SampleConfig
-from tastetrail.errors import ConfigError
 from tastetrail.operators.sampling import draw_users, pseudonymize, rows_of_users
 from tastetrail.sources.mixed_files import find_mixed_files
-from tastetrail.storage.location import Location
-from tastetrail.storage.parquet import overwrite, require_separate
+from tastetrail.storage.parquet import overwrite, require_outside
 
 
 def run_sample_job(spark: SparkSession, config: SampleConfig) -> DataFrame:
     """Store all rows of a reproducible draw of users, with every column but the raw id."""
-    require_separate(spark, config.output_path, config.base_path)
-    if Location(spark, config.base_path).contains(Location(spark, config.output_path)):
-        raise ConfigError("a sample below its input folder would be read as input by the next run")
+    require_outside(spark, config.output_path, config.base_path)
     files = find_mixed_files(spark, config.base_path)
     drawn = draw_users(files.read(only=["user_id"]), config.users, config.seed, config.salt)
     sample = rows_of_users(files.read(), drawn, config.salt)

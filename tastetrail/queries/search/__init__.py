@@ -7,8 +7,9 @@ from tastetrail.config import SearchConfig
 from tastetrail.operators import search, trends
 from tastetrail.operators.responses import keyword_mapping
 from tastetrail.operators.search import name_months
-from tastetrail.plans.search import build_search_fact, run_search_job
+from tastetrail.plans.search import build_search_fact, reclassify, run_search_job
 from tastetrail.queries import inputs
+from tastetrail.storage.scratch import materialize_table
 
 
 def search_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,16 @@ def search_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_months(run_search_job(spark, config, model).fact)
 
 
+def search_reclassification_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes for each user when the labels take over from the recorded model answers."""
+    config = SearchConfig(
+        inputs.search_folders(spark, data_dir), inputs.scratch_path(spark, "fact")
+    )
+    recorded = materialize_table(keyword_mapping(inputs.model_calls(spark, data_dir)))
+    run_search_job(spark, config, label_model(recorded))
+    return name_months(reclassify(spark, config, label_model(inputs.labels(spark, data_dir))))
+
+
 def search_fact_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the search fact from recorded model answers, with no new call."""
     mapping = keyword_mapping(inputs.model_calls(spark, data_dir))

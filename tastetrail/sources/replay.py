@@ -30,12 +30,12 @@ FileWriter = Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], None]
 def restore_day_files(lines: DataFrame, folder: str) -> str:
     """Write archived viewing lines under their file names, each as a folder of text parts."""
     rows = lines.selectExpr("file_name", r"raw_line || '\n' AS text")
-    return _restore(rows, "file_name", folder, _write_text, part_suffix=".txt")
+    return _restore(rows, "file_name", folder, _write_text, part_name="part-{:05d}.txt")
 
 
-def restore_search_folders(searches: DataFrame, folder: str) -> str:
-    """Write archived searches into their Parquet delivery folders."""
-    return _restore(searches, "folder", folder, _write_parquet, part_suffix=".parquet")
+def restore_search_folders(searches: DataFrame, folder: str, stem: str = "part") -> str:
+    """Write archived searches into their delivery folders, as Parquet files named by ``stem``."""
+    return _restore(searches, "folder", folder, _write_parquet, part_name=stem + "-{:05d}.parquet")
 
 
 def restore_exports(exports: DataFrame, folder: str) -> str:
@@ -73,16 +73,15 @@ def _segment(name: str) -> str:
 
 
 def _restore(
-    rows: DataFrame, name: str, folder: str, write: FileWriter, part_suffix: str | None = None
+    rows: DataFrame, name: str, folder: str, write: FileWriter, part_name: str | None = None
 ) -> str:
-    """One entry per value of ``name``: a file or, with a suffix, a folder that many tasks fill."""
+    """One entry per value of ``name``: a file or, with a part name, a folder of many parts."""
     root_uri = Location(rows.sparkSession, folder).arrow_uri()
 
     def relative_path(entry: str) -> str:
-        if part_suffix is None:
+        if part_name is None:
             return "/".join(map(_segment, entry.split("/")))
-        part = f"part-{TaskContext.get().partitionId():05d}{part_suffix}"
-        return f"{_segment(entry)}/{part}"
+        return f"{_segment(entry)}/{part_name.format(TaskContext.get().partitionId())}"
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(root_uri)

@@ -47,9 +47,18 @@ def require_separate(spark: SparkSession, output: str, *inputs: str) -> None:
             raise ConfigError(f"the output folder {output} would overwrite {path}")
 
 
-def overwrite(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a Parquet folder and return what is now stored there."""
-    rows.write.mode("overwrite").parquet(path)
+def require_outside(spark: SparkSession, output: str, tree: str) -> None:
+    """:func:`require_separate`, for an input folder that is read at any depth."""
+    require_separate(spark, output, tree)
+    if Location(spark, tree).contains(Location(spark, output)):
+        raise ConfigError(f"the output folder {output} would be read as input by the next run")
+
+
+def overwrite(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace a Parquet folder, with all its partitions, and return what is now stored there."""
+    spread = rows.hint("rebalance", *partition_by) if partition_by else rows
+    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=partition_by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

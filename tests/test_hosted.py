@@ -13,7 +13,7 @@ from tastetrail.errors import ConfigError
 from tests.support import bag, rows, table
 
 URL = "https://models.example.com/v1/chat/completions"
-REQUEST = Request(0, ["a"], [None], 'Name the genres of ["a"]')
+REQUEST = Request(0, ["a"], [None], 'Name the genres of ["a"]', "Name the genres of ")
 
 
 def endpoint_that_fails_with(*failures, **options):

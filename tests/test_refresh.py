@@ -8,6 +8,7 @@ from tastetrail.cli import main
 from tastetrail.config import load_config
 from tastetrail.errors import ConfigError, InputError
 from tastetrail.plans.refresh import run_full_refresh
+from tastetrail.plans.search import reclassify
 from tastetrail.warehouse.catalog import Warehouse
 from tests.support import ScriptedModel, bag, files_below, line, rows, write_parquet, write_text
 
@@ -112,6 +113,24 @@ def test_only_a_changed_model_is_asked_again(spark, config_file, tmp_path):
     assert script.new_calls() == []
 
 
+def test_a_new_instruction_never_falls_back_on_old_answers(spark, config_file, tmp_path):
+    config, script = load_config(config_file).search, ScriptedModel(tmp_path, GENRES)
+
+    def outcomes(**options):
+        changes = reclassify(spark, config, script.model(**options))
+        return dict(changes.select("user_id", "outcome").collect()), script.new_calls()
+
+    assert outcomes() == ({"1": "added", "2": "added"}, [["a"], ["b"]])
+    brief = {"instruction": "Be [brief]."}
+    assert outcomes(fail_on="b", **brief) == ({"1": "same", "2": "dropped"}, [["a"], ["b"]])
+    script.genres = {"b": "Action"}
+    assert outcomes(**brief) == ({"1": "same", "2": "added"}, [["b"]])
+    assert outcomes() == ({"1": "same", "2": "relabelled"}, [])
+    stored = files_below(tmp_path / "out" / "search")
+    assert outcomes(version="down", fail_on="ab")[0] == {"1": "dropped", "2": "dropped"}
+    assert files_below(tmp_path / "out" / "search") == stored
+
+
 def test_a_delivery_without_genres_does_not_pass_off_the_old_fact(spark, config_file, tmp_path):
     config, model = load_config(config_file), ScriptedModel(tmp_path, GENRES).model()
     run_full_refresh(spark, config, model)
@@ -129,7 +148,7 @@ def test_missing_configuration_stops_the_run_before_any_work(spark, config_file,
     assert not (tmp_path / "out").exists()
 
 
-def test_the_stages_run_one_by_one_from_the_command_line(config_file, tmp_path, capsys):
+def test_the_stages_run_one_by_one_from_the_command_line(spark, config_file, tmp_path, capsys):
     def output_of(*command):
         assert main([*command, "--config", config_file]) == 0
         return capsys.readouterr().out
@@ -144,6 +163,11 @@ def test_the_stages_run_one_by_one_from_the_command_line(config_file, tmp_path,
     assert "2022-04-01" in output_of("watch", str(tmp_path / "records"))
     assert "anon_user_id" in output_of("sample")
     assert "Horror" in output_of("classify", str(tmp_path / "vocabulary"))
+    assert "same" in output_of("reclassify")
+    assert "202207" in output_of("archive", str(tmp_path / "searches"), str(tmp_path / "archive"))
+    write_parquet(tmp_path / "requests.parquet", "user_id string", [("2",)])
+    output_of("erase", str(tmp_path / "out" / "warehouse"), str(tmp_path / "requests.parquet"))
+    assert rows(spark.table(f"{tmp_path.name}.dim_user")) == bag(("1",))
 
 
 def test_ready_made_queries_run_from_the_command_line(

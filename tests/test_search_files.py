@@ -143,7 +143,7 @@ def test_csv_values_survive_a_round_trip(spark, tmp_path, width):
             expected.append(tuple(value or None for value in record.values()))
         write_text(tmp_path / f"{number}.csv", text.getvalue())
 
-    result = find_mixed_files(spark, str(tmp_path), csv_columns=names).read()
+    result = find_mixed_files(spark, str(tmp_path), text_columns=names).read()
     assert rows(result.select(*(f"`{name}`" for name in names))) == bag(*expected)
 
 
