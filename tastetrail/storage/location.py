@@ -59,6 +59,10 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._handle)
 
+    def file_size(self) -> int | None:
+        """The size in bytes; ``None`` for a folder or a missing file."""
+        return self._file_system.getFileStatus(self._handle).getLen() if self.is_file() else None
+
     def contains(self, other: Location) -> bool:
         """Whether ``other`` is this location or lies below it."""
         return f"{other.qualified()}/".startswith(f"{self.qualified().rstrip('/')}/")
