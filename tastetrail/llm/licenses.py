@@ -51,6 +51,21 @@ EQUIVALENT_WORDS = {
     "wilful": "willful",
 }
 
+# The canonical digests of the official texts that are too long to bundle. The second Apache entry
+# is the licence without its appendix. They must be taken again if the canonical form changes.
+LONG_LICENSES = [
+    ("Apache-2.0", "6f675cc73646bb92fb7b327b6f4639209f1f899ade963341845570fbd291b789"),
+    ("Apache-2.0", "a4f386809f17360ea2ca2669ab7e900b0c8599ee1f4b71480603bb26801a7a47"),
+    ("CC0-1.0", "b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a"),
+    ("GFDL-1.3-only", "d476eb62f234898b510a9fa64d5c46f8634626004f69b955df0d237060220fa5"),
+    ("GPL-2.0-only", "c12db85107cfff8ad5fff376ea54b3df817edeeafaaae315183444f6d3cf55fc"),
+    ("GPL-3.0-only", "2fa3c6bc021b82a5df42512e987086f84fac319f4f44c0393cb0341e3b728014"),
+    ("LGPL-2.1-only", "82b3b7413e20427e3d7270a6d90c943158f18dccd74d78fc8067ec45f48f6ab0"),
+    ("LGPL-3.0-only", "ab857303cd104f0c51897ae82fb83adcc6f394e2df6f19ce3da8375b998050a5"),
+    ("MPL-1.1", "2205d6f9eea4120f138dac498877518ea58f24e8b9b636d92049d712a9bcd425"),
+    ("MPL-2.0", "7c55c4c1bee6de51aea0c99afbc4668ca165c8ca27f3e7b72ae0e0eed5c99013"),
+]
+
 # The names by which one-line notices refer to each licence, besides its SPDX identifier.
 LICENSE_NAMES = {
     "0BSD": ["Zero-Clause BSD License"],
@@ -92,13 +107,23 @@ _COPYRIGHT_LINE = (
     rf"(?m)^{_DECORATION}(?:copyright\h*+(?:\(c\)|©|[\[<]|\d{{4}})|©|\(c\)\h*+\d{{4}}).*+"
     rf"(?:\R{_DECORATION}all rights reserved\.?\h*+$)?"
 )
+# The number of a list item, which another copy may show as a bullet.
+_ITEM_NUMBER = r"[.:;]\s[^\p{L}\p{N}]{0,40}+\d{1,2}[.)](?=\s)"
 
 
 def canonical_text(text: Column) -> Column:
-    """Lower case, without copyright lines, punctuation or spacing, and in one spelling."""
+    """Lower case and one spelling, without copyright lines, numbering, punctuation or spacing."""
+    return _respelled(_unclaimed(text))
+
+
+def _unclaimed(text: Column) -> Column:
+    return F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+
+
+def _respelled(text: Column) -> Column:
     spellings = F.create_map(*(F.lit(word) for pair in EQUIVALENT_WORDS.items() for word in pair))
-    unclaimed = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
-    words = F.regexp_extract_all(unclaimed, F.lit(r"[\p{L}\p{N}]+|&"), 0)
+    unnumbered = F.regexp_replace(text, _ITEM_NUMBER, " ")
+    words = F.regexp_extract_all(unnumbered, F.lit(r"[\p{L}\p{N}]+|&"), 0)
 
     def respell(word: Column) -> Column:
         return F.when(word.isin(*EQUIVALENT_WORDS), spellings[word]).otherwise(word)
@@ -106,13 +131,13 @@ def canonical_text(text: Column) -> Column:
     return F.concat_ws("", F.transform(words, respell))
 
 
-def canonical_digest(text: Column) -> Column:
-    """The SHA-256 of :func:`canonical_text`, in hexadecimal."""
-    return F.sha2(canonical_text(text), 256)
+def license_digests(texts: DataFrame) -> DataFrame:
+    """From ``(license, text)`` to ``(license, digest)``: the SHA-256 of :func:`canonical_text`."""
+    return texts.select("license", F.sha2(canonical_text(F.col("text")), 256).alias("digest"))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``(license, text)``: the bundled licence texts and headers, and the usual notices."""
+    """``(license, digest)`` for the common licences, their headers and the usual notices."""
     folder = resources.files(__package__) / "license_texts"
     known = [(RIGHTS_RESERVED, "All rights reserved.")]
     for file in folder.iterdir():
@@ -124,7 +149,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         notices = product(*NOTICE_PHRASES, [identifier, *names], ["", "License"])
         known += [(identifier, " ".join(phrases)) for phrases in notices]
         known.append((identifier, f"SPDX-License-Identifier: {identifier}"))
-    return spark.createDataFrame(known, "license string, text string")
+    short = license_digests(spark.createDataFrame(known, "license string, text string"))
+    return short.union(spark.createDataFrame(LONG_LICENSES, "license string, digest string"))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -134,20 +160,19 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     else, in order, all that a paragraph or a line is. Null and empty texts match nothing. Rows that
     agree in id and canonical text give one row.
 
-    ``known`` is a table of ``(license, text)`` of any size, by default :func:`known_licenses`. If
-    several of its licences have the same canonical text, the first by name is reported.
+    ``known`` holds :func:`license_digests`, any number of them, by default :func:`known_licenses`.
+    If several of its licences have the same digest, the first by name is reported.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
     digests = (
-        known.select("license", canonical_digest(F.col("text")).alias("part"))
-        .groupBy("part")
+        known.groupBy(F.col("digest").alias("part"))
         .agg(*named(license="min(license)"))
         .where("part <> sha2('', 256)")
     )
-    text = F.coalesce("text", F.lit(""))
-    parts = F.concat(F.array(text), F.split(text, r"\n[\h\r]*+\n"), F.split(text, "\n"))
-    part_digests = F.transform(F.array_distinct(parts), canonical_digest)
-    hashed = docs.select("doc_id", part_digests.alias("all"))
+    texts = docs.select("doc_id", _unclaimed(F.coalesce("text", F.lit(""))).alias("text"))
+    parts = F.concat(F.array("text"), F.split("text", r"\n[\h\r]*+\n"), F.split("text", "\n"))
+    part_digests = F.transform(F.array_distinct(parts), lambda part: F.sha2(_respelled(part), 256))
+    hashed = texts.select("doc_id", part_digests.alias("all"))
     each = hashed.selectExpr("doc_id", "all[0] AS digest", "explode_outer(all) AS part")
     found = lookup(each, digests, "part", "left").where("part = digest OR license IS NOT NULL")
     entire = "min(license) FILTER (WHERE part = digest)"
