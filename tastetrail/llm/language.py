@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 _LETTER = r"\p{L}"
-_SHARDS = 8
+_MIN_SHARDS = 8
 _CALIBRATION_ONE_IN = 5
 _TEMPERATURES = np.geomspace(0.02, 20, 121)
 
@@ -111,6 +111,7 @@ def keep_identified(
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
+    # Plain fields, because executors need not have this package installed to unpickle them.
     shared = spark.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
@@ -170,15 +171,19 @@ def _inverse_frequencies(docs: DataFrame, n_texts: int) -> np.ndarray:
 
 def _fit_weights(examples: DataFrame, idf: np.ndarray, n_languages: int, ftrl: Ftrl) -> np.ndarray:
     state = np.zeros((2, FEATURES, n_languages), np.float32)
+    # No shard gets more examples than one language has.
+    n_shards = max(_MIN_SHARDS, n_languages)
     for number in range(ftrl.rounds):
-        changes = _learn_in_shards(examples, idf, state, ftrl, number)
-        means = changes.groupBy("cell").agg(*named(change=f"sum(change) / {_SHARDS}")).toArrow()
+        drawn = examples.selectExpr("text", "label", f"xxhash64({number}, text, label) AS draw")
+        sharded = drawn.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
+        changes = _learn_in_shards(sharded, idf, state, ftrl)
+        means = changes.groupBy("cell").agg(*named(change=f"sum(change) / {n_shards}")).toArrow()
         state.ravel()[means["cell"].to_numpy()] += means["change"].to_numpy()
     return ftrl.weights(*state)
 
 
 def _learn_in_shards(
-    examples: DataFrame, idf: np.ndarray, state: np.ndarray, ftrl: Ftrl, seed: int
+    examples: DataFrame, idf: np.ndarray, state: np.ndarray, ftrl: Ftrl
 ) -> DataFrame:
     """``(cell, change)``: what each shard's examples make of the flattened state."""
     shared = examples.sparkSession.sparkContext.broadcast((idf, state))
@@ -196,9 +201,7 @@ def _learn_in_shards(
         cells = np.flatnonzero(change)
         return pa.table({"cell": cells, "change": change[cells]})
 
-    drawn = examples.selectExpr("text", "label", f"xxhash64({seed}, text, label) AS draw")
-    shards = drawn.withColumn("shard", F.pmod("draw", F.lit(_SHARDS))).groupBy("shard")
-    return shards.applyInArrow(learn, "cell long, change float")
+    return examples.groupBy("shard").applyInArrow(learn, "cell long, change float")
 
 
 def _fit_temperature(examples: DataFrame, model: LanguageModel) -> float:

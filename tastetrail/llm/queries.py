@@ -1,5 +1,7 @@
 """Ready-made corpus queries, each a function of ``(spark, data_dir)`` with the house settings."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ URL_RULES = (
     urls.Rule("block", "net", "/fr/"),
 )
 
+# What :func:`nearest_embeddings` returns, as a DuckDB statement.
+NEAREST_EMBEDDINGS_SQL = (resources.files(__package__) / "nearest_embeddings.sql").read_text()
+
 
 def in_fold(fold: int) -> Column:
     """Whether a document's id puts it in that fold; a document without an id is in none."""

@@ -1,5 +1,7 @@
 """The corpus: one Parquet table per kind of content, side by side in a folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastetrail.storage.location import Location
@@ -11,15 +13,20 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+_TASK_BYTES = 512 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table by its declared schema.
 
-    A table that is a single file often has one row group, which only one task could read and
-    process. It is therefore dealt out by id. A folder of files is read as it lies.
+    A table that is one modest file usually has one row group, which a single task would read and
+    process. It is therefore dealt out by id. Anything larger is read as it lies.
     """
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if Location(spark, path).is_file():
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
-    return rows
+    size = Location(spark, path).file_size() or 0
+    if not _TASK_BYTES < size <= _ROW_GROUP_BYTES:
+        return rows
+    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / _TASK_BYTES))
+    return rows.repartition(tasks, rows.columns[0])

@@ -1,9 +1,10 @@
 import math
 
+import duckdb
 import numpy as np
 import pytest
 
-from tastetrail.llm.queries import nearest_embeddings
+from tastetrail.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 from tastetrail.llm.top_k import quantize, top_inner_products
 from tests.llm.support import with_clashing_columns
 from tests.support import bag, rows, table
@@ -51,9 +52,12 @@ def test_without_candidates_nothing_is_found(spark, values):
     assert top_inner_products(vectors, vectors, 3).count() == 0
 
 
-def test_the_query_matches_brute_force(spark, data_dir):
+def test_the_query_matches_brute_force_and_its_statement(spark, data_dir):
     stored = spark.read.parquet(f"{data_dir}/embeddings.parquet").collect()
     vectors = {row.vec_id: [math.floor(64 * x) for x in row.embedding] for row in stored}
     result = nearest_embeddings(spark, data_dir)
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "bigint"]
     assert rows(result) == brute_force(vectors, [n for n in vectors if n % 20 == 0], 20)
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW embeddings AS FROM '{data_dir}/embeddings.parquet'")
+        assert rows(result) == rows(connection.sql(NEAREST_EMBEDDINGS_SQL).to_arrow_table())
