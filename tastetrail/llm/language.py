@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tastetrail.errors import InputError
 from tastetrail.functions.columns import named
 from tastetrail.llm.ngrams import FEATURES, ngram_counts
+from tastetrail.llm.selection import row_hash, take_rows
+from tastetrail.llm.text import compute_in_small_batches
 from tastetrail.operators.joins import Summary, lookup
 from tastetrail.storage.scratch import materialize_table
 
@@ -107,7 +109,9 @@ def keep_identified(
     """The rows that are, with at least ``min_score``, in a known language or one of those given."""
     prediction = _prediction(docs.sparkSession, model)
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
-    return docs.where(prediction["lang_pred"].isin(*wanted) & (prediction["score"] >= min_score))
+    kept = prediction["lang_pred"].isin(*wanted) & (prediction["score"] >= min_score)
+    verdicts = docs.select("doc_id", row_hash(["text"]), kept.alias("kept"))
+    return take_rows(docs, ["text"], compute_in_small_batches(verdicts), wanted="count_if(kept)")
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
@@ -163,7 +167,8 @@ def _inverse_frequencies(docs: DataFrame, n_texts: int) -> np.ndarray:
         yield pa.record_batch({"feature": seen, "texts": texts[seen]})
 
     partial = docs.select("text").mapInArrow(count_texts, "feature long, texts long")
-    totals = partial.groupBy("feature").agg(*named(texts="sum(texts)")).toArrow()
+    sums = partial.groupBy("feature").agg(*named(texts="sum(texts)"))
+    totals = compute_in_small_batches(sums).toArrow()
     frequencies = np.zeros(FEATURES)
     frequencies[totals["feature"].to_numpy()] = totals["texts"].to_numpy()
     return (1 + np.log((1 + n_texts) / (1 + frequencies))).astype(np.float32)

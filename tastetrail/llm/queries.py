@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastetrail.llm import language, licenses, mixing, packing, quality, simhash, top_k, urls
 from tastetrail.llm.pitman_yor import PitmanYor
 from tastetrail.llm.tables import read_corpus_table
+from tastetrail.llm.text import compute_in_small_batches
 from tastetrail.llm.tokenizing import tokenizer_file
 
 FOLDS = 5
@@ -51,9 +52,10 @@ def house_packing(docs: DataFrame) -> DataFrame:
     vocabulary = tokenizer_file(TOKENIZER)
     pieces = packing.pack_documents(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
+    layout = pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost"
     )
+    return compute_in_small_batches(layout)
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

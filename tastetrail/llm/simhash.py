@@ -21,7 +21,13 @@ from tastetrail.errors import ConfigError
 from tastetrail.functions.columns import named
 from tastetrail.graphs.components import connected_components, lowest_connected
 from tastetrail.llm.selection import row_hash, take_rows
-from tastetrail.llm.text import borders_of, bounded_runs, bytes_and_offsets, text_runs
+from tastetrail.llm.text import (
+    borders_of,
+    bounded_runs,
+    bytes_and_offsets,
+    compute_in_small_batches,
+    text_runs,
+)
 from tastetrail.operators.joins import Summary, lookup
 from tastetrail.storage.scratch import materialize_table
 
@@ -158,7 +164,7 @@ def near_duplicate_groups(
     have fingerprint 0 and so fall in one group. ``bucket_size`` affects only the cost.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    prints = materialize_table(docs.select("doc_id", fingerprint, row_hash(["text"])))
+    prints = compute_in_small_batches(docs.select("doc_id", fingerprint, row_hash(["text"])))
     order = "named_struct('unnamed', doc_id IS NULL, 'doc_id', doc_id, 'row_hash', row_hash)"
     distinct = materialize_table(
         prints.groupBy("fingerprint").agg(*named(first=f"min({order})", copies="count(*)"))

@@ -9,9 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.functions.columns import literal
+from tastetrail.session import settings
+from tastetrail.storage.scratch import materialize_table
 
 # A run of anything but ASCII white space, as a SQL literal.
 WORD = literal(r"[^\x20\x09-\x0D]+")
+BATCH_BYTES = 8 * 1024 * 1024
+
+
+def compute_in_small_batches(rows: DataFrame) -> DataFrame:
+    """Compute and store rows that Python derives from texts, fed ``BATCH_BYTES`` at a time.
+
+    A batch exists several times over outside the executor's heap, where nothing limits or spills
+    it, and Spark's own batches of text are eight times as large.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+    with settings(rows.sparkSession, limit):
+        return materialize_table(rows)
 
 
 def ordered_texts(docs: DataFrame) -> DataFrame:
@@ -59,7 +73,7 @@ def bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def cut_bytes(data: np.ndarray, borders: np.ndarray) -> pa.Array:
     """The reverse of :func:`bytes_and_offsets`; the bytes are not copied."""
-    buffers = [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(borders, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
 
 
