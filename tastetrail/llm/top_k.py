@@ -29,9 +29,8 @@ from tastetrail.operators.joins import lookup
 from tastetrail.operators.ranking import top_per_group
 from tastetrail.storage.scratch import materialize_table
 
-# Shorter vectors have scores, and bounds on scores, that fit a long.
-_MAX_SQUARED_LENGTH = 2**61
-_EXACT_IN_DOUBLE = 2**52
+_LONG = np.iinfo(np.int64)
+_NO_CUTOFF = _LONG.min
 _SCORES_IN_MEMORY = 1 << 21
 
 # From partial scores by (list, query, candidate) and the queries' cutoffs to the pairs to resolve.
@@ -41,13 +40,12 @@ Phase = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
     """From ``(vec_id, embedding)`` to ``(vec_id, vector)`` with components ``floor(scale * x)``.
 
-    Left out are null vectors, those with a null or non-finite component, and those so long that a
-    score would not fit 64 bits.
+    Left out are null vectors, and those with a component that is null, not finite, or too large
+    for a long.
     """
     scaled = f"{double(scale)} * double(x)"
-    squared_length = f"aggregate(embedding, 0D, (total, x) -> total + pow(abs({scaled}) + 1, 2))"
     usable = embeddings.select("vec_id", "embedding").where(
-        f"{squared_length} < {double(_MAX_SQUARED_LENGTH)}"
+        f"forall(embedding, x -> abs({scaled}) < {double(_LONG.max)})"
     )
     return usable.selectExpr("vec_id", f"transform(embedding, x -> floor({scaled})) AS vector")
 
@@ -59,7 +57,8 @@ def top_inner_products(
 
     Both tables are results of :func:`quantize`. A query never finds its own id, and ties go to the
     smaller ``vec_id``. Rows without an id take no part, and of rows that repeat an id, only the
-    one with the smallest vector does. Short and empty vectors count as padded with zeros.
+    one with the smallest vector does. Short and empty vectors count as padded with zeros. A score
+    beyond the range of a long counts as the nearest long.
     """
     if min(k, lists, block_rows) < 1:
         raise ConfigError("k, lists and block_rows must be at least 1")
@@ -70,17 +69,17 @@ def top_inner_products(
     tiles = _Tiles(candidates, query_blocks, candidate_blocks, k, lists)
 
     def heads_of_lists(partial: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        depth = min(k, partial.shape[2])
+        # One entry more than k, because a list may hold the query itself.
+        depth = min(k + 1, partial.shape[2])
         is_head = np.zeros(partial.shape[1:], bool)
         for scores in partial:
             np.put_along_axis(is_head, np.argpartition(scores, -depth)[:, -depth:], True, axis=1)
         return np.nonzero(is_head)
 
-    no_cutoff = -_MAX_SQUARED_LENGTH
-    heads = tiles.best(queries.withColumn("cutoff", F.lit(no_cutoff)), heads_of_lists)
+    heads = tiles.best(queries.withColumn("cutoff", F.lit(_NO_CUTOFF)), heads_of_lists)
     cutoffs = heads.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS cutoff")
     informed = lookup(queries, cutoffs, "vec_id", "left")
-    informed = informed.withColumn("cutoff", F.coalesce("cutoff", F.lit(no_cutoff)))
+    informed = informed.withColumn("cutoff", F.coalesce("cutoff", F.lit(_NO_CUTOFF)))
     return tiles.best(informed, _over_threshold).select("query_id", "rank", "vec_id", "score")
 
 
@@ -91,11 +90,12 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
 
 def _over_threshold(partial: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     thresholds = -(-cutoffs // len(partial))
-    collected = partial >= thresholds[:, None]
+    is_open = cutoffs == _NO_CUTOFF
+    collected = (partial >= thresholds[:, None]) | is_open[:, None]
     query, candidate = np.nonzero(collected.any(axis=0))
     known = collected[:, query, candidate]
     at_most = np.where(known, partial[:, query, candidate], thresholds[query] - 1).sum(axis=0)
-    hopeful = at_most >= cutoffs[query]
+    hopeful = (at_most >= cutoffs[query]) | is_open[query]
     return query[hopeful], candidate[hopeful]
 
 
@@ -140,30 +140,31 @@ def _search(
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     cutoffs = queries["cutoff"].to_numpy()
     matrix = _matrix(pa.concat_arrays(queries["vector"].chunks + candidates["vector"].chunks))
+    lengths = np.linalg.norm(matrix, axis=1)
+    largest_sum = lists * lengths[: len(queries)].max() * lengths[len(queries) :].max()
+    # The fastest arithmetic that is exact for these vectors.
+    integers = np.int64 if largest_sum < 2**62 else object
+    matrix = matrix.astype(np.float64 if largest_sum < 2**52 else integers)
     slices = [np.split(part, [len(queries)]) for part in np.array_split(matrix, lists, axis=1)]
     step = max(1, _SCORES_IN_MEMORY // (lists * len(ids)))
     for first in range(0, len(queries), step):
         run = slice(first, first + step)
-        partial = np.array([asking[run] @ offered.T for asking, offered in slices], np.int64)
-        own_query, own_row = np.nonzero(query_ids[run, None] == ids)
-        partial[:, own_query, own_row] = -(_MAX_SQUARED_LENGTH // lists)
-        query, candidate = phase(partial, cutoffs[run])
-        found = np.array(
-            [query_ids[first + query], ids[candidate], partial[:, query, candidate].sum(axis=0)]
-        )
+        partial = np.array([asking[run] @ offered.T for asking, offered in slices], integers)
+        query, candidate = phase(partial, cutoffs[run].astype(integers))
+        scores = partial[:, query, candidate].sum(axis=0).clip(_LONG.min, _LONG.max)
+        found = np.array([query_ids[first + query], ids[candidate], scores], np.int64)
         yield _first_per_query(found[:, found[0] != found[1]], k)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors as zero-padded rows: doubles, which multiply fast, wherever those are exact."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    is_exact = np.einsum("ij,ij->i", matrix, matrix).max() < _EXACT_IN_DOUBLE
-    return matrix if is_exact else matrix.astype(np.int64)
+    """Vectors as zero-padded rows."""
+    sizes = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), sizes.max()), np.int64)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
+    return matrix
 
 
 def _first_per_query(found: np.ndarray, k: int) -> np.ndarray:
     query_ids, ids, scores = found
-    ranked = found[:, np.lexsort((ids, -scores, query_ids))]
+    ranked = found[:, np.lexsort((ids, ~scores, query_ids))]
     return ranked[:, np.arange(len(ids)) - np.searchsorted(ranked[0], ranked[0]) < k]

@@ -13,11 +13,15 @@ EMBEDDINGS = "vec_id long, embedding array<float>"
 VECTORS = "vec_id long, vector array<long>"
 
 
+def as_long(score: int) -> int:
+    return min(max(score, -(2**63)), 2**63 - 1)
+
+
 def brute_force(vectors: dict, query_ids, k: int):
     expected = []
     for query in query_ids:
         scores = [
-            (-sum(map(int.__mul__, vectors[query], vector)), other)
+            (-as_long(sum(map(int.__mul__, vectors[query], vector))), other)
             for other, vector in vectors.items()
             if other != query
         ]
@@ -26,7 +30,8 @@ def brute_force(vectors: dict, query_ids, k: int):
 
 
 @pytest.mark.parametrize(
-    ("lists", "k", "largest"), [(1, 5, 2), (2, 5, 2), (3, 500, 50), (9, 3, 2**28)]
+    ("lists", "k", "largest"),
+    [(1, 5, 2), (2, 5, 2), (3, 500, 50), (9, 3, 2**27), (2, 5, 2**31), (2, 200, 2**33)],
 )
 def test_ties_copies_and_negative_scores_match_brute_force(spark, lists, k, largest):
     rng = np.random.default_rng(lists)
