@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 
 from tastetrail.functions.columns import double, named
 from tastetrail.operators.joins import Summary, lookup
+from tastetrail.session import settings
 
 _SHELLS_PER_DOUBLING = 16
 _MEDIAN_STEPS_PER_SPREAD = 16
 _REWEIGHTING_LEVEL = 0.975
+# With too many groups to broadcast, points are joined by group and then summed by group. Spark
+# splits a hot key in such a join only when told to.
+_SPLIT_HOT_GROUPS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def chi_square_cdf(x: float, degrees: int) -> float:
@@ -68,6 +72,10 @@ class RobustCovariance:
         That estimate is corrected for having seen only the inner points, and then taken again from
         all points that it does not find outlying.
         """
+        with settings(points.sparkSession, _SPLIT_HOT_GROUPS):
+            return self._fit(points)
+
+    def _fit(self, points: DataFrame) -> Summary:
         estimates = Summary.of(self._starts(points))
         for _ in range(self.max_steps):
             step = self._concentrate(self.distances(points, estimates))

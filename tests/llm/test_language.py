@@ -48,6 +48,11 @@ def test_unseen_texts_of_any_length_are_identified(spark, model):
     assert [row.lang_pred for row in sorted(result.collect())] == [lang for lang, _ in cases]
 
 
+def test_the_penalty_zeroes_weights_of_ngrams_that_were_seen(model):
+    seen = model.weights[model.idf < model.idf.max()]
+    assert 0 < np.count_nonzero(seen) < 0.9 * seen.size
+
+
 def test_the_end_of_a_long_text_counts(model):
     text = "kalo " * 5000 + prose(1, 60_000, "cc")
     assert model.predict(pa.array([text]))[0]["lang_pred"].as_py() == "cc"

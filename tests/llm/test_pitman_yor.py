@@ -5,6 +5,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from tastetrail.llm import bigram_grid
 from tastetrail.llm.pitman_yor import PitmanYor, Prior
 from tastetrail.llm.queries import document_perplexities
 from tastetrail.llm.seating import draw_tables, log_stirling
@@ -96,7 +97,9 @@ def test_a_forced_seating_gives_the_exact_probabilities(spark):
     assert result[0].perplexity == pytest.approx(10 ** (-expected[0] / 5))
 
 
-def test_counts_are_whole_when_a_hot_bigram_is_split_over_lanes(spark):
+def test_counts_are_whole_when_a_hot_bigram_is_split_over_lanes(spark, monkeypatch):
+    # As in a large corpus, most tokens then go by their hash.
+    monkeypatch.setattr(bigram_grid, "_SHORT_IDS", 500)
     training = [*ODD_TEXTS, *["go " * 400] * 12, *(prose(n) for n in range(40))]
     scored = [*enumerate([*training, prose(99, 3000)]), (3, "one"), (3, "other"), (None, "go")]
     settings = PitmanYor(burn_in=1, samples=1, cell_tokens=1000)

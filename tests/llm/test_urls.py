@@ -11,6 +11,7 @@ from tests.llm.support import runs_python, with_clashing_columns
 from tests.support import table
 
 PAGES = "page_id long, url string"
+# All URLs in this file are made up for the tests.
 RULED = [
     ("https://Shop.COM/A?x#y", "shop.com", "/A", "com/", "allow"),
     ("https://example.com/en/1", "example.com", "/en/1", "example.com/en/", "block"),
