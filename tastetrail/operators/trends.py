@@ -17,6 +17,7 @@ from tastetrail.functions.search import (
 )
 from tastetrail.operators import search
 from tastetrail.operators.ranking import top_per_group
+from tastetrail.storage.scratch import materialize
 
 UNCLASSIFIED = "Unclassified"
 BUDGETS = (10, 100, 1_000, 10_000, 100_000)
@@ -241,6 +242,7 @@ def budget_coverage(
     Every keyword and every user is reduced to the smallest budget that covers it, so a single
     aggregate answers all budgets.
     """
+    pairs = materialize(pairs)
     budgeted = search.budgeted_keywords(pairs, max(budgets)).drop("freq")
     ranked = budgeted.join(search.with_genre(mapping), "keyword", "left")
     # Behind a shuffle of its own, Spark can measure this side or else split popular keywords.

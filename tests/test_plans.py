@@ -11,7 +11,7 @@ from tastetrail.operators.ranking import SHORT_LIST, rank_all, running_total, to
 from tastetrail.queries.listing import all_queries
 from tastetrail.session import settings
 from tastetrail.sources.replay import replay_stream
-from tests.support import bag, rows, table
+from tests.support import bag, row_traffic, rows, table
 
 QUERIES = all_queries()
 # Nothing is small enough to broadcast, and a few kilobytes count as a skewed partition.
@@ -52,8 +52,16 @@ def test_the_engagement_report_reads_two_columns(spark, data_dir, final_plan):
 
 
 @pytest.mark.parametrize("name", ["mart_search_stability", "classification_budget_coverage"])
-def test_searches_are_scanned_once_although_pairs_are_used_again(spark, data_dir, final_plan, name):
-    plan = final_plan(QUERIES[name](spark, data_dir))
+def test_searches_are_read_once_although_pairs_are_used_again(spark, data_dir, tmp_path, name):
+    searches = spark.read.parquet(f"{data_dir}/search_log.parquet").count()
+    labels = spark.read.parquet(f"{data_dir}/keyword_labels.parquet").count()
+    with row_traffic(spark, tmp_path / "events") as traffic:
+        QUERIES[name](spark, data_dir).collect()
+    assert searches + labels <= traffic["read"] < 2 * searches + labels
+
+
+def test_the_search_marts_scan_two_months_inside_the_jvm(spark, data_dir, final_plan):
+    plan = final_plan(QUERIES["mart_search_stability"](spark, data_dir))
     (scan,) = re.findall(r"FileScan parquet \[folder.*", plan)
     assert "StringStartsWith(folder,202206)" in scan
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
