@@ -14,6 +14,9 @@ from tastetrail.llm.simhash import drop_near_duplicates
 from tastetrail.llm.tables import read_corpus_table
 from tastetrail.storage.scratch import materialize_table
 
+# By the last stage the executors' heaps have grown to their limit, which leaves little for Python.
+_POOL_BYTES = 3 * 1024 * 1024
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a labelled language.
@@ -50,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give one row per piece. Every repeat is packed, and a null text is one end token."""
-    return queries.house_packing(docs)
+    return queries.house_packing(docs, pool_bytes=_POOL_BYTES)
 
 
 STAGES = [

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from tastetrail.errors import ConfigError
 from tastetrail.functions.columns import named
-from tastetrail.llm.text import borders_of, cut_bytes, ordered_texts, text_blocks
+from tastetrail.llm.text import borders_of, cut_bytes, ordered_texts, release_memory, text_blocks
 from tastetrail.llm.tokenizing import TOKEN_ID, BulkEncoder
 
 _PIECES = (
@@ -97,6 +97,7 @@ def pack_documents(
         for pool in text_blocks(batches, pool_bytes):
             if encoder is None:
                 encoder, first_sequence = BulkEncoder(definition.value), pool["position"][0].as_py()
+            release_memory()
             ids, borders = encoder.encode(pool["text"])
             ids, sizes = np.insert(ids, borders[1:], end_id), np.diff(borders) + 1
             document, start, length, sequence, offset = assign_pieces(

@@ -47,10 +47,10 @@ def house_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, weights, budget_share=1.0, max_epochs=3)
 
 
-def house_packing(docs: DataFrame) -> DataFrame:
+def house_packing(docs: DataFrame, **options) -> DataFrame:
     """The layout of the training sequences, with a checksum in place of each piece's ids."""
     vocabulary = tokenizer_file(TOKENIZER)
-    pieces = packing.pack_documents(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    pieces = packing.pack_documents(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS, **options)
     checksum = F.crc32("ids").alias("ids_crc32")
     layout = pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost"

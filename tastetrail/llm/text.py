@@ -28,6 +28,12 @@ def compute_in_small_batches(rows: DataFrame) -> DataFrame:
         return materialize_table(rows)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; Arrow and numpy would each keep their own for later."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def ordered_texts(docs: DataFrame) -> DataFrame:
     """``(doc_id, text, position)`` with no null text, and a unique position for every row.
 
