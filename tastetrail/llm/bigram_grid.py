@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.functions.columns import double, named
-from tastetrail.llm.text import ordered_texts, text_blocks
+from tastetrail.llm.text import compute_in_small_batches, ordered_texts, release_memory, text_blocks
 from tastetrail.storage.scratch import materialize_table
 
 _BLOCK_BYTES = 6 * 1024 * 1024
+# A batch ends only after it has passed its limit, and should still make a single block.
+BATCH_BYTES = _BLOCK_BYTES * 15 // 16
 _MIN_STRIPES = 3
 # Tokens with at least one in this many occurrences get short ids. There cannot be more of them
 # than that, so their hashes take 32 MB at most.
@@ -109,7 +111,8 @@ class Grid:
     def over(cls, docs: DataFrame, cell_tokens: int) -> "Grid":
         """A grid whose cells get about ``cell_tokens`` bigrams, and stripes half as many ids."""
         partial = docs.select("text").mapInArrow(_count_tokens, "token long, n long")
-        counts = materialize_table(partial.groupBy("token").agg(*named(n="sum(n)")))
+        sums = partial.groupBy("token").agg(*named(n="sum(n)"))
+        counts = compute_in_small_batches(sums, BATCH_BYTES)
         n_tokens, n_distinct = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
         frequent = counts.where(F.col("n") >= n_tokens / _SHORT_IDS).toArrow()
         frequent = frequent.sort_by([("n", "descending"), ("token", "ascending")])
@@ -192,7 +195,7 @@ class Grid:
     def count_bigrams(self, docs: DataFrame) -> DataFrame:
         """Per ``cell``, the packed context, token and count of ``single`` and ``repeated`` ones."""
         dealt = self.deal(docs, self.n_tokens, by_text=False).select("cell", "lane", "data")
-        by_lane = materialize_table(_merged(dealt, ["cell", "lane"], columns=4))
+        by_lane = compute_in_small_batches(_merged(dealt, ["cell", "lane"], columns=4), BATCH_BYTES)
         is_split = self.lanes(self.n_tokens) > 1
         parts = by_lane.where(is_split).selectExpr("cell", "explode(array(single, repeated)) data")
         reunited = materialize_table(_merged(parts, ["cell"], columns=3))
@@ -201,6 +204,7 @@ class Grid:
 
 def _merged(blocks: DataFrame, keys: list[str], columns: int) -> DataFrame:
     def merge(group: pa.Table) -> pa.Table:
+        release_memory()
         context, token, count = unpack(group["data"], columns)[:3]
         contexts, context = np.unique(context, return_inverse=True)
         tokens, token = np.unique(token, return_inverse=True)

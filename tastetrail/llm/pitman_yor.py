@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.errors import ConfigError
-from tastetrail.llm.bigram_grid import Grid, pack, positions, sum_by_key, unpack
+from tastetrail.llm.bigram_grid import BATCH_BYTES, Grid, pack, positions, sum_by_key, unpack
 from tastetrail.llm.seating import draw_tables
+from tastetrail.llm.text import compute_in_small_batches, release_memory
 from tastetrail.storage.scratch import materialize_table
 
 # Logarithms are added as multiples of this unit, so that their order does not affect the sum.
@@ -94,6 +95,7 @@ class PitmanYor:
             cells = sampler.seat_contexts(inputs, parent, sweep)
             cells = materialize_table(cells) if is_sample else cells
             stripes = sampler.seat_parent(cells, settled, parent, sweep)
+            stripes = stripes if is_sample else stripes.drop("opened", "served")
             stripes = materialize_table(stripes if sweep == self.burn_in else stripes.drop("words"))
             totals = stripes.select(*_Parent._fields).collect()
             parent = _Parent(*map(math.fsum, zip(*totals, strict=True)))
@@ -300,6 +302,7 @@ class PitmanYorModel:
         n_tokens, n_distinct = self.grid.n_tokens, self.grid.n_distinct
 
         def score_cell(blocks: pa.Table, pieces: pa.Table) -> pa.Table:
+            release_memory()
             cell, sums = _Cell(pieces, settings, parents, n_distinct), []
             for block in blocks["data"]:
                 context, token, times, text = unpack([block], 4)
@@ -319,7 +322,8 @@ class PitmanYorModel:
         scores = sums.groupBy("block").applyInArrow(
             _add_cells, "doc_id long, n_tokens long, n_known long, base_score double, score double"
         )
-        return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+        stored = compute_in_small_batches(scores, BATCH_BYTES)
+        return stored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
 def _add_cells(block: pa.Table) -> pa.Table:

@@ -14,16 +14,15 @@ from tastetrail.storage.scratch import materialize_table
 
 # A run of anything but ASCII white space, as a SQL literal.
 WORD = literal(r"[^\x20\x09-\x0D]+")
-BATCH_BYTES = 8 * 1024 * 1024
 
 
-def compute_in_small_batches(rows: DataFrame) -> DataFrame:
-    """Compute and store rows that Python derives from texts, fed ``BATCH_BYTES`` at a time.
+def compute_in_small_batches(rows: DataFrame, batch_bytes: int = 8 * 1024 * 1024) -> DataFrame:
+    """Compute and store rows that Python derives from texts, fed ``batch_bytes`` at a time.
 
     A batch exists several times over outside the executor's heap, where nothing limits or spills
-    it, and Spark's own batches of text are eight times as large.
+    it, and Spark's own batches of text are many times as large.
     """
-    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)}
     with settings(rows.sparkSession, limit):
         return materialize_table(rows)
 
