@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.errors import ConfigError
+from tastetrail.functions.columns import named
+from tastetrail.operators.joins import Summary, lookup
+from tastetrail.operators.ranking import rank_all
+from tastetrail.storage.scratch import materialize_table
 
 _BLOCKS = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
@@ -63,29 +67,59 @@ DEFAULT_TEMPLATE = ChatTemplate()
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, turns_per_part: int = 512
 ) -> DataFrame:
-    """Turn rows ``(conv_id, turn, role, text)`` into ``(conv_id, part, text, loss_spans)``.
+    """From ``(conv_id, turn, role, text)`` to ``(conv_id, part, parts, text, loss_spans)``.
 
     Adjacent turns of one role merge into one block. Each span is the ``start``, in code points
     from 0, and the ``length`` of one escaped text that the model is to learn.
 
-    A conversation gives one row for every ``turns_per_part`` turn numbers, so that an endless one
-    is spread over many tasks. Turns without a number come last, in part null. Turns with the same
-    number are ordered by role and text, and repeated rows all stay. A null role or text is empty,
-    and the rows without a ``conv_id`` form one conversation.
+    A conversation gives one row for every ``turns_per_part`` turns, however they are numbered, so
+    that an endless one is spread over many tasks. Turns without a number come last. Turns with the
+    same number are ordered by role and text, and repeated rows all stay. A null role or text is
+    empty, and the rows without a ``conv_id`` form one conversation.
     """
-    turn = F.expr("struct(turn, coalesce(role, '') AS role, coalesce(text, '') AS text)")
-    part = F.expr(f"turn DIV {turns_per_part} AS part")
-    gathered = turns.select("conv_id", part, turn.alias("turn")).groupBy("conv_id", "part")
+    if turns_per_part < 1:
+        raise ConfigError("turns_per_part must be at least 1")
+    # Inside a struct, a null id joins like any other.
+    keyed = turns.selectExpr(
+        "struct(conv_id) AS conversation",
+        """struct(turn IS NULL AS unnumbered, turn AS number,
+                  coalesce(role, '') AS role, coalesce(text, '') AS text) AS turn""",
+    )
+    gathered = _with_parts(keyed, turns_per_part).groupBy("conversation", "part", "parts")
     in_order = gathered.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     segments = in_order.withColumn("segments", _segments(_merge_runs(F.col("turns")), template))
     return segments.select(
-        "conv_id",
+        "conversation.conv_id",
         "part",
+        "parts",
         F.array_join("segments.text", "").alias("text"),
         _loss_spans(F.col("segments")).alias("loss_spans"),
     )
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``, from 0, and the number of ``parts`` in its conversation.
+
+    Only conversations that need several parts are ranked, by a range sort over many tasks.
+    """
+    sizes = turns.groupBy("conversation").agg(*named(parts=f"ceil(count(*) / {turns_per_part})"))
+    longer = Summary.of(sizes.where("parts > 1"), *named(conversations="count(*)"))
+    undivided = named(part="0L", parts="1L")
+    if not longer.measures["conversations"]:
+        return turns.select("*", *undivided)
+    # The row number lets the sort divide a long run of identical turns as well.
+    long_turns = materialize_table(
+        lookup(turns, longer, "conversation").withColumn("row", F.monotonically_increasing_id())
+    )
+    ranked, _ = rank_all(long_turns, ["conversation", "turn", "row"], "rank")
+    firsts = ranked.groupBy("conversation").agg(*named(first="min(rank)"))
+    divided = lookup(ranked, firsts, "conversation").select(
+        "conversation", "turn", "parts", *named(part=f"(rank - first) DIV {turns_per_part}")
+    )
+    short_turns = lookup(turns, longer, "conversation", "anti")
+    return short_turns.select("*", *undivided).unionByName(divided)
+
+
 def _merge_runs(turns: Column) -> Column:
     """Fold sorted turns into ``(role, texts)`` blocks."""
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tastetrail.errors import ConfigError
 from tastetrail.llm.chat import ChatTemplate, format_conversations, masked_text, parse_turns
 from tastetrail.llm.tables import SCHEMAS
+from tastetrail.session import settings
 from tests.llm.support import runs_python, with_clashing_columns
-from tests.support import table
+from tests.support import bag, row_traffic, rows, table
 
 # All turns in this file are made up for the tests.
 
@@ -67,15 +68,34 @@ def test_nulls_ties_repeats_and_parts(spark):
         (None, 0, "user", "stray"),
     ]
     formatted = format_conversations(turns(spark, values), turns_per_part=2)
-    result = formatted.select("conv_id", "part", parse_turns(F.col("text"))).collect()
-    assert {row[:2]: row[2] for row in result} == {
-        (1, 0): [("user", "a"), ("user", "a"), ("user", "b"), ("", "")],
-        (1, 1): [("assistant", "")],
-        (1, None): [("user", "unnumbered")],
-        (None, 0): [("user", "stray")],
+    result = formatted.select("conv_id", "part", "parts", parse_turns(F.col("text"))).collect()
+    assert {row[:3]: row[3] for row in result} == {
+        (1, 0, 3): [("user", "a"), ("user", "a")],
+        (1, 1, 3): [("user", "b"), ("", "")],
+        (1, 2, 3): [("assistant", ""), ("user", "unnumbered")],
+        (None, 0, 1): [("user", "stray")],
     }
 
 
+def test_gaps_in_the_numbering_do_not_divide_a_conversation(spark):
+    numbers = [-(2**63), 0, 1000, 2**63 - 1, None]
+    values = [(1, number, "user", text) for number, text in zip(numbers, "abcde", strict=True)]
+    (row,) = format_conversations(turns(spark, values)).collect()
+    assert row.text == f"<|start|>user<|message|>{'<|continue|>'.join('abcde')}<|end|>"
+
+
+@pytest.mark.parametrize(("conv_id", "number"), [(1, 0), (None, None)])
+def test_an_endless_run_of_identical_turns_is_spread_over_tasks(spark, tmp_path, conv_id, number):
+    stuck = turns(spark, [(conv_id, number, "user", "again")] * 6000 + [(2, 0, "user", "once")])
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, apart), row_traffic(spark, tmp_path / "events") as traffic:
+        formatted = format_conversations(stuck, turns_per_part=100)
+        sizes = rows(formatted.select("conv_id", "part", F.size(parse_turns(F.col("text")))))
+    assert sizes == bag((2, 0, 1), *((conv_id, part, 100) for part in range(60)))
+    assert traffic["most_fetched"] < 3000
+    assert not runs_python(formatted)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert format_conversations(turns(spark, [])).count() == 0
 
