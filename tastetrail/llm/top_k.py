@@ -5,8 +5,9 @@ query has one score list per slice and block of candidates.
 
 1. The heads of all lists are gathered. The k-th best of their scores is a safe cutoff, because k
    candidates are known to reach it.
-2. The cutoff goes out to the blocks. A candidate can only reach it with at least ``1 / lists`` of
-   it in some list, so only entries over that uniform threshold are collected.
+2. The cutoff goes out to the blocks whose heads end so high that an unseen candidate might reach
+   it; the others are done. A candidate can only reach it with at least ``1 / lists`` of it in some
+   list, so only entries over that uniform threshold are collected.
 3. Candidates whose upper bound still reaches the cutoff have their missing partial scores looked
    up, and the exact scores are ranked.
 
@@ -16,11 +17,10 @@ phases 2 and 3 share a task, and at most k rows per query ever leave it.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.errors import ConfigError
@@ -32,9 +32,12 @@ from tastetrail.storage.scratch import materialize_table
 _LONG = np.iinfo(np.int64)
 _NO_CUTOFF = _LONG.min
 _SCORES_IN_MEMORY = 1 << 21
+_SCORED = ("query_id", "vec_id", "score")
 
-# From partial scores by (list, query, candidate) and the queries' cutoffs to the pairs to resolve.
-Phase = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# From partial scores by (list, query, candidate) and the queries' cutoffs, to the queries and
+# candidates of the pairs to resolve, and the most that each query scores with any other candidate.
+Picked = tuple[np.ndarray, np.ndarray, np.ndarray]
+Phase = Callable[[np.ndarray, np.ndarray], Picked]
 
 
 def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
@@ -51,7 +54,12 @@ def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, lists: int = 2, block_rows: int = 16384
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    lists: int = 2,
+    block_rows: int = 16384,
+    head_factor: int = 5,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best candidates of each query, or all.
 
@@ -59,28 +67,36 @@ def top_inner_products(
     smaller ``vec_id``. Rows without an id take no part, and of rows that repeat an id, only the
     one with the smallest vector does. Short and empty vectors count as padded with zeros. A score
     beyond the range of a long counts as the nearest long.
+
+    The last three arguments affect only the cost. The head of a list is ``head_factor`` times
+    ``k`` long; longer heads take more ranking, and leave fewer blocks to be searched again.
     """
-    if min(k, lists, block_rows) < 1:
-        raise ConfigError("k, lists and block_rows must be at least 1")
+    if min(k, lists, block_rows, head_factor) < 1:
+        raise ConfigError("k, lists, block_rows and head_factor must be at least 1")
     queries, candidates = _one_per_id(queries), _one_per_id(candidates)
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    query_blocks = max(1, math.ceil(queries.count() / block_rows))
-    candidate_blocks = max(cores, math.ceil(candidates.count() / block_rows))
-    tiles = _Tiles(candidates, query_blocks, candidate_blocks, k, lists)
-
-    def heads_of_lists(partial: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # One entry more than k, because a list may hold the query itself.
-        depth = min(k + 1, partial.shape[2])
-        is_head = np.zeros(partial.shape[1:], bool)
-        for scores in partial:
-            np.put_along_axis(is_head, np.argpartition(scores, -depth)[:, -depth:], True, axis=1)
-        return np.nonzero(is_head)
-
-    heads = tiles.best(queries.withColumn("cutoff", F.lit(_NO_CUTOFF)), heads_of_lists)
-    cutoffs = heads.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS cutoff")
-    informed = lookup(queries, cutoffs, "vec_id", "left")
-    informed = informed.withColumn("cutoff", F.coalesce("cutoff", F.lit(_NO_CUTOFF)))
-    return tiles.best(informed, _over_threshold).select("query_id", "rank", "vec_id", "score")
+    rows = max(1, math.ceil(queries.count() / block_rows))
+    columns = max(cores, math.ceil(candidates.count() / block_rows))
+    queries = queries.withColumn("row", _own_block(rows))
+    candidates = candidates.withColumn("col", _own_block(columns))
+
+    def heads_of_lists(partial: np.ndarray, _: np.ndarray) -> Picked:
+        # One entry more, because a list may hold the query itself.
+        return _heads(partial, head_factor * k + 1)
+
+    uninformed = queries.withColumn("cutoff", F.lit(_NO_CUTOFF))
+    asking = uninformed.withColumn("col", _every_block(columns))
+    offered = candidates.withColumn("row", _every_block(rows))
+    heads = materialize_table(_search_tiles(asking, offered, heads_of_lists, k, lists))
+    leaders = materialize_table(_ranked(heads, k))
+
+    cutoffs = leaders.where(f"rank = {k}").selectExpr("query_id", "score AS cutoff")
+    undecided = lookup(heads, cutoffs, "query_id").where("unseen >= cutoff")
+    revisits = undecided.selectExpr("query_id AS vec_id", "col", "cutoff").distinct()
+    asking = materialize_table(lookup(queries, revisits, "vec_id"))
+    offered = lookup(candidates, asking.select("row", "col").distinct(), "col")
+    resolved = _search_tiles(asking, offered, _over_threshold, k, lists)
+    return _ranked(leaders.select(*_SCORED).union(resolved.select(*_SCORED)).distinct(), k)
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
@@ -88,7 +104,32 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return materialize_table(by_id.agg(*named(vector="min(vector)")))
 
 
-def _over_threshold(partial: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _own_block(blocks: int) -> Column:
+    return F.expr(f"pmod(xxhash64(vec_id), {blocks})")
+
+
+def _every_block(blocks: int) -> Column:
+    return F.expr(f"explode(sequence(0L, {blocks - 1}L))")
+
+
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
+    order = [F.desc("score"), "vec_id"]
+    best = top_per_group(scores.select(*_SCORED), ["query_id"], order, k, "rank")
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _heads(partial: np.ndarray, depth: int) -> Picked:
+    """Whatever is in no head scores at most the sum of the heads' last entries."""
+    depth = min(depth, partial.shape[2])
+    is_head, last_entries = np.zeros(partial.shape[1:], bool), []
+    for scores in partial:
+        head = np.argpartition(scores, -depth)[:, -depth:]
+        np.put_along_axis(is_head, head, True, axis=1)
+        last_entries.append(scores[np.arange(len(scores)), head[:, 0]])
+    return *np.nonzero(is_head), sum(last_entries)
+
+
+def _over_threshold(partial: np.ndarray, cutoffs: np.ndarray) -> Picked:
     thresholds = -(-cutoffs // len(partial))
     is_open = cutoffs == _NO_CUTOFF
     collected = (partial >= thresholds[:, None]) | is_open[:, None]
@@ -96,40 +137,25 @@ def _over_threshold(partial: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarra
     known = collected[:, query, candidate]
     at_most = np.where(known, partial[:, query, candidate], thresholds[query] - 1).sum(axis=0)
     hopeful = (at_most >= cutoffs[query]) | is_open[query]
-    return query[hopeful], candidate[hopeful]
-
+    return query[hopeful], candidate[hopeful], cutoffs
 
-@dataclass(frozen=True)
-class _Tiles:
-    """Every block of queries against every block of candidates."""
 
-    candidates: DataFrame
-    query_blocks: int
-    candidate_blocks: int
-    k: int
-    lists: int
-
-    def best(self, queries: DataFrame, phase: Phase) -> DataFrame:
-        """Rank, by exact score, the ``k`` best of the pairs that ``phase`` picks for a query."""
-        k, lists = self.k, self.lists
-
-        def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            nothing = np.empty((3, 0), np.int64)
-            found = np.hstack([nothing, *_search(asking, offered, phase, k, lists)])
-            return pa.table(list(found), ["query_id", "vec_id", "score"])
+def _search_tiles(
+    queries: DataFrame, candidates: DataFrame, phase: Phase, k: int, lists: int
+) -> DataFrame:
+    """Meet the queries and candidates that are addressed to the same tile ``(row, col)``.
 
-        def own(blocks: int) -> str:
-            return f"int(pmod(xxhash64(vec_id), {blocks}))"
+    Of the pairs that ``phase`` picks there, a query's ``k`` best come back with their exact
+    ``score``. No candidate that the phase passed over scores more than ``unseen``.
+    """
+    names = [*_SCORED, "unseen", "col"]
 
-        def every(blocks: int) -> str:
-            return f"explode(sequence(0, {blocks - 1}))"
+    def search(tile: tuple[pa.Scalar, ...], asking: pa.Table, offered: pa.Table) -> pa.Table:
+        found = np.hstack([np.empty((4, 0), np.int64), *_search(asking, offered, phase, k, lists)])
+        return pa.table([*found, np.full(found.shape[1], tile[1].as_py())], names)
 
-        rows, columns = self.query_blocks, self.candidate_blocks
-        asking = queries.select("*", *named(row=own(rows), col=every(columns)))
-        offered = self.candidates.select("*", *named(row=every(rows), col=own(columns)))
-        tiles = asking.groupBy("row", "col").cogroup(offered.groupBy("row", "col"))
-        scores = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-        return top_per_group(scores, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    tiles = queries.groupBy("row", "col").cogroup(candidates.groupBy("row", "col"))
+    return tiles.applyInArrow(search, ", ".join(f"{name} long" for name in names))
 
 
 def _search(
@@ -150,9 +176,10 @@ def _search(
     for first in range(0, len(queries), step):
         run = slice(first, first + step)
         partial = np.array([asking[run] @ offered.T for asking, offered in slices], integers)
-        query, candidate = phase(partial, cutoffs[run].astype(integers))
-        scores = partial[:, query, candidate].sum(axis=0).clip(_LONG.min, _LONG.max)
-        found = np.array([query_ids[first + query], ids[candidate], scores], np.int64)
+        query, candidate, unseen = phase(partial, cutoffs[run].astype(integers))
+        sums = np.array([partial[:, query, candidate].sum(axis=0), unseen[query]])
+        pairs = query_ids[first + query], ids[candidate]
+        found = np.array([*pairs, *sums.clip(_LONG.min, _LONG.max)], np.int64)
         yield _first_per_query(found[:, found[0] != found[1]], k)
 
 
@@ -165,6 +192,6 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _first_per_query(found: np.ndarray, k: int) -> np.ndarray:
-    query_ids, ids, scores = found
+    query_ids, ids, scores, _ = found
     ranked = found[:, np.lexsort((ids, ~scores, query_ids))]
     return ranked[:, np.arange(len(ids)) - np.searchsorted(ranked[0], ranked[0]) < k]

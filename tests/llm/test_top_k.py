@@ -4,6 +4,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from tastetrail.llm import top_k
 from tastetrail.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 from tastetrail.llm.top_k import quantize, top_inner_products
 from tests.llm.support import with_clashing_columns
@@ -33,15 +34,37 @@ def brute_force(vectors: dict, query_ids, k: int):
     ("lists", "k", "largest"),
     [(1, 5, 2), (2, 5, 2), (3, 500, 50), (9, 3, 2**27), (2, 5, 2**31), (2, 200, 2**33)],
 )
-def test_ties_copies_and_negative_scores_match_brute_force(spark, lists, k, largest):
+@pytest.mark.parametrize("head_factor", [1, 5])
+def test_ties_copies_and_negative_scores_match_brute_force(spark, lists, k, largest, head_factor):
     rng = np.random.default_rng(lists)
     vectors = {n: rng.integers(-largest, largest + 1, 7).tolist() for n in range(-20, 130)}
     vectors |= dict.fromkeys(range(130, 200), vectors[0]) | {200: [], 210: [1], 220: [0] * 7}
     stored = table(spark, VECTORS, list(vectors.items()))
-    result = top_inner_products(stored.where("vec_id % 10 = 0"), stored, k, lists, block_rows=20)
+    result = top_inner_products(stored.where("vec_id % 10 = 0"), stored, k, lists, 20, head_factor)
     assert rows(result) == brute_force(vectors, [n for n in vectors if n % 10 == 0], k)
 
 
+def test_a_winner_that_heads_no_list_is_found_by_the_threshold(spark):
+    lopsided = {n: [10, -10] if n % 2 else [-10, 10] for n in range(1, 400)}
+    stored = table(spark, VECTORS, [(0, [1, 1]), *lopsided.items(), (400, [3, 3])])
+    result = top_inner_products(stored.where("vec_id = 0"), stored, k=2)
+    assert rows(result) == bag((0, 1, 400, 6), (0, 2, 1, 0))
+
+
+def test_blocks_that_the_cutoff_settles_are_not_searched_again(spark, monkeypatch):
+    search_tiles, offered = top_k._search_tiles, []
+
+    def counting(queries, candidates, *settings):
+        offered.append(candidates.count())
+        return search_tiles(queries, candidates, *settings)
+
+    monkeypatch.setattr(top_k, "_search_tiles", counting)
+    stored = table(spark, VECTORS, [(n, [n, n]) for n in range(1, 401)])
+    result = top_inner_products(stored.where("vec_id = 1"), stored, k=2)
+    assert rows(result) == bag((1, 1, 400, 800), (1, 2, 399, 798))
+    assert offered == [400, 0]
+
+
 def test_unusable_and_repeated_rows_take_no_part(spark):
     usable = [(0, [0.5, -0.01]), (1, [1.0, 1.0]), (2, [-1.0, 0.0])]
     unusable = [None, [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1e30, 1.0]]
