@@ -24,7 +24,7 @@ from tastetrail.llm.tokenizing import TOKEN_ID, BulkEncoder
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, "
-    "sequence_id long, offset long, cost double, ids binary"
+    "sequence_id long, offset long, cost double, row_id long, ids binary"
 )
 
 
@@ -77,13 +77,18 @@ def pack_documents(
     capacity: int = 2048,
     cost: AttentionCost | None = None,
     pool_bytes: int = 12 * 1024 * 1024,
+    parse_special_tokens: bool = True,
 ) -> DataFrame:
     """One row per piece; every token of every document lies in exactly one.
 
     A document is its text's ids and then ``end_id``, ``doc_tokens`` in all, so a null or empty text
     has one token. A piece has ``length`` tokens from ``start``, and lies at ``offset`` in sequence
     ``sequence_id``. ``ids`` holds them as little-endian 32-bit integers. Repeated rows are packed
-    once each. Each pool of about ``pool_bytes`` of text leaves less than one sequence of padding.
+    once each, and ``row_id`` tells which pieces belong together where ``doc_id`` does not. Each
+    pool of about ``pool_bytes`` of text leaves less than one sequence of padding.
+
+    A special token that a text spells out gets that token's id. Without ``parse_special_tokens``
+    it is ordinary text, so that no document can forge an end of document.
 
     The tokenizer file is read once, where the job is submitted, and sent to the executors.
     """
@@ -96,7 +101,8 @@ def pack_documents(
         encoder = first_sequence = None
         for pool in text_blocks(batches, pool_bytes):
             if encoder is None:
-                encoder, first_sequence = BulkEncoder(definition.value), pool["position"][0].as_py()
+                encoder = BulkEncoder(definition.value, parse_special_tokens)
+                first_sequence = pool["position"][0].as_py()
             release_memory()
             ids, borders = encoder.encode(pool["text"])
             ids, sizes = np.insert(ids, borders[1:], end_id), np.diff(borders) + 1
@@ -113,6 +119,7 @@ def pack_documents(
                     "sequence_id": first_sequence + sequence,
                     "offset": offset,
                     "cost": cost(length.astype(np.float64)),
+                    "row_id": pool["position"].take(document),
                     "ids": piece_ids.cast(pa.binary()),
                 }
             )

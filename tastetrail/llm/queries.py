@@ -52,9 +52,8 @@ def house_packing(docs: DataFrame, **options) -> DataFrame:
     vocabulary = tokenizer_file(TOKENIZER)
     pieces = packing.pack_documents(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS, **options)
     checksum = F.crc32("ids").alias("ids_crc32")
-    layout = pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost"
-    )
+    placement = "sequence_id", "offset", "cost", "row_id"
+    layout = pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *placement)
     return compute_in_small_batches(layout)
 
 

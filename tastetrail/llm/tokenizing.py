@@ -34,8 +34,9 @@ class BulkEncoder:
     vocabulary is given the texts as they are.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, parse_special_tokens: bool = True) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = not parse_special_tokens
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _is_plain_byte_level(self._tokenizer)
