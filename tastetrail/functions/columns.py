@@ -26,6 +26,15 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def as_text(name: str, data_type: str) -> Column:
+    """A column of that type as text. Whole numbers become plain digits however they were stored."""
+    value = quoted(name)
+    if data_type not in ("float", "double") and not data_type.startswith("decimal"):
+        return F.expr(f"string({value})")
+    whole = f"try_cast({value} AS bigint)"
+    return F.expr(f"if({whole} = {value}, string({whole}), string({value}))")
+
+
 def largest(columns: Mapping[str, str]) -> Column:
     """The label whose column holds the largest value; the first label wins a tie."""
     values = f"array({', '.join(map(quoted, columns.values()))})"

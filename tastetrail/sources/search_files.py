@@ -1,15 +1,18 @@
 """Search deliveries: Parquet folders named after their month."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastetrail.domain import Month
 from tastetrail.errors import InputError
-from tastetrail.functions.columns import quoted
+from tastetrail.functions.columns import as_text
 from tastetrail.session import in_parallel
+from tastetrail.sources.mixed_files import TOP_ENTRY, find_mixed_files
 from tastetrail.storage.location import Location
 from tastetrail.storage.parquet import read_checked
 
@@ -28,6 +31,7 @@ def read_months(spark: SparkSession, folder: str, *months: Month) -> DataFrame:
     """Read only the folders of the given months, with ``folder`` and ``period`` from the path.
 
     A file with rows but without ``user_id`` or ``keyword`` is an error, whichever folder it is in.
+    A column whose type differs between files is read as text, so user 7 is also user ``"7"``.
     """
     if not months:
         raise InputError("no months were given")
@@ -36,13 +40,27 @@ def read_months(spark: SparkSession, folder: str, *months: Month) -> DataFrame:
 
     def read_month(month: Month) -> DataFrame:
         paths = [(root / name).pattern for name in month_folders(spark, folder, month)]
-        searches = read_checked(spark, paths, REQUIRED_COLUMNS, mergeSchema=True)
+        period = F.lit(month.code)
+        try:
+            searches = read_checked(spark, paths, REQUIRED_COLUMNS, mergeSchema=True)
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            return _read_differing_types(root, month).withColumn("period", period)
         _require_in_every_file(root, paths, searches.schema)
-        return searches.withColumns({"folder": entry, "period": F.lit(month.code)})
+        return searches.withColumns({"folder": entry, "period": period})
 
     return reduce(union_by_name, in_parallel(spark, *(partial(read_month, m) for m in months)))
 
 
+def _read_differing_types(root: Location, month: Month) -> DataFrame:
+    """Read a month that Spark's reader refuses to unite, skipping the names that it hides."""
+    found = find_mixed_files(root.spark, root.path, REQUIRED_COLUMNS, ["parquet"], month.code)
+    files = replace(found, pieces=found.pieces.where(~F.col("path").rlike("/[_.]")))
+    files.require_in_every_file(REQUIRED_COLUMNS)
+    return files.read(top_entry=True).withColumn("folder", F.col(TOP_ENTRY)).drop(TOP_ENTRY)
+
+
 def _require_in_every_file(root: Location, paths: list[str], schema: StructType) -> None:
     """Find, in one job, the files whose missing columns Spark would silently read as null.
 
@@ -64,11 +82,9 @@ def _require_in_every_file(root: Location, paths: list[str], schema: StructType)
 def union_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
     """Stack two tables; absent columns are null, and columns whose types differ become text."""
     types = dict(first.dtypes)
-    as_text = {
-        name: F.col(quoted(name)).cast("string")
-        for name, data_type in second.dtypes
-        if types.get(name, data_type) != data_type
-    }
-    return first.withColumns(as_text).unionByName(
-        second.withColumns(as_text), allowMissingColumns=True
-    )
+    differing = [name for name, kind in second.dtypes if types.get(name, kind) != kind]
+
+    def agreeing(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({n: as_text(n, kind) for n, kind in rows.dtypes if n in differing})
+
+    return agreeing(first).unionByName(agreeing(second), allowMissingColumns=True)

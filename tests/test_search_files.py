@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from decimal import Decimal
 
 import pytest
 
@@ -59,6 +60,40 @@ def test_null_and_extreme_values_are_not_taken_for_missing_columns(spark, tmp_pa
     assert read_months(spark, str(tmp_path), JUNE).count() == 2
 
 
+@pytest.mark.parametrize(
+    ("folder", "kind", "user"),
+    [
+        ("20220601", "bigint", 70000000),
+        ("20220602", "double", 7e7),
+        ("20220701", "double", 7e7),
+        ("20220701", "decimal(10,2)", Decimal(70000000)),
+    ],
+)
+def test_a_user_stays_the_same_when_the_id_changes_type(spark, tmp_path, folder, kind, user):
+    write_parquet(tmp_path / "20220601" / "a.parquet", SEARCHES, [("070000000", "a")])
+    write_parquet(tmp_path / "20220601" / "_hidden.parquet", SEARCHES, [("1", "hidden")])
+    write_parquet(tmp_path / "20220630.parquet", SEARCHES, [("70000000", "b")])
+    write_parquet(tmp_path / "20220731" / "a.parquet", f"user_id {kind}, keyword string", [])
+    changed = [(user, "c"), (None, "d")]
+    write_parquet(tmp_path / folder / "b.parquet", f"user_id {kind}, keyword string", changed)
+    write_text(tmp_path / "20220501" / "a.parquet", "not Parquet, so reading it would fail")
+
+    searches = read_months(spark, str(tmp_path), JUNE, JULY)
+    assert rows(searches.select("user_id", "keyword", "folder", "period")) == bag(
+        ("070000000", "a", "20220601", "202206"),
+        ("70000000", "b", "20220630.parquet", "202206"),
+        ("70000000", "c", folder, folder[:6]),
+        (None, "d", folder, folder[:6]),
+    )
+
+
+def test_a_bad_file_is_also_named_where_types_differ(spark, tmp_path):
+    write_parquet(tmp_path / "20220601" / "a.parquet", SEARCHES, [("1", "k")])
+    write_parquet(tmp_path / "20220602" / "b.parquet", "user_id bigint", [(1,)])
+    with pytest.raises(InputError, match="20220602/b.parquet lacks required columns: keyword$"):
+        read_months(spark, str(tmp_path), JUNE)
+
+
 def test_mixed_files_are_matched_by_name_at_any_depth(spark, tmp_path):
     write_parquet(tmp_path / "a" / "b" / "x.parquet", "user_id bigint, keyword string", [(7, "p")])
     write_parquet(tmp_path / "_tmp" / "x.parquet", "user_id bigint, platform string", [(8, "tv")])
