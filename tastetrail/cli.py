@@ -20,12 +20,11 @@ from tastetrail.plans.content import run_content_job
 from tastetrail.plans.erasure import SearchStore
 from tastetrail.plans.mapping import classify_vocabulary
 from tastetrail.plans.refresh import REFRESH_SECTIONS, publish_warehouse, run_full_refresh
-from tastetrail.plans.search import reclassify, run_search_job
+from tastetrail.plans.search import read_searches, reclassify, run_search_job
 from tastetrail.plans.sharing import run_sample_job
 from tastetrail.queries.listing import all_queries
 from tastetrail.session import build_session, settings
 from tastetrail.sources.day_files import watch_day_files
-from tastetrail.sources.search_files import read_months
 from tastetrail.storage.parquet import read_checked
 from tastetrail.streaming.viewing import DayFileIngest
 
@@ -91,8 +90,7 @@ def _reclassify(spark: SparkSession, config: Config, args: Arguments) -> DataFra
 def _classify(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:
     """classify every keyword of the two months, with no budget"""
     model, search = configured_model(spark, config.model), config.search
-    searches = read_months(spark, search.base_path, search.months.before, search.months.after)
-    return classify_vocabulary(searches, model, args.folder, search.batch_size)
+    return classify_vocabulary(read_searches(spark, search), model, args.folder, search.batch_size)
 
 
 def _warehouse(spark: SparkSession, config: Config, args: Arguments) -> DataFrame:

@@ -27,6 +27,10 @@ def _check_paths(settings: object, *names: str) -> None:
     _check(settings, lambda value: isinstance(value, str) and value != "", "a path", *names)
 
 
+def _check_optional_paths(settings: object, *names: str) -> None:
+    _check_paths(settings, *(name for name in names if getattr(settings, name) is not None))
+
+
 def _check_counts(settings: object, *names: str) -> None:
     _check(settings, lambda value: type(value) is int and value > 0, "a positive number", *names)
 
@@ -56,7 +60,10 @@ class ContentConfig:
 
 @dataclass(frozen=True)
 class SearchConfig:
-    """From the search folders in ``base_path`` to the search fact in ``output_path``."""
+    """From the search folders in ``base_path`` to the search fact in ``output_path``.
+
+    The users in the Parquet table at ``erasure_requests_path`` are left out.
+    """
 
     base_path: str
     output_path: str
@@ -65,9 +72,11 @@ class SearchConfig:
     max_keywords: int = domain.KEYWORD_BUDGET
     batch_size: int = domain.BATCH_SIZE
     write_output: bool = True
+    erasure_requests_path: str | None = None
 
     def __post_init__(self) -> None:
         _check_paths(self, "base_path", "output_path")
+        _check_optional_paths(self, "erasure_requests_path")
         _check_counts(self, "max_keywords", "batch_size")
         _check_switches(self, "write_output")
 
@@ -79,16 +88,21 @@ class SearchConfig:
 
 @dataclass(frozen=True)
 class SampleConfig:
-    """From the Parquet and CSV files below ``base_path`` to a sample in ``output_path``."""
+    """From the Parquet and CSV files below ``base_path`` to a sample in ``output_path``.
+
+    The users in the Parquet table at ``erasure_requests_path`` are never drawn.
+    """
 
     base_path: str
     output_path: str
     users: int = SAMPLE_USERS
     seed: int = SAMPLE_SEED
     salt: str = field(default="", repr=False)
+    erasure_requests_path: str | None = None
 
     def __post_init__(self) -> None:
         _check_paths(self, "base_path", "output_path")
+        _check_optional_paths(self, "erasure_requests_path")
         _check_counts(self, "users")
 
 

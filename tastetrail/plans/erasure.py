@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastetrail.domain import SEARCH_MONTHS, MonthPair
 from tastetrail.errors import require_columns
-from tastetrail.functions.columns import named
+from tastetrail.functions.columns import as_text, named
 from tastetrail.functions.search import pseudonym
 from tastetrail.operators.sampling import pseudonymize
 from tastetrail.plans.search import store_search_fact
@@ -64,8 +64,9 @@ class SearchStore:
         user's row was lost, and the receipt counts from where the work had got to.
         """
         require_columns(requests, ["user_id"], "the erasure requests")
+        user = as_text("user_id", dict(requests.dtypes)["user_id"]).alias("user_id")
         # The requests may have been selected from the very tables that are about to change.
-        users = materialize_table(requests.select(F.col("user_id").cast("string")).distinct())
+        users = materialize_table(requests.select(user).distinct())
         self._finish_interrupted()
         before = self._count_rows("rows_before")
         pseudonyms = users.select(pseudonym(salt=self.salt))

@@ -11,6 +11,7 @@ from tastetrail.plans.content import run_content_job
 from tastetrail.plans.search import run_search_job, store_search_fact
 from tastetrail.session import in_parallel
 from tastetrail.sources.day_files import find_day_files
+from tastetrail.sources.erased_users import erasure_signature
 from tastetrail.sources.search_files import month_folders
 from tastetrail.storage.location import Location
 from tastetrail.storage.parquet import read_checked
@@ -26,9 +27,9 @@ def run_full_refresh(spark: SparkSession, config: Config, model: Model) -> DataF
     """Build both facts, publish the warehouse and return its reports.
 
     A stage is skipped if its output was built from the same settings, input files and model.
-    So a stopped refresh resumes, an unchanged one writes nothing, and a new delivery rebuilds
-    what depends on it. If no keyword gets a genre, the refresh fails sooner than report an
-    earlier search fact as current.
+    So a stopped refresh resumes, an unchanged one writes nothing, and a new delivery or erasure
+    request rebuilds what depends on it. If no keyword gets a genre, the refresh fails sooner than
+    report an earlier search fact as current.
     """
     config.require(*REFRESH_SECTIONS)
     require_model(model)
@@ -82,7 +83,9 @@ def _refresh_content(spark: SparkSession, config: ContentConfig) -> None:
 def _refresh_search(spark: SparkSession, config: SearchConfig, model: Model) -> None:
     months = config.months.before, config.months.after
     folders = [name for month in months for name in month_folders(spark, config.base_path, month)]
-    stamp = stamp_of(config, model.identity, Location(spark, config.base_path).signature(folders))
+    deliveries = Location(spark, config.base_path).signature(folders)
+    erased = erasure_signature(spark, config.erasure_requests_path)
+    stamp = stamp_of(config, model.identity, deliveries, erased)
     output = Location(spark, config.output_path)
     if has_stamp(output, stamp):
         logger.info("the search fact is up to date")

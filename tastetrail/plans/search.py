@@ -13,6 +13,7 @@ from tastetrail.functions.columns import named
 from tastetrail.operators.joins import Summary
 from tastetrail.operators.search import budgeted_keywords, period_pairs, search_fact
 from tastetrail.operators.trends import fact_changes
+from tastetrail.sources.erased_users import without_erased
 from tastetrail.sources.search_files import read_months
 from tastetrail.storage.parquet import overwrite, read_if_present, require_separate
 from tastetrail.storage.scratch import materialize
@@ -30,6 +31,12 @@ class SearchRun:
     calls: CallCounts = CallCounts()
 
 
+def read_searches(spark: SparkSession, config: SearchConfig) -> DataFrame:
+    """The searches of the two months, without those of users who asked to be forgotten."""
+    searches = read_months(spark, config.base_path, config.months.before, config.months.after)
+    return without_erased(searches, config.erasure_requests_path)
+
+
 def run_search_job(spark: SparkSession, config: SearchConfig, model: Model) -> SearchRun:
     """Build the search fact from two months of folders, classifying the budgeted keywords.
 
@@ -37,9 +44,9 @@ def run_search_job(spark: SparkSession, config: SearchConfig, model: Model) -> S
     a trial run's calls are not paid for again. Another model or prompt is asked afresh.
     """
     require_model(model)
-    require_separate(spark, config.output_path, config.base_path, config.call_log_path)
-    searches = read_months(spark, config.base_path, config.months.before, config.months.after)
-    pairs = materialize(period_pairs(searches, config.months))
+    inputs = config.base_path, config.call_log_path, config.erasure_requests_path
+    require_separate(spark, config.output_path, *inputs)
+    pairs = materialize(period_pairs(read_searches(spark, config), config.months))
     budget = materialize(budgeted_keywords(pairs, config.max_keywords))
 
     call_log = CallLog(spark, config.call_log_path)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastetrail.config import SampleConfig
 from tastetrail.operators.sampling import draw_users, pseudonymize, rows_of_users
+from tastetrail.sources.erased_users import without_erased
 from tastetrail.sources.mixed_files import find_mixed_files
 from tastetrail.storage.parquet import overwrite, require_outside
 
@@ -11,8 +12,10 @@ from tastetrail.storage.parquet import overwrite, require_outside
 def run_sample_job(spark: SparkSession, config: SampleConfig) -> DataFrame:
     """Store all rows of a reproducible draw of users, with every column but the raw id."""
     require_outside(spark, config.output_path, config.base_path)
+    require_separate(spark, config.output_path, config.erasure_requests_path)
     files = find_mixed_files(spark, config.base_path)
-    drawn = draw_users(files.read(only=["user_id"]), config.users, config.seed, config.salt)
+    users = without_erased(files.read(only=["user_id"]), config.erasure_requests_path)
+    drawn = draw_users(users, config.users, config.seed, config.salt)
     sample = rows_of_users(files.read(), drawn, config.salt)
     # The sample is a sliver of every input partition; rebalancing avoids as many tiny files.
     return overwrite(sample.hint("rebalance"), config.output_path)

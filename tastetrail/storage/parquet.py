@@ -40,9 +40,9 @@ def read_checked(
     return require_columns(rows, required, description)
 
 
-def require_separate(spark: SparkSession, output: str, *inputs: str) -> None:
+def require_separate(spark: SparkSession, output: str, *inputs: str | None) -> None:
     """Refuse an output folder whose replacement would take an input with it."""
-    for path in inputs:
+    for path in filter(None, inputs):
         if Location(spark, output).contains(Location(spark, path)):
             raise ConfigError(f"the output folder {output} would overwrite {path}")
 

@@ -54,6 +54,11 @@ def test_only_the_affected_folders_change_and_only_once(store, requests, tmp_pat
     assert files_below(tmp_path) == erased
 
 
+def test_a_request_stored_as_a_double_finds_its_user(spark, store, tmp_path):
+    store.erase(table(spark, "user_id double", [(7.0,), (None,)]))
+    assert_only_the_others_remain(store, tmp_path)
+
+
 def test_a_stop_while_folders_are_empty_loses_nobody_else(store, requests, tmp_path, monkeypatch):
     def clear_and_stop(survivors, *where):
         overwrite_partitions(survivors.limit(0), *where)

@@ -9,6 +9,7 @@ from tastetrail.config import load_config
 from tastetrail.errors import ConfigError, InputError
 from tastetrail.plans.refresh import run_full_refresh
 from tastetrail.plans.search import reclassify
+from tastetrail.plans.sharing import run_sample_job
 from tastetrail.warehouse.catalog import Warehouse
 from tests.support import ScriptedModel, bag, files_below, line, rows, write_parquet, write_text
 
@@ -141,6 +142,23 @@ def test_a_delivery_without_genres_does_not_pass_off_the_old_fact(spark, config_
         run_full_refresh(spark, config, model)
 
 
+def test_erased_users_do_not_come_back_from_the_deliveries(spark, config_file, tmp_path):
+    config, model = load_config(config_file), ScriptedModel(tmp_path, GENRES).model()
+    requests = {"erasure_requests_path": str(tmp_path / "requests")}
+    config = replace(config, search=replace(config.search, **requests))
+    with pytest.raises(InputError, match="no Parquet data at .*requests"):
+        run_full_refresh(spark, config, model)
+
+    write_parquet(tmp_path / "requests" / "a.parquet", "user_id string", [("02",), (None,)])
+    assert rows(run_full_refresh(spark, config, model)) == REPORTS
+    write_parquet(tmp_path / "requests" / "b.parquet", "user_id string", [("2",), ("2",)])
+    run_full_refresh(spark, config, model)
+    assert rows(spark.table(f"{tmp_path.name}.dim_user")) == bag(("1",))
+    assert rows(spark.table(f"{tmp_path.name}.dim_keyword")) == bag(("a",))
+    sample = run_sample_job(spark, replace(config.sample, **requests))
+    assert rows(sample.select("keyword")) == bag(("a",), ("a",))
+
+
 def test_missing_configuration_stops_the_run_before_any_work(spark, config_file, tmp_path):
     config = replace(load_config(config_file), warehouse=None)
     with pytest.raises(ConfigError, match="warehouse"):
