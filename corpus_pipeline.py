@@ -3,15 +3,23 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works only on what the stage before it kept. All but
 the last return rows of ``docs`` with their columns unchanged, whatever further columns there are.
 Texts of any length are read whole, and an empty table passes through every stage.
+
+Run as a script, it keeps every stage's result, resumes after a stop, and ends with the sequences
+themselves in place of their layout.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastetrail.llm import queries
 from tastetrail.llm.language import keep_identified
 from tastetrail.llm.quality import keep_quality
 from tastetrail.llm.simhash import drop_near_duplicates
+from tastetrail.llm.stages import run_resumably
 from tastetrail.llm.tables import read_corpus_table
+from tastetrail.session import build_session
 from tastetrail.storage.scratch import materialize_table
 
 # By the last stage the executors' heaps have grown to their limit, which leaves little for Python.
@@ -56,6 +64,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return queries.house_packing(docs, pool_bytes=_POOL_BYTES)
 
 
+def build_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack as :func:`pack_sequences` does, and give one row of padded token ids per sequence."""
+    return queries.house_sequences(docs, pool_bytes=_POOL_BYTES)
+
+
 STAGES = [
     ("language_id", identify_language),
     ("quality_rules", filter_quality),
@@ -71,3 +84,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training sequences, and print each stage's row count and folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where the results are kept; give it again to resume")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus_pipeline")
+    stages = [*STAGES[:-1], ("sequences", build_sequences)]
+    for name, rows, path in run_resumably(spark, stages, args.corpus, args.output):
+        print(f"{name:20}{rows:>14} {path}")
+
+
+if __name__ == "__main__":
+    main()

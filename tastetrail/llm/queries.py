@@ -49,14 +49,25 @@ def house_mix(docs: DataFrame) -> mixing.Mix:
 
 def house_packing(docs: DataFrame, **options) -> DataFrame:
     """The layout of the training sequences, with a checksum in place of each piece's ids."""
-    vocabulary = tokenizer_file(TOKENIZER)
-    pieces = packing.pack_documents(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS, **options)
+    pieces = _house_pieces(docs, **options)
     checksum = F.crc32("ids").alias("ids_crc32")
     placement = "sequence_id", "offset", "cost", "row_id"
     layout = pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *placement)
     return compute_in_small_batches(layout)
 
 
+def house_sequences(docs: DataFrame, **options) -> DataFrame:
+    """The training sequences themselves, padded with the end token."""
+    pieces = _house_pieces(docs, **options)
+    sequences = packing.assemble_sequences(pieces, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return compute_in_small_batches(sequences)
+
+
+def _house_pieces(docs: DataFrame, **options) -> DataFrame:
+    vocabulary = tokenizer_file(TOKENIZER)
+    return packing.pack_documents(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS, **options)
+
+
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether they are normal for its language and source."""
     verdicts = quality.judge_quality(read_corpus_table(spark, data_dir, "documents"))

@@ -1,5 +1,8 @@
+import zlib
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
 from tastetrail.llm.tables import SCHEMAS
 from tests.llm.support import doc, documents, prose, with_clashing_columns
@@ -29,6 +32,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert left[4] == left[3]
 
 
+def test_the_sequences_hold_what_the_layout_describes(spark, tmp_path):
+    docs = documents(spark, [doc(0, None), *(doc(n, prose(n, 40 * n)) for n in range(1, 30))])
+    built = corpus_pipeline.build_sequences(spark, docs, str(tmp_path)).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in built}
+    pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect()
+    assert {piece.sequence_id for piece in pieces} == sequences.keys()
+    assert {len(ids) for ids in sequences.values()} == {2048}
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_parquet(tmp_path / "documents.parquet", SCHEMAS["documents"], [])
     packed = corpus_pipeline.run(spark, str(tmp_path))
