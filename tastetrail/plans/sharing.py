@@ -6,7 +6,7 @@ from tastetrail.config import SampleConfig
 from tastetrail.operators.sampling import draw_users, pseudonymize, rows_of_users
 from tastetrail.sources.erased_users import without_erased
 from tastetrail.sources.mixed_files import find_mixed_files
-from tastetrail.storage.parquet import overwrite, require_outside
+from tastetrail.storage.parquet import overwrite, require_outside, require_separate
 
 
 def run_sample_job(spark: SparkSession, config: SampleConfig) -> DataFrame:

@@ -8,7 +8,7 @@ from tastetrail.cli import main
 from tastetrail.config import load_config
 from tastetrail.errors import ConfigError, InputError
 from tastetrail.plans.refresh import run_full_refresh
-from tastetrail.plans.search import reclassify
+from tastetrail.plans.search import reclassify, run_search_job
 from tastetrail.plans.sharing import run_sample_job
 from tastetrail.warehouse.catalog import Warehouse
 from tests.support import ScriptedModel, bag, files_below, line, rows, write_parquet, write_text
@@ -159,6 +159,17 @@ def test_erased_users_do_not_come_back_from_the_deliveries(spark, config_file, t
     assert rows(sample.select("keyword")) == bag(("a",), ("a",))
 
 
+def test_no_job_overwrites_the_erasure_requests(spark, config_file, tmp_path):
+    def holding_requests(job):
+        return replace(job, erasure_requests_path=f"{job.output_path}/requests")
+
+    config, model = load_config(config_file), ScriptedModel(tmp_path, GENRES).model()
+    with pytest.raises(ConfigError, match="would overwrite"):
+        run_search_job(spark, holding_requests(config.search), model)
+    with pytest.raises(ConfigError, match="would overwrite"):
+        run_sample_job(spark, holding_requests(config.sample))
+
+
 def test_missing_configuration_stops_the_run_before_any_work(spark, config_file, tmp_path):
     config = replace(load_config(config_file), warehouse=None)
     with pytest.raises(ConfigError, match="warehouse"):
