@@ -99,8 +99,9 @@ def files_below(folder: Path) -> dict[Path, int]:
 def row_traffic(spark, folder: Path) -> Iterator[Counter]:
     """After the block, the rows that its tasks have ``read``, ``shuffled`` and ``written``.
 
-    ``most_fetched`` is the largest number that one task got from a shuffle. The figures come from
-    an event log that is kept in a new ``folder``.
+    ``most_fetched`` is the largest number that one task got from a shuffle, and ``most_memory`` the
+    most bytes that one held to sort, join or aggregate. The figures come from an event log that is
+    kept in a new ``folder``.
     """
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
@@ -126,6 +127,7 @@ def row_traffic(spark, folder: Path) -> Iterator[Counter]:
             traffic["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             traffic["written"] += task["Output Metrics"]["Records Written"]
             traffic |= Counter(most_fetched=task["Shuffle Read Metrics"]["Total Records Read"])
+            traffic |= Counter(most_memory=task["Peak Execution Memory"])
 
 
 class ScriptedModel:

@@ -1,13 +1,14 @@
-"""Versioned tables and scratch space."""
+"""Versioned tables, replaced partitions and scratch space."""
 
 from types import SimpleNamespace
 
 import pytest
 
 from tastetrail.errors import ConfigError, InputError
+from tastetrail.storage.parquet import overwrite_partitions
 from tastetrail.storage.scratch import _shared_folder
 from tastetrail.storage.versioned import VersionedTable
-from tests.support import bag, rows, table, write_parquet
+from tests.support import bag, files_below, row_traffic, rows, table, write_parquet
 
 SCHEMA = "key string, value int"
 
@@ -63,6 +64,33 @@ def test_an_uncommitted_write_is_invisible_and_gets_replaced(spark, tmp_path):
     assert rows(stored.read()) == bag(("new", 3))
 
 
+def test_replacing_a_large_partition_takes_no_more_memory_than_a_small_one(spark, tmp_path):
+    def memory_to_replace(size):
+        path = str(tmp_path / f"table_{size}")
+        stored = spark.range(size, numPartitions=1).selectExpr("'a' AS key", "0 AS value")
+        stored.write.parquet(path, partitionBy="key")
+        new = table(spark, SCHEMA, [("a", 1)])
+        with row_traffic(spark, tmp_path / f"events_{size}") as traffic:
+            replaced = overwrite_partitions(new, path, ["key"], new.select("key"))
+        assert rows(replaced) == bag(("a", 1))
+        return traffic["most_memory"]
+
+    assert 0 < memory_to_replace(1_000_000) <= memory_to_replace(1_000)
+
+
+def test_an_offered_partition_without_new_rows_is_emptied_of_all_its_files(spark, tmp_path):
+    keys = ["replaced", "kept", "emptied", "50% a/b", None]
+    stored = table(spark, SCHEMA, [(key, value) for key in keys for value in (1, 2)])
+    stored.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path), "append", "key")
+    untouched = files_below(tmp_path / "key=kept")
+
+    offered = table(spark, "key string", [(key,) for key in keys if key != "kept"])
+    new = table(spark, SCHEMA, [("replaced", 3)])
+    replaced = overwrite_partitions(new, str(tmp_path), ["key"], offered)
+    assert rows(replaced) == bag(("replaced", 3), ("kept", 1), ("kept", 2))
+    assert files_below(tmp_path / "key=kept") == untouched
+
+
 def cluster_session(**conf):
     context = SimpleNamespace(
         master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
